@@ -163,3 +163,22 @@ def word_count_upsert(stored: DataFrame, new_counts: DataFrame) -> DataFrame:
     j = s.join(n, on="word", how="full_outer")
     return j.select("word", (F.coalesce("old", F.lit(0)) + F.coalesce("new", F.lit(0))).cast("long").alias("count"),
                     F.col("new").isNotNull().alias("changed"))
+
+
+def update_feed(topic: DataFrame, commit_seconds: int = 30) -> DataFrame:
+    """word, flushed_at, count, merged: the published changelog of a running
+    word count whose updates are cached and flushed every ``commit_seconds`` of
+    record time. ``merged`` is the number of token updates folded into the row.
+
+    Tokens are counted per (word, interval) by a partial aggregate; the running
+    total per word then runs over intervals, which are few per word (bounded by
+    the time span, not the data volume).
+    """
+    recs = distinct_records(topic, ["timestamp", "value"])
+    width = commit_seconds * 1_000_000
+    toks = line_words(recs, ("timestamp",)).select(
+        "word", F.floor(F.unix_micros("timestamp") / width).cast("long").alias("interval"))
+    per = toks.groupBy("word", "interval").agg(F.count(F.lit(1)).alias("merged"))
+    w = Window.partitionBy("word").orderBy("interval").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per.select("word", F.timestamp_micros((F.col("interval") + 1) * width).alias("flushed_at"),
+                      F.sum("merged").over(w).alias("count"), "merged")

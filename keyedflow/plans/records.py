@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.operators import counting
+from keyedflow.operators import counting, partitioning, payloads
 from keyedflow.sources.topics import read_table
 
 
@@ -28,3 +28,48 @@ def word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = counting.count_snapshot(read_table(spark, tables_dir, "count_updates"))
     new = counting.word_count(read_table(spark, tables_dir, "text_lines"))
     return counting.word_count_upsert(stored, new)
+
+
+def swap_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key and value of every left-pair record exchanged."""
+    return payloads.swap_key_value(read_table(spark, tables_dir, "pairs_left"))
+
+
+def drop_null_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Left-pair records whose key and value are both present."""
+    return payloads.drop_null_records(read_table(spark, tables_dir, "pairs_left"))
+
+
+def text_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text-line values decoded with replacement and encoded again."""
+    return payloads.text_payloads(read_table(spark, tables_dir, "text_lines"))
+
+
+def long_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count payloads decoded from 8 big-endian bytes and encoded again."""
+    return payloads.long_payloads(read_table(spark, tables_dir, "count_updates"))
+
+
+def shared_vocabulary_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A word-counts topic read from its earliest offsets to its end."""
+    return payloads.counts_read_back(read_table(spark, tables_dir, "count_updates"))
+
+
+def console_lines(spark: SparkSession, tables_dir: str, label: str = "word-counts") -> DataFrame:
+    """Counts-topic records rendered as console lines."""
+    return payloads.console_lines(read_table(spark, tables_dir, "count_updates"), label)
+
+
+def modulo_partition(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """Object records routed to key mod n, with the reason when they cannot be."""
+    return partitioning.modulo_partition(read_table(spark, tables_dir, "object_records"), n)
+
+
+def partition_balance(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
+    """Records per modulo target, zeros included, and the unroutable share."""
+    return partitioning.partition_balance(spark, modulo_partition(spark, tables_dir, n), n)
+
+
+def key_partition(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
+    """Text-line records assigned to n partitions by key hash."""
+    return partitioning.key_partition(read_table(spark, tables_dir, "text_lines"), n)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyedflow.operators import counting
-from keyedflow.sources.topics import read_table
+from keyedflow.operators import counting, sketches
+from keyedflow.sources.topics import distinct_records, read_table
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +43,30 @@ def shared_vocabulary_changelog(spark: SparkSession, tables_dir: str) -> DataFra
     """The shared-vocabulary join replayed as one update per token."""
     return counting.shared_vocabulary_changelog(read_table(spark, tables_dir, "vocab_a"),
                                                 read_table(spark, tables_dir, "vocab_b"))
+
+
+def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    recs = distinct_records(read_table(spark, tables_dir, "text_lines"), ["value"])
+    return counting.line_words(recs, ("partition",))
+
+
+def approx_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count-min estimates of every word's count of the text-line topic."""
+    return sketches.count_min_estimates(_tokens(spark, tables_dir))
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct words per text-line partition and overall."""
+    return sketches.distinct_words(_tokens(spark, tables_dir))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The heaviest words of the text-line topic from bounded-memory summaries."""
+    return sketches.heavy_hitters(_tokens(spark, tables_dir), k)
+
+
+def word_count_update_feed(spark: SparkSession, tables_dir: str, commit_seconds: int = 30) -> DataFrame:
+    """The count updates a running word count publishes when it flushes once per
+    commit interval: one update per word and interval with the word's count at
+    the interval's end, consecutive updates inside an interval merged."""
+    return counting.update_feed(read_table(spark, tables_dir, "text_lines"), commit_seconds)
