@@ -31,9 +31,22 @@ def count_min_estimates(words: DataFrame, epsilon: float = 0.001, delta: float =
     return est.groupBy("word").agg(F.min("n").alias("estimate"))
 
 
-def distinct_words(words: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """partition, distinct_words: HyperLogLog++ estimates per partition and (partition null) overall."""
-    return words.rollup("partition").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
+def distinct_words(words: DataFrame, rsd: float | None = None) -> DataFrame:
+    """partition, distinct_words per partition and (partition null) overall.
+
+    With ``rsd`` the counts are HyperLogLog++ estimates with that relative
+    standard deviation (constant memory per group). Without it the counts are
+    exact: distinct (partition, word) pairs are formed by a partial aggregate
+    and counted per partition and in total. At the 2 % bound the exact form is
+    the faster one here, because a sketch that tight needs 2^16 registers.
+    """
+    if rsd is not None:
+        return words.rollup("partition").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
+    pairs = words.select("partition", "word").distinct()
+    per_partition = pairs.groupBy("partition").agg(F.count(F.lit(1)).alias("distinct_words"))
+    overall = words.agg(F.count_distinct("word").alias("distinct_words")) \
+        .select(F.lit(None).cast("int").alias("partition"), "distinct_words")
+    return per_partition.unionByName(overall)
 
 
 def _summarise(counters: int):
