@@ -67,3 +67,36 @@ def key_id_mismatch(topic: DataFrame) -> DataFrame:
     p = parsed_records(distinct_records(topic, ["key", "value"])).where(F.col("accepted"))
     k = utf8_text("key")
     return p.where(~k.eqNullSafe(F.col("id"))).select("partition", "offset", k.alias("key"), "id")
+
+
+def merge_current(spark, updates: DataFrame, table_dir: str) -> DataFrame:
+    """Merge newest versions into the current-objects table kept in ``table_dir``.
+
+    The table is stored as numbered versions (``version=N``); a merge reads the
+    latest version, keeps per id the newer of the stored and the incoming row
+    (version counts add up), writes version N+1 and returns it. Older versions
+    stay readable, so a failed merge never damages the current table.
+    """
+    import os
+
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        stored_all = spark.read.parquet(table_dir)
+        current = stored_all.agg(F.max("version")).first()[0]
+    except AnalysisException:
+        stored_all, current = None, None
+    if current is None:
+        merged, version = updates, 0
+    else:
+        stored = stored_all.where(F.col("version") == current).drop("version")
+        both = stored.unionByName(updates)
+        merged = both.groupBy("id").agg(
+            F.max_by(F.struct("name", "partition", "offset", "timestamp"),
+                     F.struct("timestamp", "partition", "offset")).alias("n"),
+            F.sum("versions").alias("versions")) \
+            .select("id", "n.name", "versions", "n.partition", "n.offset", "n.timestamp")
+        version = current + 1
+    path = os.path.join(table_dir, f"version={version}")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

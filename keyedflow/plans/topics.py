@@ -3,9 +3,14 @@ line classes, producer retries and consumer-group progress."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyedflow.operators import commits, diagnostics
+from keyedflow.session import new_run_dir
+from keyedflow.sinks.tables import write_table
 from keyedflow.sources.scans import bounded_scan
 from keyedflow.sources.topics import read_table
 
@@ -28,9 +33,13 @@ def hot_keys(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> D
     return diagnostics.hot_keys(read_table(spark, tables_dir, "text_lines"), threshold)
 
 
-def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text-line payload classes per partition."""
-    return diagnostics.line_quality(read_table(spark, tables_dir, "text_lines"))
+def line_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Text-line payload classes per partition; records of the classes 'null'
+    and 'invalid' are written to a quarantine folder."""
+    out_dir = out_dir or new_run_dir(spark, "line-quality")
+    classified = diagnostics.classified_lines(read_table(spark, tables_dir, "text_lines"))
+    write_table(classified.where(F.col("class").isin("null", "invalid")), os.path.join(out_dir, "quarantine"))
+    return classified.groupBy("partition", "class").agg(F.count(F.lit(1)).alias("records"))
 
 
 def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Session setting that turns console printing off (for example in timing runs).
+CONSOLE_SETTING = "keyedflow.console"
+
+
+def console_enabled(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get(CONSOLE_SETTING, "true").lower() != "false"
+
 
 def print_lines(lines: DataFrame, column: str = "line") -> None:
     """Print one text column, one line per row, from the executors.
@@ -11,6 +18,9 @@ def print_lines(lines: DataFrame, column: str = "line") -> None:
     Nothing is collected to the driver; on a cluster the lines land in the
     executors' standard output.
     """
+    if not console_enabled(lines):
+        return
+
     def emit(rows):
         for r in rows:
             print(r[0])

@@ -170,10 +170,20 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
         F.concat(F.col("l.value"), F.lit("-"), F.col("r.value")).alias("key"), F.col("l.key").alias("value"),
         F.greatest(F.col("l.timestamp"), F.col("r.timestamp")).alias("timestamp"))
 
+    topic_out = os.path.join(run_dir, "topic")
+
     def on_batch(b: DataFrame, i: int) -> None:
-        if console:
-            print_lines(b.select(F.concat(F.lit("[pairs]: "), F.col("value"), F.lit(", "), F.col("key")).alias("line")))
         b.write.mode("overwrite").parquet(batch_folder(out, i))
+        stored = spark.read.parquet(batch_folder(out, i))
+        if console:
+            print_lines(stored.select(F.concat(F.lit("[pairs]: "), F.col("value"), F.lit(", "), F.col("key"))
+                                      .alias("line")))
+        # Swapped pairs appended to the output topic: UTF-8 key 'left-right', value the join key.
+        swapped = wire_rows(stored, "pairs-output", utf8_bytes("key"), utf8_bytes("value"),
+                            F.pmod(F.xxhash64("key"), F.lit(2)),
+                            F.lit(i).cast("long") * F.lit(1 << 32) + F.monotonically_increasing_id(),
+                            F.col("timestamp"))
+        swapped.write.mode("overwrite").partitionBy("topic", "partition").parquet(batch_folder(topic_out, i))
 
     run_until_caught_up(pairs, "windowed_pairs", checkpoint, "append", on_batch)
     return spark.read.parquet(out).drop("batch")
