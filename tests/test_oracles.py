@@ -2,6 +2,7 @@
 
 import glob
 import importlib
+import math
 import os
 
 import duckdb
@@ -22,15 +23,26 @@ def plan_function(name):
     raise LookupError(name)
 
 
+def _value(v):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, float):
+        return int(v) if v.is_integer() else round(v, 9)
+    return v
+
+
 def normalise(df: pd.DataFrame, cols) -> list:
+    """Rows as sorted tuples of plain Python values; timestamps as UTC text."""
     out = df[cols].copy()
     for c in cols:
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             s = out[c]
             out[c] = (s.dt.tz_convert(None) if s.dt.tz is not None else s).astype("datetime64[us]").astype(str)
-        elif pd.api.types.is_float_dtype(out[c]):
-            out[c] = out[c].round(9)
-    return sorted(tuple(None if pd.isna(v) else v for v in row) for row in out.astype(object).itertuples(index=False))
+            out[c] = out[c].where(s.notna(), None)
+    rows = [tuple(_value(v) for v in row) for row in out.astype(object).itertuples(index=False)]
+    return sorted(rows, key=repr)
 
 
 @pytest.mark.parametrize("sql_file", sorted(glob.glob(os.path.join(PLANS, "*.sql"))), ids=os.path.basename)
