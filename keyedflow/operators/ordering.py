@@ -5,9 +5,11 @@ is a window ``partitionBy(group).orderBy(order)``. A hot group, such as the most
 frequent word, would then sit in a single task. Here the order is cut into
 chunks by a column that is monotone in the order (a time bucket, an offset
 block): the window runs per (group, chunk), each chunk's totals are prefix-summed
-per group in a much smaller table, and the prefix is added back. The big rows
-are shuffled once; the per-chunk totals are aggregated on the already
-partitioned window output.
+per group in a much smaller table, and the prefix is added to the rows.
+
+Chunk length trades task size against the size of the per-chunk table: a
+60-second bucket keeps a word holding a third of all tokens in bounded tasks
+even when the topic's fixed four-week span holds far more data than here.
 """
 
 from __future__ import annotations
@@ -36,28 +38,29 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     over the rows of the same ``group`` up to and including this row in ``order``.
 
     ``order`` must be a total order and ``chunks`` columns whose tuple never
-    decreases along it. With ``group`` empty the sums run over the whole table;
-    the prefix step then orders only the per-chunk totals.
+    decreases along it. Plan: per-chunk totals come from a partial aggregate,
+    their prefix over earlier chunks is a window over that small table, and the
+    prefix is joined to the rows before the per-chunk window, so the rows are
+    shuffled once (by group and chunk) and the window is evaluated once. With
+    ``group`` empty the prefix window orders only the per-chunk totals.
     """
     group = list(group)
     chunk_names = [f"_chunk{i}" for i in range(len(chunks))]
     d = df.select("*", *[c.alias(n) for c, n in zip(chunks, chunk_names)],
                   *[v.alias(f"_v_{n}") for n, v in sums.items()])
-    in_chunk = (Window.partitionBy(*group, *chunk_names).orderBy(*order)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = d.select("*", *[F.sum(f"_v_{n}").over(in_chunk).alias(f"_r_{n}") for n in sums])
-    totals = ranked.groupBy(*group, *chunk_names).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
-    before = (Window.partitionBy(*group) if group else Window).orderBy(*chunk_names) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    base = totals.select(*group, *chunk_names,
-                         *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_b_{n}") for n in sums])
     keys = group + chunk_names
-    cond = [ranked[k].eqNullSafe(base[k]) for k in keys]
-    joined = ranked.join(base, on=cond, how="inner").select(
-        ranked["*"], *[base[f"_b_{n}"] for n in sums])
-    out = joined.select(*[F.col(c) for c in df.columns],
-                        *[(F.col(f"_r_{n}") + F.col(f"_b_{n}")).cast("long").alias(n) for n in sums])
-    return out
+    totals = d.groupBy(*keys).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+    before = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(*chunk_names) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    base = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_b_{n}")
+                                  for n in sums])
+    cond = [d[k].eqNullSafe(base[k]) for k in keys]
+    joined = d.join(base, on=cond, how="inner").select(d["*"], *[base[f"_b_{n}"] for n in sums])
+    in_chunk = (Window.partitionBy(*keys).orderBy(*order)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.select(*[F.col(c) for c in df.columns],
+                         *[(F.sum(f"_v_{n}").over(in_chunk) + F.col(f"_b_{n}")).cast("long").alias(n)
+                           for n in sums])
 
 
 def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from keyedflow.functions import objects as obj
 from keyedflow.functions.payloads import long_from_bytes, long_to_bytes
 from keyedflow.functions.text import line_tokens, utf8_bytes, utf8_text
-from keyedflow.operators import publishing
 from keyedflow.operators.payloads import console_line
 from keyedflow.sinks.console import print_lines
 from keyedflow.sinks.topic import wire_rows
@@ -28,16 +27,23 @@ def _paths(run_dir: str) -> tuple[str, str]:
 def publish_counts(batch: DataFrame, batch_id: int, out: str, topic: str, label: str,
                    key: str = "word", value: str = "count", partitions: int = 4, console: bool = True) -> None:
     """Write one micro-batch of (key, count) updates as wire records (UTF-8 key,
-    8-byte big-endian count) and print them as '[label]: key, count'."""
+    8-byte big-endian count) and print them as '[label]: key, count'.
+
+    A key's partition is the hash of its bytes. Offsets rise within a partition
+    across micro-batches (batch id in the high bits, a per-task sequence in the
+    low bits); they may skip numbers, as topic offsets may.
+    """
     b = batch.select(F.col(key).alias("word"), F.col(value).alias("count")) \
-        .withColumn("_p", F.pmod(F.xxhash64(utf8_bytes("word")), F.lit(partitions)).cast("int"))
-    numbered = publishing.number_by_hash(b, "_p", "word")
-    base = F.lit(batch_id).cast("long") * F.lit(1 << 32)
-    recs = wire_rows(numbered, topic, utf8_bytes("word"), long_to_bytes("count"), F.col("_p"),
-                     base + F.col("offset"))
+        .withColumn("_p", F.pmod(F.xxhash64(utf8_bytes("word")), F.lit(partitions)).cast("int")) \
+        .repartition(partitions, "_p")
+    offset = F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id()
+    recs = wire_rows(b, topic, utf8_bytes("word"), long_to_bytes("count"), F.col("_p"), offset)
     recs.write.mode("overwrite").partitionBy("topic", "partition").parquet(batch_folder(out, batch_id))
     if console:
-        print_lines(b.select(console_line(label, F.col("word"), F.col("count")).alias("line")))
+        # Printed from the written batch, so the micro-batch is not computed twice
+        # and the console shows exactly the published records.
+        written = batch.sparkSession.read.parquet(batch_folder(out, batch_id))
+        print_lines(written.select(console_line(label, utf8_text("key"), long_from_bytes("value")).alias("line")))
 
 
 def read_changelog(spark: SparkSession, out: str) -> DataFrame:
