@@ -66,3 +66,45 @@ def test_windowed_join_stream_drops_late_records(spark):
                     os.rename(os.path.join(folder, f), os.path.join(staged, f"{side}-{i}.parquet"))
         out = jobs.windowed_pair_join(spark, staged, "l-*.parquet", "r-*.parquet", run, console=False)
     assert rows_of(out, "key", "value") == [("l0-lo", "G"), ("l1-hi", "G"), ("ok-adv", "Y")]
+
+
+def test_materialized_counts_read_from_checkpoint(spark, data_root):
+    from keyedflow.streaming.state import materialized_table
+
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    final = jobs.word_count(spark, os.path.join(data_root, "sf0.001"), "text_lines.parquet", run, console=False)
+    store = materialized_table(spark, os.path.join(run, "checkpoint"))
+    assert rows_of(store, "word", "count") == rows_of(final, "word", "count")
+
+
+def test_count_snapshot_and_json_streams_equal_batch(spark, data_root):
+    from keyedflow.operators.objects import json_ingest
+
+    d = os.path.join(data_root, "odd")
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    split_into_files(os.path.join(d, "count_updates.parquet"), staged, "counts", 3)
+    split_into_files(os.path.join(d, "object_records.parquet"), staged, "objects", 3)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    snap = jobs.count_snapshot(spark, staged, "counts-*", run, max_files_per_trigger=1)
+    batch = counting.count_snapshot(spark.read.parquet(os.path.join(d, "count_updates.parquet")))
+    cols = ("word", "count", "partition", "offset")
+    assert rows_of(snap, *cols) == rows_of(batch, *cols)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = jobs.json_ingest(spark, staged, "objects-*", run, max_files_per_trigger=1)
+    want = json_ingest(spark.read.parquet(os.path.join(d, "object_records.parquet")))
+    cols = ("partition", "offset", "accepted", "id", "name", "error")
+    assert sorted(set(rows_of(got, *cols))) == rows_of(want, *cols)
+    quarantined = spark.read.parquet(os.path.join(run, "out", "quarantine")).count()
+    assert quarantined >= want.where("NOT accepted").count()
+
+
+def test_resumable_scan_resumes_without_loss(spark, data_root):
+    src = os.path.join(data_root, "sf0.001", "text_lines.parquet")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = jobs.resumable_scan(spark, src, run, max_records=400, max_steps=2)
+    assert first.count() == 800
+    done = jobs.resumable_scan(spark, src, run, max_records=400)
+    rows = rows_of(done, "partition", "offset")
+    assert len(rows) == len(set(rows)) == spark.read.parquet(src).select("partition", "offset").distinct().count()
+    steps = spark.read.parquet(os.path.join(run, "out")).groupBy("batch").count().collect()
+    assert max(r["count"] for r in steps) <= 400
