@@ -29,7 +29,7 @@ def word_count(topic: DataFrame) -> DataFrame:
     and explode in the same stage, then a partial + final hash aggregate on the
     word; the partial aggregate absorbs frequent words before the exchange.
     """
-    words = line_words(distinct_records(topic, ["value"]))
+    words = line_words(distinct_records(topic.where(F.col("value").isNotNull()), ["value"]))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -42,16 +42,15 @@ def tokenize_lines(topic: DataFrame) -> DataFrame:
 
 def word_count_per_key(topic: DataFrame) -> DataFrame:
     """key, word, count over keyed distinct records."""
-    recs = distinct_records(topic, ["key", "value"]).where(F.col("key").isNotNull())
+    recs = distinct_records(topic.where(F.col("key").isNotNull() & F.col("value").isNotNull()), ["key", "value"])
     words = line_words(recs.select(utf8_text("key").alias("key"), "value"), ("key",))
     return words.groupBy("key", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def kept_records(topic: DataFrame, columns: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Distinct records with a non-null key and value; key decoded as text."""
-    recs = distinct_records(topic, [*columns, "key", "value"])
-    return recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()) \
-        .select(*columns, utf8_text("key").alias("key"))
+    present = topic.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    return distinct_records(present, [*columns, "key"]).select(*columns, utf8_text("key").alias("key"))
 
 
 def count_per_key(topic: DataFrame) -> DataFrame:
@@ -127,9 +126,9 @@ def usable_count_updates(topic: DataFrame) -> DataFrame:
     """Records of a counts changelog that decide a word: non-null key, and a value
     that is a tombstone (null) or exactly 8 bytes. Columns: word, count
     (null for a tombstone), partition, offset, timestamp."""
-    recs = distinct_records(topic, ["timestamp", "key", "value"])
-    usable = recs.where(F.col("key").isNotNull()
-                        & (F.col("value").isNull() | (F.octet_length("value") == 8)))
+    usable = distinct_records(topic.where(F.col("key").isNotNull()
+                                          & (F.col("value").isNull() | (F.octet_length("value") == 8))),
+                              ["timestamp", "key", "value"])
     return usable.select(utf8_text("key").alias("word"), long_from_bytes("value").alias("count"),
                          "partition", "offset", "timestamp")
 

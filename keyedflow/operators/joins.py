@@ -12,10 +12,15 @@ PAIR_COLUMNS = ["left_partition", "left_offset", "right_partition", "right_offse
 
 
 def join_side(topic: DataFrame) -> DataFrame:
-    """Distinct records with non-null key and value, decoded: partition, offset, timestamp, key, value."""
-    recs = distinct_records(topic, ["timestamp", "key", "value"])
-    return recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()) \
-        .select("partition", "offset", "timestamp", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+    """Distinct records with non-null key and value, decoded: partition, offset, timestamp, key, value.
+
+    Copies of a record are identical rows, so the null filter is applied before
+    de-duplication, where it reaches the Parquet scan.
+    """
+    present = topic.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    recs = distinct_records(present, ["timestamp", "key", "value"])
+    return recs.select("partition", "offset", "timestamp", utf8_text("key").alias("key"),
+                       utf8_text("value").alias("value"))
 
 
 def windowed_pairs(left: DataFrame, right: DataFrame, within_seconds: int = 30) -> DataFrame:

@@ -55,6 +55,5 @@ def swap_key_value(topic: DataFrame) -> DataFrame:
 
 def drop_null_records(topic: DataFrame) -> DataFrame:
     """Distinct records whose key and value bytes are both present, decoded."""
-    recs = distinct_records(topic, ["timestamp", "key", "value"])
-    return recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()) \
-        .select("partition", "offset", "timestamp", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+    present = topic.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    return distinct_records(present, ["timestamp", "key", "value"]).select("partition", "offset", "timestamp", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
