@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,12 +47,18 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that need durable intermediate output (streaming checkpoints, topic
-    folders, lineage cuts) write below it. Raises when the session names none,
-    because a machine-local fallback would not survive the loss of an executor.
+    folders, lineage cuts) write below it. When the setting is missing, a
+    local-mode session gets a fresh folder of its own (all of its executors
+    share the machine); any other session raises, because a machine-local
+    folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root
