@@ -18,6 +18,8 @@ from keyedflow.sinks.topic import wire_rows
 from keyedflow.streaming.runner import batch_folder, file_stream, run_until_caught_up
 
 RECORD_ID = ["topic", "partition", "offset"]
+# Days added to record times before watermarking (about 100 years; see windowed_pair_join).
+EVENT_TIME_SHIFT_DAYS = 36_500
 
 
 def _paths(run_dir: str) -> tuple[str, str]:
@@ -155,12 +157,17 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
     width = within_seconds * 1_000_000
 
     def side(glob: str) -> DataFrame:
+        # Spark's event-time watermark starts at the epoch, which would make any
+        # record stamped before 1970 (such as the no-time marker) late in the first
+        # micro-batch. Watermarking a copy of the time shifted by a constant keeps
+        # every lateness comparison the same and removes that edge.
         recs = file_stream(spark, source, glob, max_files_per_trigger) \
-            .withWatermark("timestamp", f"{grace_seconds} seconds") \
-            .dropDuplicates(["topic", "partition", "offset", "timestamp"])
+            .withColumn("event_time", F.col("timestamp") + F.expr(f"INTERVAL {EVENT_TIME_SHIFT_DAYS} DAYS")) \
+            .withWatermark("event_time", f"{grace_seconds} seconds") \
+            .dropDuplicates(["topic", "partition", "offset", "event_time"])
         return recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-            "partition", "offset", "timestamp", utf8_text("key").alias("key"), utf8_text("value").alias("value"),
-            F.floor(F.unix_micros("timestamp") / width).cast("long").alias("bucket"))
+            "partition", "offset", "timestamp", "event_time", utf8_text("key").alias("key"),
+            utf8_text("value").alias("value"), F.floor(F.unix_micros("timestamp") / width).cast("long").alias("bucket"))
 
     left = side(glob_left)
     left = left.select(*[c for c in left.columns if c != "bucket"],
@@ -168,8 +175,8 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
     right = side(glob_right)
     l, r = left.alias("l"), right.alias("r")
     cond = ((F.col("l.key") == F.col("r.key")) & (F.col("l.bucket") == F.col("r.bucket"))
-            & (F.col("r.timestamp") >= F.col("l.timestamp") - F.expr(f"INTERVAL {within_seconds} SECONDS"))
-            & (F.col("r.timestamp") <= F.col("l.timestamp") + F.expr(f"INTERVAL {within_seconds} SECONDS")))
+            & (F.col("r.event_time") >= F.col("l.event_time") - F.expr(f"INTERVAL {within_seconds} SECONDS"))
+            & (F.col("r.event_time") <= F.col("l.event_time") + F.expr(f"INTERVAL {within_seconds} SECONDS")))
     pairs = l.join(r, cond, "inner").select(
         F.col("l.partition").alias("left_partition"), F.col("l.offset").alias("left_offset"),
         F.col("r.partition").alias("right_partition"), F.col("r.offset").alias("right_offset"),

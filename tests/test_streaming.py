@@ -108,3 +108,19 @@ def test_resumable_scan_resumes_without_loss(spark, data_root):
     assert len(rows) == len(set(rows)) == spark.read.parquet(src).select("partition", "offset").distinct().count()
     steps = spark.read.parquet(os.path.join(run, "out")).groupBy("batch").count().collect()
     assert max(r["count"] for r in steps) <= 400
+
+
+def test_windowed_join_stream_pairs_records_without_time(spark):
+    from tests.conftest import EPOCH
+
+    no_time = -int(EPOCH.timestamp() * 1000) - 1  # 1969-12-31 23:59:59.999, relative to the test epoch
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, rows, topic in (("l-0", [("A", "x", 0, 0, no_time), ("A", "y", 0, 1, 0)], "pairs-left"),
+                              ("r-0", [("A", "z", 0, 0, no_time + 20000), ("A", "w", 0, 1, 5)], "pairs-right")):
+        folder = os.path.join(staged, name)
+        wire(spark, rows, topic).coalesce(1).write.parquet(folder)
+        part = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(folder, part), os.path.join(staged, f"{name}.parquet"))
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = jobs.windowed_pair_join(spark, staged, "l-*.parquet", "r-*.parquet", run, console=False)
+    assert rows_of(out, "key", "value") == [("x-z", "A"), ("y-w", "A")]
