@@ -67,3 +67,25 @@ def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column |
                   chunks: Sequence[Column], name: str = "count") -> DataFrame:
     """Add ``name`` = 1, 2, ... per group in ``order`` (see :func:`running_sums`)."""
     return running_sums(df, group, order, chunks, {name: F.lit(1)})
+
+
+def sized_time_chunks(df: DataFrame, group: Sequence[str], ts: str, seconds: int = 60,
+                      max_group_rows: int = 1_000_000, max_large_groups: int = 100_000) -> DataFrame:
+    """Add ``_time_chunk``: a time bucket for large groups, one chunk for all others.
+
+    A group is large when it holds more than max(``max_group_rows``,
+    N / ``max_large_groups``) of the N rows; at most ``max_large_groups``
+    groups can, so the table of large groups is broadcast with a proven size
+    bound. Large groups are cut into ``seconds``-long chunks; every other group
+    is already small enough for one task and stays whole, which keeps the table
+    of per-chunk totals near the number of groups.
+    """
+    group = list(group)
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    total = sizes.agg(F.sum("_rows")).scalar()
+    limit = F.greatest(F.lit(max_group_rows), total / F.lit(max_large_groups))
+    large = sizes.where(F.col("_rows") > limit).select(*group, F.lit(True).alias("_large"))
+    cond = [df[g].eqNullSafe(large[g]) for g in group]
+    flagged = df.join(F.broadcast(large), cond, "left").select(df["*"], large["_large"])
+    chunk = F.when(F.col("_large"), time_chunk(ts, seconds)).otherwise(F.lit(-1).cast("long"))
+    return flagged.withColumn("_time_chunk", chunk).drop("_large")

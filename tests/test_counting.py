@@ -88,3 +88,20 @@ def test_sketches_meet_their_bounds(spark, data_root):
     assert all(abs(top[w] - exact[w]) <= 0.001 * n for w in top)
     distinct = {r["partition"]: r["distinct_words"] for r in words.approx_distinct_words(spark, d).collect()}
     assert distinct[None] == len(exact)
+
+
+def test_chunked_replay_equals_whole_groups(spark, data_root):
+    """With every group forced into 60-second chunks, the replays equal the unchunked ones."""
+    d = os.path.join(data_root, "odd")
+    lines = spark.read.parquet(os.path.join(d, "text_lines.parquet"))
+    cols = ("partition", "offset", "position", "word", "count")
+    assert rows_of(counting.word_count_changelog(lines, max_group_rows=3), *cols) == \
+        rows_of(counting.word_count_changelog(lines), *cols)
+    pairs = spark.read.parquet(os.path.join(d, "pairs_left.parquet"))
+    cols = ("partition", "offset", "key", "count")
+    assert rows_of(counting.count_changelog(pairs, chunk_seconds=600, max_group_rows=3), *cols) == \
+        rows_of(counting.count_changelog(pairs), *cols)
+    a, b = (spark.read.parquet(os.path.join(d, f"{t}.parquet")) for t in ("vocab_a", "vocab_b"))
+    cols = ("side", "partition", "offset", "position", "word", "count")
+    assert rows_of(counting.shared_vocabulary_changelog(a, b, max_group_rows=3), *cols) == \
+        rows_of(counting.shared_vocabulary_changelog(a, b), *cols)
