@@ -2,7 +2,6 @@ import json
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from keyedflow.operators.objects import json_export, json_ingest, key_id_mismatch, object_latest
 from tests.conftest import wire
