@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.payloads import long_from_bytes
 from keyedflow.functions.text import line_tokens, utf8_text
-from keyedflow.operators.ordering import running_sums, sized_time_chunks
+from keyedflow.operators.ordering import running_sums_by_size
 from keyedflow.sources.topics import distinct_records
 
 
@@ -61,9 +61,9 @@ def count_per_key(topic: DataFrame) -> DataFrame:
 def count_changelog(topic: DataFrame, chunk_seconds: int = 60, max_group_rows: int = 1_000_000) -> DataFrame:
     """partition, offset, key, count: the key's running record count in
     (timestamp, partition, offset) order, one row per kept record."""
-    recs = sized_time_chunks(kept_records(topic), ["key"], "timestamp", chunk_seconds, max_group_rows)
     order = ["timestamp", "partition", "offset"]
-    out = running_sums(recs, ["key"], order, [F.col("_time_chunk")], {"count": F.lit(1)})
+    out = running_sums_by_size(kept_records(topic), ["key"], order, "timestamp", {"count": F.lit(1)},
+                               chunk_seconds, max_group_rows)
     return out.select("partition", "offset", "key", "count")
 
 
@@ -72,9 +72,8 @@ def word_count_changelog(topic: DataFrame, chunk_seconds: int = 60, max_group_ro
     word's running count in (timestamp, partition, offset, position) order."""
     recs = distinct_records(topic, ["timestamp", "value"])
     toks = line_words(recs, ("timestamp", "partition", "offset"), with_position=True)
-    toks = sized_time_chunks(toks, ["word"], "timestamp", chunk_seconds, max_group_rows)
     order = ["timestamp", "partition", "offset", "position"]
-    out = running_sums(toks, ["word"], order, [F.col("_time_chunk")], {"count": F.lit(1)})
+    out = running_sums_by_size(toks, ["word"], order, "timestamp", {"count": F.lit(1)}, chunk_seconds, max_group_rows)
     return out.select("partition", "offset", "position", "word", "count")
 
 
@@ -104,11 +103,11 @@ def shared_vocabulary_changelog(a: DataFrame, b: DataFrame, chunk_seconds: int =
     """side, partition, offset, position, word, count: after each token (in
     timestamp, side, partition, offset, position order) the sum of both running
     counts of its word, once both are positive."""
-    toks = sized_time_chunks(side_words(a, b, ("timestamp", "partition", "offset"), with_position=True),
-                             ["word"], "timestamp", chunk_seconds, max_group_rows)
+    toks = side_words(a, b, ("timestamp", "partition", "offset"), with_position=True)
     order = ["timestamp", "side", "partition", "offset", "position"]
-    run = running_sums(toks, ["word"], order, [F.col("_time_chunk")],
-                       {"total": F.lit(1), "from_a": (F.col("side") == "a").cast("long")})
+    run = running_sums_by_size(toks, ["word"], order, "timestamp",
+                               {"total": F.lit(1), "from_a": (F.col("side") == "a").cast("long")},
+                               chunk_seconds, max_group_rows)
     from_b = F.col("total") - F.col("from_a")
     return run.where((F.col("from_a") > 0) & (from_b > 0)) \
         .select("side", "partition", "offset", "position", "word", F.col("total").alias("count"))

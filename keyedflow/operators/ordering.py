@@ -37,8 +37,9 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     """Add, for each ``name -> value`` in ``sums``, the running sum of ``value``
     over the rows of the same ``group`` up to and including this row in ``order``.
 
-    ``order`` must be a total order and ``chunks`` columns whose tuple never
-    decreases along it. Plan: per-chunk totals come from a partial aggregate,
+    ``order`` must be a total order, ``group`` columns must not be null, and
+    ``chunks`` must be non-null columns whose tuple never decreases along the
+    order. Plan: per-chunk totals come from a partial aggregate,
     their prefix over earlier chunks is a window over that small table, and the
     prefix is joined to the rows before the per-chunk window, so the rows are
     shuffled once (by group and chunk) and the window is evaluated once. With
@@ -54,8 +55,9 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
         .rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_b_{n}")
                                   for n in sums])
-    cond = [d[k].eqNullSafe(base[k]) for k in keys]
-    joined = d.join(base, on=cond, how="inner").select(d["*"], *[base[f"_b_{n}"] for n in sums])
+    # Plain equality on the key columns, so the join's hash partitioning on
+    # (group, chunk) is the one the window below needs and no second shuffle follows.
+    joined = d.join(base, on=keys, how="inner")
     in_chunk = (Window.partitionBy(*keys).orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return joined.select(*[F.col(c) for c in df.columns],
@@ -69,23 +71,54 @@ def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     return running_sums(df, group, order, chunks, {name: F.lit(1)})
 
 
-def sized_time_chunks(df: DataFrame, group: Sequence[str], ts: str, seconds: int = 60,
-                      max_group_rows: int = 1_000_000, max_large_groups: int = 100_000) -> DataFrame:
-    """Add ``_time_chunk``: a time bucket for large groups, one chunk for all others.
+def running_sums_by_size(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], ts: str,
+                         sums: Mapping[str, Column], seconds: int = 60, max_group_rows: int = 1_000_000,
+                         max_large_groups: int = 100_000) -> DataFrame:
+    """Running sums per group in ``order`` (see :func:`running_sums`), planned by group size.
 
     A group is large when it holds more than max(``max_group_rows``,
-    N / ``max_large_groups``) of the N rows; at most ``max_large_groups``
-    groups can, so the table of large groups is broadcast with a proven size
-    bound. Large groups are cut into ``seconds``-long chunks; every other group
-    is already small enough for one task and stays whole, which keeps the table
-    of per-chunk totals near the number of groups.
+    N / ``max_large_groups``) of the N rows, so at most ``max_large_groups``
+    groups can be; their table is broadcast with that proven bound. Every other
+    group fits one task and gets a plain window per group. Large groups are cut
+    into ``seconds``-long chunks of ``ts`` (the first column of the order) and
+    go through the chunked running sums. The two parts are united.
     """
     group = list(group)
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    total = sizes.agg(F.sum("_rows")).scalar()
-    limit = F.greatest(F.lit(max_group_rows), total / F.lit(max_large_groups))
-    large = sizes.where(F.col("_rows") > limit).select(*group, F.lit(True).alias("_large"))
-    cond = [df[g].eqNullSafe(large[g]) for g in group]
-    flagged = df.join(F.broadcast(large), cond, "left").select(df["*"], large["_large"])
-    chunk = F.when(F.col("_large"), time_chunk(ts, seconds)).otherwise(F.lit(-1).cast("long"))
-    return flagged.withColumn("_time_chunk", chunk).drop("_large")
+
+    def large_groups(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+        total = sizes.agg(F.sum("_rows")).scalar()
+        limit = F.greatest(F.lit(max_group_rows), total / F.lit(max_large_groups))
+        return sizes.where(F.col("_rows") > limit).select(*group)
+
+    whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def plain(rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(c) for c in df.columns],
+                           *[F.sum(v).over(whole).cast("long").alias(n) for n, v in sums.items()])
+
+    if large_groups(df).isEmpty():
+        return plain(df)
+    # Several branches read the rows from here on; store them once.
+    stored = materialize(df, "ordered-rows")
+    flagged = stored.join(F.broadcast(large_groups(stored).withColumn("_large", F.lit(True))), on=group, how="left")
+    light = plain(flagged.where(F.col("_large").isNull()).drop("_large"))
+    heavy = running_sums(flagged.where(F.col("_large")).drop("_large"), group, order, [time_chunk(ts, seconds)], sums)
+    return light.unionByName(heavy)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the session's scratch folder and return the stored rows.
+
+    For an intermediate table that feeds several branches of a plan: each
+    branch then reads the stored rows, with column pruning, instead of
+    recomputing the scan, de-duplication and tokenizing. The folder is the
+    shared one named by ``spark.checkpoint.dir``, so the stored rows survive
+    the loss of an executor.
+    """
+    from keyedflow.session import new_run_dir
+
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
