@@ -14,7 +14,7 @@ def test_bounds_and_nulls(spark):
     assert rows_of(windowed_pair_join(left, right), "key", "value") == [("l0-lo", "G"), ("l1-hi", "G")]
 
 
-def test_reference_example(spark):
+def test_only_equal_keys_pair(spark):
     left = wire(spark, [("G", "qwe", 0, 0, 0), ("J", "rty", 0, 1, 0)])
     right = wire(spark, [("Y", "vcz", 0, 0, 0), ("G", "yui", 0, 1, 0)])
     assert rows_of(windowed_pair_join(left, right), "key", "value") == [("qwe-yui", "G")]

@@ -23,7 +23,7 @@ class Reject(Exception):
 
 
 def strict_reader(payload: bytes | None):
-    """Brute-force reference: what a strict object reader returns for a payload."""
+    """Brute-force model of a strict object reader: the (id, name) it returns for a payload."""
     if not payload:
         raise Reject()
     try:
