@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.payloads import long_from_bytes
 from keyedflow.functions.text import line_tokens, utf8_text
-from keyedflow.operators.ordering import running_sums_by_size
+from keyedflow.operators.ordering import running_sums_by_size, time_chunk
 from keyedflow.sources.topics import distinct_records
 
 
@@ -62,8 +62,8 @@ def count_changelog(topic: DataFrame, chunk_seconds: int = 60, max_group_rows: i
     """partition, offset, key, count: the key's running record count in
     (timestamp, partition, offset) order, one row per kept record."""
     order = ["timestamp", "partition", "offset"]
-    out = running_sums_by_size(kept_records(topic), ["key"], order, "timestamp", {"count": F.lit(1)},
-                               chunk_seconds, max_group_rows)
+    out = running_sums_by_size(kept_records(topic), ["key"], order, [time_chunk("timestamp", chunk_seconds)],
+                               {"count": F.lit(1)}, max_group_rows)
     return out.select("partition", "offset", "key", "count")
 
 
@@ -73,7 +73,8 @@ def word_count_changelog(topic: DataFrame, chunk_seconds: int = 60, max_group_ro
     recs = distinct_records(topic, ["timestamp", "value"])
     toks = line_words(recs, ("timestamp", "partition", "offset"), with_position=True)
     order = ["timestamp", "partition", "offset", "position"]
-    out = running_sums_by_size(toks, ["word"], order, "timestamp", {"count": F.lit(1)}, chunk_seconds, max_group_rows)
+    out = running_sums_by_size(toks, ["word"], order, [time_chunk("timestamp", chunk_seconds)], {"count": F.lit(1)},
+                               max_group_rows)
     return out.select("partition", "offset", "position", "word", "count")
 
 
@@ -105,9 +106,9 @@ def shared_vocabulary_changelog(a: DataFrame, b: DataFrame, chunk_seconds: int =
     counts of its word, once both are positive."""
     toks = side_words(a, b, ("timestamp", "partition", "offset"), with_position=True)
     order = ["timestamp", "side", "partition", "offset", "position"]
-    run = running_sums_by_size(toks, ["word"], order, "timestamp",
+    run = running_sums_by_size(toks, ["word"], order, [time_chunk("timestamp", chunk_seconds)],
                                {"total": F.lit(1), "from_a": (F.col("side") == "a").cast("long")},
-                               chunk_seconds, max_group_rows)
+                               max_group_rows)
     from_b = F.col("total") - F.col("from_a")
     return run.where((F.col("from_a") > 0) & (from_b > 0)) \
         .select("side", "partition", "offset", "position", "word", F.col("total").alias("count"))

@@ -67,12 +67,13 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
 
 def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                   chunks: Sequence[Column], name: str = "count") -> DataFrame:
-    """Add ``name`` = 1, 2, ... per group in ``order`` (see :func:`running_sums`)."""
-    return running_sums(df, group, order, chunks, {name: F.lit(1)})
+    """Add ``name`` = 1, 2, ... per group in ``order``, planned by group size
+    (see :func:`running_sums_by_size`)."""
+    return running_sums_by_size(df, group, order, chunks, {name: F.lit(1)})
 
 
-def running_sums_by_size(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], ts: str,
-                         sums: Mapping[str, Column], seconds: int = 60, max_group_rows: int = 1_000_000,
+def running_sums_by_size(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
+                         chunks: Sequence[Column], sums: Mapping[str, Column], max_group_rows: int = 1_000_000,
                          max_large_groups: int = 100_000) -> DataFrame:
     """Running sums per group in ``order`` (see :func:`running_sums`), planned by group size.
 
@@ -80,8 +81,8 @@ def running_sums_by_size(df: DataFrame, group: Sequence[str], order: Sequence[Co
     N / ``max_large_groups``) of the N rows, so at most ``max_large_groups``
     groups can be; their table is broadcast with that proven bound. Every other
     group fits one task and gets a plain window per group. Large groups are cut
-    into ``seconds``-long chunks of ``ts`` (the first column of the order) and
-    go through the chunked running sums. The two parts are united.
+    by ``chunks`` (non-null columns that never decrease along the order) and go
+    through the chunked running sums. The two parts are united.
     """
     group = list(group)
 
@@ -101,9 +102,12 @@ def running_sums_by_size(df: DataFrame, group: Sequence[str], order: Sequence[Co
         return plain(df)
     # Several branches read the rows from here on; store them once.
     stored = materialize(df, "ordered-rows")
+    if not group:
+        # One table-wide group, and it is large: all of it takes the chunked path.
+        return running_sums(stored, group, order, chunks, sums)
     flagged = stored.join(F.broadcast(large_groups(stored).withColumn("_large", F.lit(True))), on=group, how="left")
     light = plain(flagged.where(F.col("_large").isNull()).drop("_large"))
-    heavy = running_sums(flagged.where(F.col("_large")).drop("_large"), group, order, [time_chunk(ts, seconds)], sums)
+    heavy = running_sums(flagged.where(F.col("_large")).drop("_large"), group, order, chunks, sums)
     return light.unionByName(heavy)
 
 

@@ -105,3 +105,19 @@ def test_chunked_replay_equals_whole_groups(spark, data_root):
     cols = ("side", "partition", "offset", "position", "word", "count")
     assert rows_of(counting.shared_vocabulary_changelog(a, b, max_group_rows=3), *cols) == \
         rows_of(counting.shared_vocabulary_changelog(a, b), *cols)
+
+
+def test_table_wide_numbering_both_paths(spark):
+    from pyspark.sql import functions as F
+
+    from keyedflow.operators.ordering import offset_chunk, running_sums_by_size
+
+    df = spark.range(0, 5000).select((F.col("id") % 3).cast("int").alias("partition"), F.col("id").alias("offset"))
+    order, chunks = ["partition", "offset"], [F.col("partition"), offset_chunk("offset", 700)]
+    expected = sorted(range(1, 5001))
+    for limit in (10_000_000, 100):
+        out = running_sums_by_size(df, [], order, chunks, {"n": F.lit(1)}, max_group_rows=limit)
+        rows = out.collect()
+        assert sorted(r["n"] for r in rows) == expected
+        ranked = sorted(rows, key=lambda r: (r["partition"], r["offset"]))
+        assert [r["n"] for r in ranked] == expected
