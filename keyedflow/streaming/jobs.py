@@ -246,6 +246,7 @@ def resumable_scan(spark: SparkSession, source: str, run_dir: str, max_records:
     with a bounded top-k, writes them to the step's own folder, then commits
     the new positions. Returns everything processed so far.
     """
+    from keyedflow.sources.scans import offset_bounds
     from keyedflow.sources.topics import decoded_records, read_topic
 
     progress, out = os.path.join(run_dir, "progress"), os.path.join(run_dir, "out")
@@ -256,10 +257,11 @@ def resumable_scan(spark: SparkSession, source: str, run_dir: str, max_records:
         step_no = 0 if commits is None else commits.agg(F.max("step")).first()[0] + 1
         pending = topic
         if commits is not None:
+            # One committed position per partition: a handful of numbers, turned
+            # into literal bounds so they reach the scan as pushed filters.
             last = commits.groupBy("partition").agg(F.max_by("next_offset", "step").alias("next_offset"))
-            pending = topic.join(F.broadcast(last), "partition", "left") \
-                .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))) \
-                .select(*topic.columns)
+            bounds = {r["partition"]: (r["next_offset"], None) for r in last.collect()}
+            pending = topic.where(offset_bounds(bounds))
         batch = decoded_records(pending, ("partition", "offset", "key", "value")) \
             .orderBy("partition", "offset").limit(max_records)
         batch_path = batch_folder(out, step_no)
