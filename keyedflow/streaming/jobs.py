@@ -186,8 +186,12 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
     topic_out = os.path.join(run_dir, "topic")
 
     def on_batch(b: DataFrame, i: int) -> None:
+        # Writing the batch runs it, which also commits the join state; the other
+        # sinks read the stored rows, and skip batches that only moved the watermark.
         b.write.mode("overwrite").parquet(batch_folder(out, i))
         stored = spark.read.parquet(batch_folder(out, i))
+        if stored.isEmpty():
+            return
         if console:
             print_lines(stored.select(F.concat(F.lit("[pairs]: "), F.col("value"), F.lit(", "), F.col("key"))
                                       .alias("line")))
