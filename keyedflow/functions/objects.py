@@ -41,8 +41,9 @@ def ingest(value: Column | str) -> Column:
     """Struct (accepted, id, name, error) for a binary JSON payload."""
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    fields = F.from_json(text, "id STRING, name STRING, _corrupt STRING", STRICT_JSON)
-    kinds = F.from_json(text, "id VARIANT, name VARIANT", STRICT_JSON)
+    # One parse gives both each field's JSON kind (as a variant) and the
+    # corrupt-record marker; a second pass lists the top-level keys.
+    fields = F.from_json(text, "id VARIANT, name VARIANT, _corrupt STRING", STRICT_JSON)
     keys = F.json_object_keys(text)
     unknown = F.exists(keys, lambda k: ~k.isin(*OBJECT_FIELDS))
 
@@ -56,10 +57,10 @@ def ingest(value: Column | str) -> Column:
              .when(fields.isNull() | fields["_corrupt"].isNotNull(), F.lit(ERR_MALFORMED))
              .when(keys.isNull(), F.lit(ERR_NOT_OBJECT))
              .when(unknown, F.lit(ERR_UNKNOWN))
-             .when(nested(kinds["id"]) | nested(kinds["name"]), F.lit(ERR_NESTED)))
+             .when(nested(fields["id"]) | nested(fields["name"]), F.lit(ERR_NESTED)))
     ok = error.isNull()
-    return F.struct(ok.alias("accepted"), F.when(ok, fields["id"]).alias("id"),
-                    F.when(ok, fields["name"]).alias("name"), error.alias("error"))
+    return F.struct(ok.alias("accepted"), F.when(ok, fields["id"].cast("string")).alias("id"),
+                    F.when(ok, fields["name"].cast("string")).alias("name"), error.alias("error"))
 
 
 # JSON string escapes: quote and backslash, the five short control escapes, then
