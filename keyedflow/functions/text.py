@@ -45,14 +45,28 @@ def tokenize(text: Column | str) -> Column:
     Stripping the trailing run before a plain ``split`` keeps the expression free
     of lambdas, so it stays in generated code.
     """
-    t = _col(text)
-    low = F.lower(t)
-    return (F.when(t.isNull(), F.lit(None).cast("array<string>"))
-            .when(t == "", F.array(F.lit("")))
+    return split_lowered(F.lower(_col(text)))
+
+
+def split_lowered(low: Column | str) -> Column:
+    """The tokenizer's split of text that is already lower-cased.
+
+    Lower-casing never turns a non-empty text empty, so the empty-line rule
+    can be tested after it. Jobs lower-case in a projection of their own and
+    split here, so the decoded, lower-cased line is computed once per record.
+    """
+    low = _col(low)
+    return (F.when(low.isNull(), F.lit(None).cast("array<string>"))
+            .when(low == "", F.array(F.lit("")))
             .when(~low.rlike(WORD_CHAR), F.array().cast("array<string>"))
             .otherwise(F.split(F.regexp_replace(low, TRAILING_SEPARATORS, ""), SEPARATOR_RUN)))
 
 
+def lowered_line(value_bytes: Column | str) -> Column:
+    """A binary record value decoded as UTF-8 and lower-cased."""
+    return F.lower(utf8_text(value_bytes))
+
+
 def line_tokens(value_bytes: Column | str) -> Column:
     """Tokens of a binary record value: decode, then tokenize."""
     return tokenize(utf8_text(value_bytes))

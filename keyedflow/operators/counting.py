@@ -7,19 +7,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.payloads import long_from_bytes
-from keyedflow.functions.text import line_tokens, utf8_text
+from keyedflow.functions.text import lowered_line, split_lowered, utf8_text
 from keyedflow.operators.ordering import running_sums_by_size, time_chunk
 from keyedflow.sources.topics import distinct_records
 
 
 def line_words(records: DataFrame, keep: tuple[str, ...] = (), value: str = "value",
                with_position: bool = False) -> DataFrame:
-    """One row per token of each record's value: ``keep`` columns, [position,] word."""
-    toks = line_tokens(value)
+    """One row per token of each record's value: ``keep`` columns, [position,] word.
+
+    The decoded, lower-cased line is projected first and split in the generator,
+    so decoding and lower-casing run once per record.
+    """
+    lines = records.select(*keep, lowered_line(value).alias("_line"))
+    toks = split_lowered("_line")
     if with_position:
-        return records.select(*keep, F.posexplode(toks).alias("position", "word")) \
+        return lines.select(*keep, F.posexplode(toks).alias("position", "word")) \
             .withColumn("position", F.col("position").cast("int"))
-    return records.select(*keep, F.explode(toks).alias("word"))
+    return lines.select(*keep, F.explode(toks).alias("word"))
 
 
 def word_count(topic: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions import objects as obj
 from keyedflow.functions.payloads import long_from_bytes, long_to_bytes
-from keyedflow.functions.text import line_tokens, utf8_bytes, utf8_text
+from keyedflow.functions.text import utf8_bytes, utf8_text
+from keyedflow.operators.counting import line_words
 from keyedflow.operators.payloads import console_line
 from keyedflow.sinks.console import print_lines
 from keyedflow.sinks.topic import wire_rows
@@ -67,8 +68,7 @@ def word_count(spark: SparkSession, source: str, glob: str, run_dir: str, max_fi
     """Running word count over a text-line topic stream; returns the final counts."""
     checkpoint, out = _paths(run_dir)
     recs = file_stream(spark, source, glob, max_files_per_trigger).dropDuplicates(RECORD_ID)
-    counts = recs.select(F.explode(line_tokens("value")).alias("word")).groupBy("word") \
-        .agg(F.count(F.lit(1)).alias("count"))
+    counts = line_words(recs).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     run_until_caught_up(counts, "word_counts", checkpoint, "update",
                         lambda b, i: publish_counts(b, i, out, "word-counts", "word-counts", console=console))
     return latest_counts(read_changelog(spark, out))
@@ -98,7 +98,7 @@ def shared_vocabulary(spark: SparkSession, source: str, glob_a: str, glob_b: str
 
     def side(glob: str, tag: str) -> DataFrame:
         recs = file_stream(spark, source, glob, max_files_per_trigger).dropDuplicates(RECORD_ID)
-        return recs.select(F.explode(line_tokens("value")).alias("word"), F.lit(tag).alias("side"))
+        return line_words(recs).withColumn("side", F.lit(tag))
 
     both = side(glob_a, "a").unionByName(side(glob_b, "b"))
     per = both.groupBy("word").agg(F.count_if(F.col("side") == "a").alias("ca"),
