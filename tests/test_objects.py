@@ -120,3 +120,61 @@ def test_latest_version_and_mismatch(spark):
     assert latest == {"1": ("new", 2, 1), "7": ("x", 1, 0), "9": (None, 1, 1)}
     mism = sorted((r["partition"], r["offset"], r["key"], r["id"]) for r in key_id_mismatch(t).collect())
     assert mism == [(1, 0, "07", "7"), (1, 1, None, "9")]
+
+
+def test_latest_versions_match_brute_force(spark, data_root):
+    path = os.path.join(data_root, "odd", "object_records.parquet")
+    seen = {}
+    for r in pq.read_table(path).to_pylist():
+        seen[(r["partition"], r["offset"])] = r
+    latest = {}
+    for (p, o), r in seen.items():
+        try:
+            oid, name = strict_reader(r["value"])
+        except Reject:
+            continue
+        if oid is None:
+            continue
+        rank = (r["timestamp"], p, o)
+        versions = latest.get(oid, (None, None, 0))[2] + 1
+        if oid not in latest or rank > latest[oid][0]:
+            latest[oid] = (rank, name, versions)
+        else:
+            latest[oid] = (latest[oid][0], latest[oid][1], versions)
+    got = {r["id"]: ((r["timestamp"], r["partition"], r["offset"]), r["name"], r["versions"])
+           for r in object_latest(spark.read.parquet(path)).collect()}
+    assert got.keys() == latest.keys()
+    for oid, (rank, name, versions) in latest.items():
+        g = got[oid]
+        assert g[0][1:] == rank[1:] and g[2] == versions and (g[1] == name or _same_number(g[1], name)), oid
+
+
+def test_normalise_laws(spark, data_root):
+    from keyedflow.operators.objects import json_normalize
+
+    path = os.path.join(data_root, "odd", "object_records.parquet")
+    src = spark.read.parquet(path)
+    clean = json_normalize(src)
+    original = {(r["partition"], r["offset"]): (r["id"], r["name"]) for r in json_ingest(src).collect() if r["accepted"]}
+    rows = clean.collect()
+    assert {(r["partition"], r["offset"]) for r in rows} == original.keys()
+    again = wire(spark, [(r["key"], r["payload"], r["partition"], r["offset"]) for r in rows])
+    reingested = {(r["partition"], r["offset"]): (r["id"], r["name"]) for r in json_ingest(again).collect()}
+    assert reingested == original
+    twice = {(r["partition"], r["offset"]): r["payload"] for r in json_normalize(again).collect()}
+    assert twice == {(r["partition"], r["offset"]): r["payload"] for r in rows}
+
+
+def test_mismatches_match_brute_force(spark, data_root):
+    path = os.path.join(data_root, "odd", "object_records.parquet")
+    expected = set()
+    for r in pq.read_table(path).to_pylist():
+        try:
+            oid, _ = strict_reader(r["value"])
+        except Reject:
+            continue
+        key = None if r["key"] is None else r["key"].decode("utf-8", "replace")
+        if key != oid:
+            expected.add((r["partition"], r["offset"], key, oid))
+    got = {(r["partition"], r["offset"], r["key"], r["id"]) for r in key_id_mismatch(spark.read.parquet(path)).collect()}
+    assert got == expected
