@@ -121,3 +121,14 @@ def test_table_wide_numbering_both_paths(spark):
         assert sorted(r["n"] for r in rows) == expected
         ranked = sorted(rows, key=lambda r: (r["partition"], r["offset"]))
         assert [r["n"] for r in ranked] == expected
+
+
+def test_distinct_words_sketch_option(spark, data_root):
+    from keyedflow.operators import sketches
+
+    d = os.path.join(data_root, "sf0.001")
+    toks = words._tokens(spark, d)
+    exact = {r["partition"]: r["distinct_words"] for r in sketches.distinct_words(toks).collect()}
+    approx = {r["partition"]: r["distinct_words"] for r in sketches.distinct_words(toks, rsd=0.01).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[p] - exact[p]) <= 0.05 * exact[p] for p in exact)

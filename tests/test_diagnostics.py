@@ -44,6 +44,7 @@ def test_retries_and_partition_summary(spark):
 
 
 def test_line_classes(spark):
+    # Made-up payloads, one deliberately invalid UTF-8.
     t = wire(spark, [(None, None, 0, 0), (None, b"", 0, 1), (None, b"\xff", 0, 2), (None, " \t ", 0, 3),
                      (None, "!!", 0, 4), (None, "ok", 0, 5)])
     assert rows_of(diagnostics.classified_lines(t), "offset", "class") == [

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from keyedflow.operators.objects import json_export, json_ingest, key_id_mismatch, object_latest
 from tests.conftest import wire
 
+# Made-up payloads for the test; REJECTED holds deliberately malformed ones.
 GOLDEN = [
     ('{"id":"1","name":"a"}', ("1", "a")),
     ('{"id":"1"}', ("1", None)),

@@ -1,6 +1,7 @@
 from keyedflow.operators.partitioning import key_partition, modulo_partition, partition_balance
 from tests.conftest import wire
 
+# Made-up keys for the test, many deliberately unroutable.
 CASES = [("0", 0, None), ("50", 0, None), ("-50", 0, None), ("49", 49, None), ("123", 23, None),
          ("+7", 7, None), ("007", 7, None), ("-7", None, "negative partition"), (" 7", None, "not an integer"),
          ("1.5", None, "not an integer"), ("G", None, "not an integer"), ("", None, "not an integer"),

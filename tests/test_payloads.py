@@ -24,6 +24,7 @@ def test_long_codec_golden(spark):
 
 
 def test_text_payload_round_trip(spark):
+    # Made-up values, one deliberately invalid UTF-8.
     t = wire(spark, [(None, b"a\xff", 0, 0), (None, "héllo", 0, 1), (None, None, 0, 2), (None, b"", 0, 3)])
     rows = {r["offset"]: r for r in text_payloads(t).collect()}
     assert rows[0]["value_text"] == "a�" and rows[0]["round_hex"] == "61EFBFBD" and rows[0]["valid"] is False

@@ -56,6 +56,7 @@ def test_tokens_match_java_split(spark, lines):
 
 
 def test_utf8_decoding_replaces_invalid_bytes(spark):
+    # Made-up bytes, one value deliberately invalid UTF-8.
     df = spark.createDataFrame([(b"a\xff",), (b"ok",), (b"",), (None,)], "v binary")
     rows = df.select(utf8_text("v").alias("t"), is_utf8("v").alias("ok")).collect()
     assert rows[0]["t"] == "a�" and rows[0]["ok"] is False
