@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators import commits, diagnostics
 from keyedflow.session import new_run_dir
-from keyedflow.sinks.tables import write_table
+from keyedflow.sinks.tables import write_and_read, write_table
 from keyedflow.sources.scans import bounded_scan
 from keyedflow.sources.topics import read_table
 
 RECORD_TABLES = ["text_lines", "pairs_left", "pairs_right", "vocab_a", "vocab_b", "count_updates", "object_records"]
 COMMITTED_TABLES = ["text_lines", "count_updates"]
+# Payload classes set aside before counting words: no payload, or bytes that are not UTF-8.
+QUARANTINED_CLASSES = ("null", "invalid")
 
 
 def bounded_topic_scan(spark: SparkSession, tables_dir: str, bounds=None) -> DataFrame:
@@ -38,8 +40,14 @@ def line_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     and 'invalid' are written to a quarantine folder."""
     out_dir = out_dir or new_run_dir(spark, "line-quality")
     classified = diagnostics.classified_lines(read_table(spark, tables_dir, "text_lines"))
-    write_table(classified.where(F.col("class").isin("null", "invalid")), os.path.join(out_dir, "quarantine"))
-    return classified.groupBy("partition", "class").agg(F.count(F.lit(1)).alias("records"))
+    # Classify once into a narrow stored table; payload bytes are kept only for
+    # the quarantined classes, so the text is scanned a single time.
+    bad = F.col("class").isin(*QUARANTINED_CLASSES)
+    stored = write_and_read(spark, classified.select(
+        "topic", "partition", "offset", "timestamp", F.when(bad, F.col("key")).alias("key"),
+        F.when(bad, F.col("value")).alias("value"), "class"), os.path.join(out_dir, "classified"))
+    write_table(stored.where(F.col("class").isin(*QUARANTINED_CLASSES)), os.path.join(out_dir, "quarantine"))
+    return stored.groupBy("partition", "class").agg(F.count(F.lit(1)).alias("records"))
 
 
 def retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
