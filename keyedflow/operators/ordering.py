@@ -1,15 +1,18 @@
-"""Running sums in a total order, split into chunks so no group lands in one task.
+"""Running sums in a total order without putting a large group in one task.
 
 A changelog replay (one row per update with the running count at that update)
-is a window ``partitionBy(group).orderBy(order)``. A hot group, such as the most
-frequent word, would then sit in a single task. Here the order is cut into
-chunks by a column that is monotone in the order (a time bucket, an offset
-block): the window runs per (group, chunk), each chunk's totals are prefix-summed
-per group in a much smaller table, and the prefix is added to the rows.
+is a window ``partitionBy(group).orderBy(order)``. That is fine for groups of
+bounded size, but a hot group, such as the most frequent word, would sit in a
+single task. :func:`running_sums_by_size` measures group sizes first: bounded
+groups get the plain window, and the few large ones go through
+:func:`running_sums`, which cuts the order into chunks by a column that is
+monotone in it (a time bucket, an offset block), runs the window per
+(group, chunk), prefix-sums each chunk's totals per group in a much smaller
+table, and adds the prefix to the rows.
 
 Chunk length trades task size against the size of the per-chunk table: a
 60-second bucket keeps a word holding a third of all tokens in bounded tasks
-even when the topic's fixed four-week span holds far more data than here.
+even when the topics' fixed four-week span holds far more data than here.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyedflow.session import new_run_dir
+
 
 def time_chunk(ts: Column | str, seconds: int = 60) -> Column:
     """Chunk number of a timestamp: floor(microseconds / chunk length). Monotone in time."""
@@ -120,8 +125,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     shared one named by ``spark.checkpoint.dir``, so the stored rows survive
     the loss of an executor.
     """
-    from keyedflow.session import new_run_dir
-
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
