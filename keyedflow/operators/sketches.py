@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.operators.sizing import broadcast_if_small
@@ -31,65 +31,34 @@ def count_min_estimates(words: DataFrame, epsilon: float = 0.001, delta: float =
     return est.groupBy("word").agg(F.min("n").alias("estimate"))
 
 
-def distinct_words(words: DataFrame, rsd: float | None = None) -> DataFrame:
+def distinct_words(words: DataFrame, lg_k: int = 16, exact: bool = False) -> DataFrame:
     """partition, distinct_words per partition and (partition null) overall.
 
-    With ``rsd`` the counts are HyperLogLog++ estimates with that relative
-    standard deviation (constant memory per group). Without it the counts are
-    exact: distinct (partition, word) pairs are formed by a partial aggregate
-    and counted per partition and in total. At the 2 % bound the exact form is
-    the faster one here, because a sketch that tight needs 2^16 registers.
+    One pass builds a HyperLogLog sketch per partition (2^``lg_k`` buckets,
+    relative standard error about 1.04 / 2^(lg_k/2), 0.4 % at 16); the overall
+    estimate is the union of the partition sketches, so the words are not
+    read again. ``exact=True`` counts distinct (partition, word) pairs instead.
     """
-    if rsd is not None:
-        return words.rollup("partition").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
-    pairs = words.select("partition", "word").distinct()
-    per_partition = pairs.groupBy("partition").agg(F.count(F.lit(1)).alias("distinct_words"))
-    overall = words.agg(F.count_distinct("word").alias("distinct_words")) \
-        .select(F.lit(None).cast("int").alias("partition"), "distinct_words")
+    if exact:
+        pairs = words.select("partition", "word").distinct()
+        per_partition = pairs.groupBy("partition").agg(F.count(F.lit(1)).alias("distinct_words"))
+        overall = words.agg(F.count_distinct("word").alias("distinct_words")) \
+            .select(F.lit(None).cast("int").alias("partition"), "distinct_words")
+        return per_partition.unionByName(overall)
+    sketches = words.groupBy("partition").agg(F.hll_sketch_agg("word", lg_k).alias("_sketch"))
+    per_partition = sketches.select("partition", F.hll_sketch_estimate("_sketch").alias("distinct_words"))
+    overall = sketches.agg(F.hll_union_agg("_sketch").alias("_sketch")) \
+        .select(F.lit(None).cast("int").alias("partition"), F.hll_sketch_estimate("_sketch").alias("distinct_words"))
     return per_partition.unionByName(overall)
 
 
-def _summarise(counters: int):
-    """Per-task Misra-Gries summary with at most ``counters`` counters.
+def heavy_hitters(words: DataFrame, k: int = 100, max_tracked: int = 10_000) -> DataFrame:
+    """word, estimate for at most k heavy words, from a frequent-items sketch.
 
-    Defined as a closure with no references to this package, so it is shipped to
-    Python workers by value and needs no installation there.
+    Each task keeps a sketch of at most ``max_tracked`` items whatever its
+    input; the task sketches merge into one. Every estimate is within about
+    3.5 N / ``max_tracked`` of the true count (0.00035 N at the default), so
+    each word above N / k is among the k heaviest reported.
     """
-    def summarise(batches):
-        import numpy as np
-        import pandas as pd
-
-        def prune(counts):
-            # Misra-Gries reduction: subtract the (k+1)-th largest counter, keep the positive ones.
-            if len(counts) <= counters:
-                return counts
-            pos = len(counts) - counters - 1
-            cut = np.partition(counts.to_numpy(), pos)[pos]
-            kept = counts - cut
-            return kept[kept > 0]
-
-        acc = pd.Series(dtype="int64")
-        for pdf in batches:
-            acc = prune(acc.add(pdf["word"].value_counts(), fill_value=0).astype("int64"))
-        yield pd.DataFrame({"word": acc.index.astype(object), "estimate": acc.to_numpy(dtype="int64")})
-    return summarise
-
-
-def heavy_hitters(words: DataFrame, k: int = 100, counters: int = 1000) -> DataFrame:
-    """word, estimate for at most k heavy words, from mergeable Misra-Gries summaries.
-
-    Each task keeps at most ``counters`` counters, whatever its input size; the
-    per-task summaries are summed per word and reduced once more. Estimates
-    undercount by at most N / (counters + 1), so every word above N / k is kept
-    when counters >= k.
-    """
-    summaries = words.select("word").mapInPandas(_summarise(counters), "word string, estimate long")
-    summed = summaries.groupBy("word").agg(F.sum("estimate").alias("estimate"))
-    # The summed summaries hold at most (tasks x counters) rows, so ranking them
-    # in one window is bounded by the parameters, not by the data.
-    everything = Window.partitionBy()
-    ranked = summed.select("word", "estimate",
-                           F.row_number().over(everything.orderBy(F.col("estimate").desc(), "word")).alias("_rank"))
-    cut = F.coalesce(F.max(F.when(F.col("_rank") == counters + 1, F.col("estimate"))).over(everything), F.lit(0))
-    reduced = ranked.select("word", "_rank", (F.col("estimate") - cut).alias("estimate"))
-    return reduced.where((F.col("estimate") > 0) & (F.col("_rank") <= k)).select("word", "estimate")
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_tracked)})").alias("_top"))
+    return top.select(F.inline("_top")).select(F.col("item").alias("word"), F.col("count").alias("estimate"))

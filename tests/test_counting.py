@@ -87,7 +87,7 @@ def test_sketches_meet_their_bounds(spark, data_root):
     assert all(w in top for w, c in exact.items() if c > n / 100)
     assert all(abs(top[w] - exact[w]) <= 0.001 * n for w in top)
     distinct = {r["partition"]: r["distinct_words"] for r in words.approx_distinct_words(spark, d).collect()}
-    assert distinct[None] == len(exact)
+    assert abs(distinct[None] - len(exact)) <= 0.02 * len(exact)
 
 
 def test_chunked_replay_equals_whole_groups(spark, data_root):
@@ -123,12 +123,12 @@ def test_table_wide_numbering_both_paths(spark):
         assert [r["n"] for r in ranked] == expected
 
 
-def test_distinct_words_sketch_option(spark, data_root):
+def test_distinct_words_sketch_is_close(spark, data_root):
     from keyedflow.operators import sketches
 
-    d = os.path.join(data_root, "sf0.001")
+    d = os.path.join(data_root, "odd")
     toks = words._tokens(spark, d)
-    exact = {r["partition"]: r["distinct_words"] for r in sketches.distinct_words(toks).collect()}
-    approx = {r["partition"]: r["distinct_words"] for r in sketches.distinct_words(toks, rsd=0.01).collect()}
+    exact = {r["partition"]: r["distinct_words"] for r in sketches.distinct_words(toks, exact=True).collect()}
+    approx = {r["partition"]: r["distinct_words"] for r in sketches.distinct_words(toks).collect()}
     assert approx.keys() == exact.keys()
-    assert all(abs(approx[p] - exact[p]) <= 0.05 * exact[p] for p in exact)
+    assert all(abs(approx[p] - exact[p]) <= 0.02 * exact[p] for p in exact)

@@ -22,7 +22,6 @@ JOBS = [
 # Jobs whose plan has a single-partition step, and the parameter that bounds its input.
 SINGLE_TASK_BOUNDED = {
     "top_words": "ranks the k rows left after a per-task top-k",
-    "approx_top_words": "ranks at most tasks x counters summary rows",
     "partition_balance": "joins the n targets with their counts",
 }
 
