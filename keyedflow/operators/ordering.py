@@ -90,27 +90,27 @@ def running_sums_by_size(df: DataFrame, group: Sequence[str], order: Sequence[Co
     through the chunked running sums. The two parts are united.
     """
     group = list(group)
-
-    def large_groups(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-        total = sizes.agg(F.sum("_rows")).scalar()
-        limit = F.greatest(F.lit(max_group_rows), total / F.lit(max_large_groups))
-        return sizes.where(F.col("_rows") > limit).select(*group)
-
     whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def plain(rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(c) for c in df.columns],
                            *[F.sum(v).over(whole).cast("long").alias(n) for n, v in sums.items()])
 
-    if large_groups(df).isEmpty():
+    # One job returns two numbers: the row count and the largest group's size.
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    stats = sizes.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("largest")).first()
+    total, largest = (stats["total"] or 0), (stats["largest"] or 0)
+    limit = max(max_group_rows, total / max_large_groups)
+    if largest <= limit:
         return plain(df)
     # Several branches read the rows from here on; store them once.
     stored = materialize(df, "ordered-rows")
     if not group:
         # One table-wide group, and it is large: all of it takes the chunked path.
         return running_sums(stored, group, order, chunks, sums)
-    flagged = stored.join(F.broadcast(large_groups(stored).withColumn("_large", F.lit(True))), on=group, how="left")
+    large = stored.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("_rows") > F.lit(limit)).select(*group, F.lit(True).alias("_large"))
+    flagged = stored.join(F.broadcast(large), on=group, how="left")
     light = plain(flagged.where(F.col("_large").isNull()).drop("_large"))
     heavy = running_sums(flagged.where(F.col("_large")).drop("_large"), group, order, chunks, sums)
     return light.unionByName(heavy)
