@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedflow.operators.sizing import broadcast_if_small
 
 
 def count_min_estimates(words: DataFrame, epsilon: float = 0.001, delta: float = 0.001, seed: int = 17) -> DataFrame:
@@ -27,7 +26,9 @@ def count_min_estimates(words: DataFrame, epsilon: float = 0.001, delta: float =
         .agg(F.count(F.lit(1)).alias("n"))
     probes = words.select("word").distinct().select("word", F.explode(rows).alias("c")) \
         .select("word", "c.row", "c.cell")
-    est = probes.join(broadcast_if_small(cells, depth * width), ["row", "cell"], "inner")
+    # The cell table has at most depth x width rows by construction, so it is
+    # broadcast on that bound without a counting pass over the tokens.
+    est = probes.join(F.broadcast(cells), ["row", "cell"], "inner")
     return est.groupBy("word").agg(F.min("n").alias("estimate"))
 
 
