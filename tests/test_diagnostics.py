@@ -71,3 +71,12 @@ def test_commit_positions_and_regressions(spark):
 def test_hot_keys_on_dirty_topic(spark, data_root):
     rows = topics.hot_keys(spark, os.path.join(data_root, "odd"), 0.05).collect()
     assert rows and sum(r["share"] for r in rows) <= 1 and len(rows) <= 20
+
+
+def test_bounded_scan_respects_offsets(spark):
+    from keyedflow.sources.scans import bounded_scan
+
+    t = wire(spark, [("k", "v", p, o) for p in (0, 1) for o in range(10)] + [("k", "v", 0, 3)])
+    got = rows_of(bounded_scan(t, {0: (3, 6)}), "partition", "offset")
+    assert got == [(0, 3), (0, 4), (0, 5)] + [(1, o) for o in range(10)]
+    assert len(rows_of(bounded_scan(t), "partition", "offset")) == 20

@@ -124,3 +124,15 @@ def test_windowed_join_stream_pairs_records_without_time(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = jobs.windowed_pair_join(spark, staged, "l-*.parquet", "r-*.parquet", run, console=False)
     assert rows_of(out, "key", "value") == [("x-z", "A"), ("y-w", "A")]
+
+
+def test_topic_scan_restart_reads_only_new_files(spark, data_root):
+    src = os.path.join(data_root, "odd", "text_lines.parquet")
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    split_into_files(src, staged, "a", 2)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = jobs.topic_scan(spark, staged, "*.parquet", run).count()
+    split_into_files(src, staged, "b", 3)
+    total = jobs.topic_scan(spark, staged, "*.parquet", run)
+    rows = pq.read_table(src).num_rows
+    assert first == rows and total.count() == 2 * rows
