@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.operators.diagnostics import running_max_before
@@ -82,3 +82,31 @@ def commit_regressions(log: DataFrame, chunk_seconds: int = 86_400) -> DataFrame
                             [time_chunk("commit_time", chunk_seconds)], "committed_offset", "high")
     return hi.where(F.col("committed_offset") < F.col("high")) \
         .select(*GROUP, "commit_time", "committed_offset", "high")
+
+
+def commit_gaps(log: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
+    """For each commit after the first of its group and partition (order:
+    commit_time, committed_offset; commits at -1 left out, identical rows once):
+    the previous commit's time and offset, the seconds between them, and how
+    far the position advanced (negative when it moved back).
+
+    The previous commit comes from a lag within daily chunks; a chunk's first
+    commit takes the last commit of the nearest earlier chunk from a small
+    per-chunk table, so a busy group and partition is spread over its days.
+    """
+    point = F.struct("commit_time", "committed_offset")
+    c = distinct_commits(log).where(F.col("committed_offset") != -1) \
+        .select(*GROUP, "commit_time", "committed_offset").distinct() \
+        .withColumn("_chunk", time_chunk("commit_time", chunk_seconds))
+    inner = c.select("*", F.lag(point).over(
+        Window.partitionBy(*GROUP, "_chunk").orderBy("commit_time", "committed_offset")).alias("_prev"))
+    last = c.groupBy(*GROUP, "_chunk").agg(F.max_by(point, point).alias("_last"))
+    before = last.select(*GROUP, "_chunk", F.lag("_last").over(
+        Window.partitionBy(*GROUP).orderBy("_chunk")).alias("_before"))
+    j = inner.join(before, GROUP + ["_chunk"], "inner")
+    prev = F.coalesce(F.col("_prev"), F.col("_before"))
+    return j.where(prev.isNotNull()).select(
+        *GROUP, "commit_time", "committed_offset",
+        prev["commit_time"].alias("previous_time"), prev["committed_offset"].alias("previous_offset"),
+        ((F.unix_micros("commit_time") - F.unix_micros(prev["commit_time"])) / F.lit(1e6)).alias("gap_seconds"),
+        (F.col("committed_offset") - prev["committed_offset"]).alias("advanced"))

@@ -75,3 +75,8 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commit_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commits that moved a group's position backwards."""
     return commits.commit_regressions(read_table(spark, tables_dir, "commit_log"))
+
+
+def commit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time and offsets between successive commits of each consumer group and partition."""
+    return commits.commit_gaps(read_table(spark, tables_dir, "commit_log"))

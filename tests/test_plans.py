@@ -16,7 +16,7 @@ JOBS = [
     records.drop_null_records, records.text_payloads, records.long_payloads, records.partition_balance,
     pairs.pair_count_per_key, objects.json_export, objects.key_id_mismatch,
     topics.bounded_topic_scan, topics.partition_offsets, topics.hot_keys, topics.retry_duplicates,
-    topics.resume_from_commits, topics.consumer_lag, topics.commit_regressions,
+    topics.resume_from_commits, topics.consumer_lag, topics.commit_regressions, topics.commit_gaps,
 ]
 
 # Jobs whose plan has a single-partition step, and the parameter that bounds its input.
