@@ -136,3 +136,19 @@ def test_topic_scan_restart_reads_only_new_files(spark, data_root):
     total = jobs.topic_scan(spark, staged, "*.parquet", run)
     rows = pq.read_table(src).num_rows
     assert first == rows and total.count() == 2 * rows
+
+
+def test_key_count_stream_with_restart(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    src = os.path.join(d, "pairs_left.parquet")
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    split_into_files(src, staged, "a", 2)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.count_per_key(spark, staged, "*.parquet", run, max_files_per_trigger=1)
+    split_into_files(src, staged, "b", 2)  # every record delivered a second time
+    final = jobs.count_per_key(spark, staged, "*.parquet", run, max_files_per_trigger=1)
+    assert rows_of(final, "key", "count") == rows_of(counting.count_per_key(spark.read.parquet(src)), "key", "count")
+    seen = {}
+    for r in sorted(jobs.read_changelog(spark, os.path.join(run, "out")).collect(), key=lambda r: (r["batch"], r["offset"])):
+        assert r["count"] >= seen.get(r["word"], 0)
+        seen[r["word"]] = r["count"]
