@@ -37,8 +37,3 @@ def long_hex(c: Column | str) -> Column:
 def long_to_bytes(c: Column | str) -> Column:
     """Encode a 64-bit integer as 8 big-endian bytes."""
     return F.unhex(long_hex(c))
-
-
-def upper_hex(c: Column | str) -> Column:
-    """Upper-case hex of bytes (null stays null)."""
-    return F.hex(_col(c))

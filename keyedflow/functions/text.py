@@ -67,11 +67,6 @@ def lowered_line(value_bytes: Column | str) -> Column:
     return F.lower(utf8_text(value_bytes))
 
 
-def line_tokens(value_bytes: Column | str) -> Column:
-    """Tokens of a binary record value: decode, then tokenize."""
-    return tokenize(utf8_text(value_bytes))
-
-
 # White space for line classification: U+0009..U+000D, U+0020, U+0085, U+00A0
 # and the Unicode space separators (category Zs).
 BLANK_LINE = r"^[\t\n\x{0B}\f\r \x{85}\x{A0}\p{Zs}]+$"

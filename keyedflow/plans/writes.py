@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyedflow.functions.payloads import long_from_bytes
 from keyedflow.functions.text import utf8_text
 from keyedflow.operators import counting, publishing
+from keyedflow.operators.joins import pair_console_lines
 from keyedflow.operators.payloads import console_line
 from keyedflow.session import new_run_dir
 from keyedflow.sinks.console import print_lines
@@ -97,8 +98,7 @@ def publish_pairs(pairs: DataFrame, path: str, topic: str = "pairs-output", labe
     """Print each pair before the swap and write the swapped pairs (key 'left-right',
     value the join key) to an output topic folder with UTF-8 key and value."""
     if console:
-        print_lines(pairs.select(F.concat(F.lit(f"[{label}]: "), F.col("value"), F.lit(", "), F.col("key"))
-                                 .alias("line")))
+        print_lines(pair_console_lines(pairs, label))
     placed = pairs.withColumn("_p", F.pmod(F.xxhash64(F.col("key")), F.lit(2)).cast("int"))
     numbered = publishing.number_in_order(placed, ["_p"], ["timestamp", "left_partition", "left_offset",
                                                            "right_partition", "right_offset"],

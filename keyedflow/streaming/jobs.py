@@ -13,6 +13,7 @@ from keyedflow.functions import objects as obj
 from keyedflow.functions.payloads import long_from_bytes, long_to_bytes
 from keyedflow.functions.text import utf8_bytes, utf8_text
 from keyedflow.operators.counting import line_words
+from keyedflow.operators.joins import pair_console_lines
 from keyedflow.operators.payloads import console_line
 from keyedflow.sinks.console import print_lines
 from keyedflow.sinks.topic import wire_rows
@@ -193,8 +194,7 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
         if stored.isEmpty():
             return
         if console:
-            print_lines(stored.select(F.concat(F.lit("[pairs]: "), F.col("value"), F.lit(", "), F.col("key"))
-                                      .alias("line")))
+            print_lines(pair_console_lines(stored))
         # Swapped pairs appended to the output topic: UTF-8 key 'left-right', value the join key.
         swapped = wire_rows(stored, "pairs-output", utf8_bytes("key"), utf8_bytes("value"),
                             F.pmod(F.xxhash64("key"), F.lit(2)),
