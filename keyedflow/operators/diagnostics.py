@@ -72,9 +72,10 @@ def running_max_before(df: DataFrame, group: Sequence[str], order: Sequence[str]
     return j.select(*df.columns, F.greatest("_in", "_base").alias(name))
 
 
-def late_records(topics: Sequence[DataFrame], grace_seconds: int = 86_340, chunk_size: int = 100_000) -> DataFrame:
-    """topic, partition, offset, timestamp, lateness for records whose time trails
-    the greatest earlier time of their partition by more than the grace period."""
+def record_lateness(topics: Sequence[DataFrame], chunk_size: int = 100_000) -> DataFrame:
+    """topic, partition, offset, timestamp, lateness: seconds by which each record's
+    time trails the greatest time of earlier offsets in its partition (null for a
+    partition's first record, negative when it is the newest so far)."""
     rows = None
     for t in topics:
         r = distinct_records(t, ["timestamp"])
@@ -82,9 +83,14 @@ def late_records(topics: Sequence[DataFrame], grace_seconds: int = 86_340, chunk
     rows = rows.withColumn("_us", F.unix_micros("timestamp"))
     hi = running_max_before(rows, ["topic", "partition"], ["offset"], [offset_chunk("offset", chunk_size)],
                             "_us", "_high")
-    late = hi.where(F.col("_high").isNotNull() & (F.col("_us") < F.col("_high") - grace_seconds * 1_000_000))
-    return late.select("topic", "partition", "offset", "timestamp",
-                       ((F.col("_high") - F.col("_us")) / F.lit(1e6)).cast("double").alias("lateness"))
+    return hi.select("topic", "partition", "offset", "timestamp",
+                     ((F.col("_high") - F.col("_us")) / F.lit(1e6)).cast("double").alias("lateness"))
+
+
+def late_records(topics: Sequence[DataFrame], grace_seconds: int = 86_340, chunk_size: int = 100_000) -> DataFrame:
+    """topic, partition, offset, timestamp, lateness for records whose time trails
+    the greatest earlier time of their partition by more than the grace period."""
+    return record_lateness(topics, chunk_size).where(F.col("lateness") > grace_seconds)
 
 
 def retry_duplicates(topic: DataFrame) -> DataFrame:

@@ -65,3 +65,35 @@ def pair_count_per_key(pairs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pairs"),
         F.count_distinct("left_partition", "left_offset").alias("left_records"),
         F.count_distinct("right_partition", "right_offset").alias("right_records"))
+
+
+# Grace periods compared by :func:`pair_grace_sweep`, in seconds: one minute, ten
+# minutes, one hour, six hours, one day, and a day less the 60 s join window.
+GRACE_STEPS = (60, 600, 3_600, 21_600, 86_400, 86_340)
+
+
+def pair_grace_sweep(pairs: DataFrame, lateness: DataFrame, graces=GRACE_STEPS) -> DataFrame:
+    """grace_seconds, pairs, pairs_lost, share_lost: for each grace period, how many
+    pairs include a record that trails its partition's newest earlier time by more
+    than that grace (a record a stream with that grace could drop as late).
+
+    Each record's lateness is joined onto both sides of the pairs once; one
+    aggregate then counts the pairs over every grace value.
+    """
+    late = lateness.select("topic", "partition", "offset", "lateness")
+    left = late.where(F.col("topic") == "pairs-left").select(
+        F.col("partition").alias("left_partition"), F.col("offset").alias("left_offset"),
+        F.col("lateness").alias("_left_late"))
+    right = late.where(F.col("topic") == "pairs-right").select(
+        F.col("partition").alias("right_partition"), F.col("offset").alias("right_offset"),
+        F.col("lateness").alias("_right_late"))
+    j = pairs.join(left, ["left_partition", "left_offset"], "left") \
+        .join(right, ["right_partition", "right_offset"], "left")
+    worst = F.greatest(F.coalesce("_left_late", F.lit(float("-inf"))), F.coalesce("_right_late", F.lit(float("-inf"))))
+    counts = j.agg(F.count(F.lit(1)).alias("pairs"),
+                   *[F.count_if(worst > g).alias(f"lost_{g}") for g in graces])
+    rows = F.array(*[F.struct(F.lit(g).alias("grace_seconds"), F.col(f"lost_{g}").alias("pairs_lost"))
+                     for g in graces])
+    out = counts.select("pairs", F.inline(rows))
+    return out.select("grace_seconds", "pairs", "pairs_lost",
+                      F.when(F.col("pairs") > 0, F.col("pairs_lost") / F.col("pairs")).cast("double").alias("share_lost"))

@@ -14,7 +14,7 @@ JOBS = [
     words.approx_top_words, words.shared_vocabulary, words.shared_vocabulary_changelog,
     records.count_per_key, records.count_changelog, records.count_snapshot, records.swap_key_value,
     records.drop_null_records, records.text_payloads, records.long_payloads, records.partition_balance,
-    pairs.pair_count_per_key, objects.json_export, objects.key_id_mismatch,
+    pairs.pair_count_per_key, pairs.pair_grace_sweep, objects.json_export, objects.key_id_mismatch,
     topics.bounded_topic_scan, topics.partition_offsets, topics.hot_keys, topics.retry_duplicates,
     topics.resume_from_commits, topics.consumer_lag, topics.commit_regressions, topics.commit_gaps,
 ]
