@@ -40,3 +40,23 @@ def test_json_export_then_ingest_round_trip(spark, objects):
     again = wire(spark, [(None, r["payload"], 0, r["offset"]) for r in exported])
     got = {r["offset"]: (r["id"], r["name"]) for r in json_ingest(again).collect()}
     assert got == dict(enumerate(objects))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.binary(max_size=12), st.text(max_size=8).map(lambda s: s.encode("utf-8", "surrogatepass"))),
+                min_size=1, max_size=40))
+def test_text_payload_decoding_matches_replacement_rule(spark, values):
+    from keyedflow.operators.payloads import text_payloads
+
+    # Made-up byte strings for the test, many deliberately invalid UTF-8.
+    rows = text_payloads(wire(spark, [(None, v, 0, i) for i, v in enumerate(values)])).collect()
+    for r in rows:
+        raw = values[r["offset"]]
+        expected = raw.decode("utf-8", "replace")
+        assert r["value_text"] == expected
+        assert r["round_hex"] == expected.encode("utf-8").hex().upper()
+        try:
+            raw.decode("utf-8")
+            assert r["valid"] is True and r["round_hex"] == raw.hex().upper()
+        except UnicodeDecodeError:
+            assert r["valid"] is False
