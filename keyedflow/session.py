@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job in the library relies on: UTC session time (timestamps are
-# compared and printed in UTC), AQE for runtime coalescing and skew splitting.
+# compared and printed in UTC), AQE for runtime coalescing and skew splitting, and
+# the RocksDB state store so streaming state can exceed memory.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit each micro-batch's state changes as a change log instead of uploading a
+    # full snapshot every time; snapshots are then taken in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
