@@ -36,10 +36,18 @@ def modulo_route(key_text: Column, n: int = 50) -> tuple[Column, Column]:
     return target, error
 
 
-def modulo_partition(topic: DataFrame, n: int = 50) -> DataFrame:
-    """partition, offset, key, target, error for every distinct record."""
+def modulo_partition(topic: DataFrame, n: int = 50, strict: bool = False) -> DataFrame:
+    """partition, offset, key, target, error for every distinct record.
+
+    With ``strict`` an unroutable key fails the job (through ``raise_error``
+    in the routing expression, so no extra pass is needed) instead of being
+    set aside with its error.
+    """
     recs = distinct_records(topic, ["key"]).select("partition", "offset", utf8_text("key").alias("key"))
     target, error = modulo_route(F.col("key"), n)
+    if strict:
+        message = F.concat(F.lit("cannot route key "), F.coalesce(F.col("key"), F.lit("null")), F.lit(": "), error)
+        target = F.when(error.isNull(), target).otherwise(F.raise_error(message).cast("int"))
     return recs.select("partition", "offset", "key", target.alias("target"), error.alias("error"))
 
 

@@ -34,3 +34,13 @@ def test_key_partition_groups_keys_and_spreads_keyless(spark):
     assert all(len(v) == 1 for v in by_key.values())
     keyless = [r["target"] for r in got if r["key"] is None]
     assert max(keyless.count(t) for t in range(4)) <= 2 * len(keyless) / 4
+
+
+def test_strict_routing_fails_on_unroutable_keys(spark):
+    import pytest
+
+    ok = wire(spark, [("7", "v", 0, 0), ("123", "v", 0, 1)])
+    assert sorted(r["target"] for r in modulo_partition(ok, strict=True).collect()) == [7, 23]
+    bad = wire(spark, [("7", "v", 0, 0), ("-7", "v", 0, 1)])
+    with pytest.raises(Exception, match="cannot route key -7: negative partition"):
+        modulo_partition(bad, strict=True).collect()
