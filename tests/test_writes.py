@@ -63,6 +63,16 @@ def test_delivery_report_follows_publish_order(spark, data_root):
     for recs in by_part.values():
         recs.sort()
         assert [o for _, o in recs] == list(range(len(recs)))
+    keyless = collections.Counter(r["partition"] for r in rows
+                                  if src[(r["source_partition"], r["source_offset"])]["key"] is None)
+    total = sum(keyless.values())
+    assert total >= 400 and max(keyless.values()) <= 2 * total / 4
+    keyed = collections.defaultdict(set)
+    for r in rows:
+        key = src[(r["source_partition"], r["source_offset"])]["key"]
+        if key is not None:
+            keyed[bytes(key)].add(r["partition"])
+    assert all(len(p) == 1 for p in keyed.values())
 
 
 def test_sink_fan_out_same_rows_everywhere(spark, data_root):
