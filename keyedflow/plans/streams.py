@@ -3,7 +3,8 @@ stream, processed until caught up, and the published output read back.
 
 Every call uses a fresh run folder under the session's scratch root; the
 ``keyedflow.streaming.jobs`` functions take an explicit run folder for
-resuming on the same checkpoint.
+resuming on the same checkpoint. ``max_files_per_trigger`` bounds the files
+read per micro-batch (all available files in one batch when not given).
 """
 
 from __future__ import annotations
@@ -19,41 +20,48 @@ def _glob(table: str) -> str:
     return f"{table}.parquet"
 
 
-def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word count of the text-line topic stream; the final counts."""
-    return jobs.word_count(spark, tables_dir, _glob("text_lines"), new_run_dir(spark, "word-count-stream"))
+    return jobs.word_count(spark, tables_dir, _glob("text_lines"), new_run_dir(spark, "word-count-stream"),
+                           max_files_per_trigger=max_files_per_trigger)
 
 
-def count_per_key_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_per_key_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running record count per key of the left pair topic stream."""
-    return jobs.count_per_key(spark, tables_dir, _glob("pairs_left"), new_run_dir(spark, "key-count-stream"))
+    return jobs.count_per_key(spark, tables_dir, _glob("pairs_left"), new_run_dir(spark, "key-count-stream"),
+                              max_files_per_trigger=max_files_per_trigger)
 
 
-def count_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def count_snapshot_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current count per word, maintained from the counts changelog stream."""
-    return jobs.count_snapshot(spark, tables_dir, _glob("count_updates"), new_run_dir(spark, "snapshot-stream"))
+    return jobs.count_snapshot(spark, tables_dir, _glob("count_updates"), new_run_dir(spark, "snapshot-stream"),
+                               max_files_per_trigger=max_files_per_trigger)
 
 
-def shared_vocabulary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shared_vocabulary_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Shared-vocabulary sums maintained over both vocabulary streams."""
     return jobs.shared_vocabulary(spark, tables_dir, _glob("vocab_a"), _glob("vocab_b"),
-                                  new_run_dir(spark, "shared-vocabulary-stream"))
+                                  new_run_dir(spark, "shared-vocabulary-stream"),
+                                  max_files_per_trigger=max_files_per_trigger)
 
 
-def windowed_pair_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def windowed_pair_join_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The 30-second pairing over both pair streams with the grace period."""
     return jobs.windowed_pair_join(spark, tables_dir, _glob("pairs_left"), _glob("pairs_right"),
-                                   new_run_dir(spark, "pair-join-stream"))
+                                   new_run_dir(spark, "pair-join-stream"),
+                                   max_files_per_trigger=max_files_per_trigger)
 
 
-def json_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def json_ingest_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Strict JSON ingest of the object topic stream, with a quarantine."""
-    return jobs.json_ingest(spark, tables_dir, _glob("object_records"), new_run_dir(spark, "json-ingest-stream"))
+    return jobs.json_ingest(spark, tables_dir, _glob("object_records"), new_run_dir(spark, "json-ingest-stream"),
+                            max_files_per_trigger=max_files_per_trigger)
 
 
-def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_stream_scan(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The text-line topic read as a stream and decoded."""
-    return jobs.topic_scan(spark, tables_dir, _glob("text_lines"), new_run_dir(spark, "topic-scan"))
+    return jobs.topic_scan(spark, tables_dir, _glob("text_lines"), new_run_dir(spark, "topic-scan"),
+                           max_files_per_trigger=max_files_per_trigger)
 
 
 # Records per step of the resumable scan. A step is one Spark job, so a step of
