@@ -87,16 +87,16 @@ def console_lines(spark: SparkSession, tables_dir: str, label: str = "word-count
 
 
 def modulo_partition(spark: SparkSession, tables_dir: str, n: int = 50, out_dir: str | None = None) -> DataFrame:
-    """Object records routed to key mod n: routable records are written into one
-    folder per target partition, unroutable ones set aside with their error."""
+    """Object records routed to key mod n, written in one pass into one folder per
+    target partition; unroutable records are set aside, with their error, in the
+    folder for a null target (``target=__HIVE_DEFAULT_PARTITION__``)."""
     out_dir = out_dir or new_run_dir(spark, "modulo-routing")
     recs = distinct_records(read_table(spark, tables_dir, "object_records"), ["key", "value", "timestamp"])
     target, error = partitioning.modulo_route(utf8_text("key"), n)
     routed = write_and_read(spark, recs.select("*", target.alias("target"), error.alias("error")),
-                            os.path.join(out_dir, "all"))
-    write_table(routed.where(F.col("target").isNotNull()).drop("error"), os.path.join(out_dir, "routed"), ["target"])
-    write_table(routed.where(F.col("target").isNull()).drop("target"), os.path.join(out_dir, "unroutable"))
-    return routed.select("partition", "offset", utf8_text("key").alias("key"), "target", "error")
+                            os.path.join(out_dir, "routed"), ["target"])
+    return routed.select("partition", "offset", utf8_text("key").alias("key"),
+                         F.col("target").cast("int").alias("target"), "error")
 
 
 def partition_balance(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
