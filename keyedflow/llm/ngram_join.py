@@ -194,8 +194,8 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     sets of ``words``-word n-grams; a text of fewer words is one n-gram, and an empty or null
     text links with nothing. Sets are told apart by 64-bit hashes.
 
-    After ``max_rounds`` rounds any lists still open have all their pairs compared, so the
-    result never depends on the limit.
+    After ``max_rounds`` rounds the sets that are still open are compared with the others of
+    their lists, so the result never depends on the limit.
     """
     spark = docs.sparkSession
     stored = Stored(spark, "ngram-join")
@@ -223,7 +223,7 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
             lists = stored(_shared_lists(_rare_lists(lists, sets, percent), 1))
     else:
         if not lists.isEmpty():
-            pairs = (lists.alias("x").join(lists.alias("y"), "g").where("x.s < y.s")
+            pairs = (lists.alias("x").join(lists.alias("y"), "g").where("x.s <> y.s and x.far and (x.s < y.s or not y.far)")
                      .select("x.s", F.col("y.s").alias("hub")))
             rest = stored(_verify(pairs, sets, percent).where("linked").select(F.col("s").alias("a"), F.col("hub").alias("b")))
             links = links.union(rest)
