@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.llm.components import connected
@@ -118,25 +118,31 @@ def _shared_lists(lists: DataFrame, shared: int) -> DataFrame:
     return lists.join(enough.select("s"), "s")
 
 
+def _rarest(tokens: DataFrame, within: list[str], first: Column) -> DataFrame:
+    """The ``first`` rarest tokens of each set that other sets hold too, counted ``within`` groups.
+
+    When two sets both miss at most d of each other's tokens, the d + 1 rarest tokens of each
+    have one in common.
+    """
+    held = tokens.groupBy(*within, "token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    ordered = F.array_sort(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "token")))
+    return (tokens.join(held, [*within, "token"], "left").groupBy(*within, "s", "n").agg(ordered.alias("ordered"))
+            .select(*within, "s", "n", F.explode(F.slice("ordered", F.lit(1), first.cast("int"))).alias("t"))
+            .where("t.sets > 1").select(*within, "s", "n", "t.token"))
+
+
 def _rare_lists(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Index lists (g, s, far) of the rarest n-grams of the sets in ``lists``.
 
-    Linked sets share at least ``percent`` of the larger set, so whatever the order of n-grams,
-    the first n - ceil(n percent / 100) + 1 of both have at least one in common. Each list is
-    cut by set size: sets enter their own size step and the next, so linked sets still meet.
+    Each list is cut by set size: sets enter their own size step and the next, so linked sets
+    still meet.
     """
     tokens = (lists.select("s").distinct().join(sets, "s")
-              .select("s", F.size("tokens").alias("n"), F.explode("tokens").alias("g")))
-    held = tokens.groupBy("g").agg(F.count(F.lit(1)).alias("sets"))
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+              .select("s", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
     step = F.floor(F.log("n") / math.log(100 / percent) * (1 - 1e-6))
-    return (tokens.join(held.where("sets > 1"), "g", "left").groupBy("s", "n")
-            .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "g")))
-                 .alias("ordered"))
-            .select("s", step.alias("step"), F.explode(F.slice("ordered", F.lit(1), first.cast("int"))).alias("t"))
-            .where("t.sets > 1")
-            .select("t.g", "s", F.explode(F.array("step", F.col("step") + 1)).alias("step"))
-            .select(F.xxhash64("g", "step").alias("g"), "s", F.lit(True).alias("far")))
+    return (_rarest(tokens, [], F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+            .select("token", "s", F.explode(F.array(step, step + 1)).alias("step"))
+            .select(F.xxhash64("token", "step").alias("g"), "s", F.lit(True).alias("far")))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,16 +173,19 @@ def _compare(lists: DataFrame, sets: DataFrame, percent: int, stored: Stored) ->
     members = stored(lists.join(hubs, "g").where("s <> hub"))
     compared = stored(_verify(members, sets, percent))
 
-    # Near sets around a hub that are not all linked to it: count the differences they share.
+    # Near sets around a hub that are not all linked to it: compare their differences to it.
     unsettled = compared.where("near and not linked").select("hub").distinct()
-    diffs = (compared.where("near").join(unsettled, "hub")
-             .select("hub", "s", "n", "linked", F.size("diff").alias("d"), F.explode("diff").alias("token")))
-    y = diffs.where("not linked")
-    z = diffs.select("hub", "token", *[F.col(x).alias(f"{x}2") for x in ("s", "n", "linked", "d")])
-    derived = (y.join(z, ["hub", "token"]).where("s <> s2 and (linked2 or s < s2)")
-               .groupBy("s", "s2", "hub").agg(F.count(F.lit(1)).alias("shared"), F.max(F.col("n") + F.col("n2")).alias("total"),
-                                              F.max(F.col("d") + F.col("d2")).alias("d"))
-               .where((F.col("d") - 2 * F.col("shared")) * (100 + percent) <= F.col("total") * (100 - percent))
+    near = compared.where("near").join(unsettled, "hub")
+    most = F.floor(F.col("n") * (100 - percent) / (100 + percent) * (1 + 100 / percent)) + 1
+    shared = _rarest(near.select("hub", "s", "n", F.explode("diff").alias("token")), ["hub"], most)
+    y = near.select("hub", "s", "n", "linked", "diff")
+    z = y.select("hub", *[F.col(x).alias(f"{x}2") for x in ("s", "n", "linked", "diff")])
+    pairs = (shared.join(near.select("hub", "s", "linked").where("not linked"), ["hub", "s"]).select("hub", "token", "s")
+             .join(shared.select("hub", "token", F.col("s").alias("s2")), ["hub", "token"])
+             .where("s <> s2").select("hub", "s", "s2").distinct())
+    apart = F.size("diff") + F.size("diff2") - 2 * F.size(F.array_intersect("diff", "diff2"))
+    derived = (pairs.join(y, ["hub", "s"]).join(z, ["hub", "s2"])
+               .where(apart * (100 + percent) <= (F.col("n") + F.col("n2")) * (100 - percent))
                .select(F.col("s").alias("a"), F.col("s2").alias("b")))
     links = compared.where("linked").select(F.col("s").alias("a"), F.col("hub").alias("b")).union(derived)
 
