@@ -42,8 +42,10 @@ def ingest(value: Column | str) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
     # One parse gives both each field's JSON kind (as a variant) and the
-    # corrupt-record marker; a second pass lists the top-level keys.
+    # corrupt-record marker, one its text with all digits of a number; a last
+    # pass lists the top-level keys.
     fields = F.from_json(text, "id VARIANT, name VARIANT, _corrupt STRING", STRICT_JSON)
+    texts = F.from_json(text, "id STRING, name STRING", {k: v for k, v in STRICT_JSON.items() if not k.startswith("column")})
     keys = F.json_object_keys(text)
     unknown = F.exists(keys, lambda k: ~k.isin(*OBJECT_FIELDS))
 
@@ -59,28 +61,10 @@ def ingest(value: Column | str) -> Column:
              .when(unknown, F.lit(ERR_UNKNOWN))
              .when(nested(fields["id"]) | nested(fields["name"]), F.lit(ERR_NESTED)))
     ok = error.isNull()
-    return F.struct(ok.alias("accepted"), F.when(ok, fields["id"].cast("string")).alias("id"),
-                    F.when(ok, fields["name"].cast("string")).alias("name"), error.alias("error"))
-
-
-# JSON string escapes: quote and backslash, the five short control escapes, then
-# every other character below U+0020 as \u00XX with upper-case hex digits.
-SHORT_ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\t", "\\t"), ("\r", "\\r"),
-                 ("\b", "\\b"), ("\f", "\\f")]
-OTHER_CONTROLS = [c for c in range(0x20) if chr(c) not in "\n\t\r\b\f"]
-
-
-def json_string(c: Column) -> Column:
-    """A JSON string literal of text ``c``, or the literal null for null."""
-    out = c
-    for raw, esc in SHORT_ESCAPES:
-        out = F.replace(out, F.lit(raw), F.lit(esc))
-    for code in OTHER_CONTROLS:
-        out = F.replace(out, F.lit(chr(code)), F.lit(f"\\u{code:04X}"))
-    return F.when(c.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), out, F.lit('"')))
+    return F.struct(ok.alias("accepted"), F.when(ok, texts["id"]).alias("id"),
+                    F.when(ok, texts["name"]).alias("name"), error.alias("error"))
 
 
 def export(obj: Column) -> Column:
     """Canonical JSON text of an (id, name) struct; the text 'null' for a null object."""
-    body = F.concat(F.lit('{"id":'), json_string(obj["id"]), F.lit(',"name":'), json_string(obj["name"]), F.lit("}"))
-    return F.when(obj.isNull(), F.lit("null")).otherwise(body)
+    return F.when(obj.isNull(), F.lit("null")).otherwise(F.to_json(obj, {"ignoreNullFields": "false"}))

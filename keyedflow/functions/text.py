@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # expressions (which Spark uses) \w and \W mean exactly that class and its complement.
 WORD_CHAR = r"\w"
 SEPARATOR_RUN = r"\W+"
-TRAILING_SEPARATORS = r"\W+$"
+# Starts only at the head of a run and never gives back, so a long run is read once.
+TRAILING_SEPARATORS = r"(?<!\W)\W++\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -69,7 +70,7 @@ def lowered_line(value_bytes: Column | str) -> Column:
 
 # White space for line classification: U+0009..U+000D, U+0020, U+0085, U+00A0
 # and the Unicode space separators (category Zs).
-BLANK_LINE = r"^[\t\n\x{0B}\f\r \x{85}\x{A0}\p{Zs}]+$"
+BLANK_LINE = r"^[\t\n\x{0B}\f\r \x{85}\x{A0}\p{Zs}]+\z"
 
 
 def is_blank(text: Column | str) -> Column:

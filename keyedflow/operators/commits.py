@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from keyedflow.operators.diagnostics import running_max_before
 from keyedflow.operators.ordering import time_chunk
-from keyedflow.operators.sizing import broadcast_if_small
 from keyedflow.sources.topics import distinct_records
 
 GROUP = ["group_id", "topic", "partition"]
@@ -50,19 +49,21 @@ def resume_positions(log: DataFrame, topics: Sequence[DataFrame]) -> DataFrame:
                     reset.alias("reset"), "first_offset", "end_offset", "commits", "last_commit_time")
 
 
-def unread_records(positions: DataFrame, topics: Sequence[DataFrame]) -> DataFrame:
-    """group_id, topic, partition, offset of every distinct record at or after
-    its group's position. The positions table has one row per group and
-    partition; it is broadcast when a count shows it small, which keeps a whole
-    topic partition from meeting its positions in a single task."""
+def unread_records(positions: DataFrame, topics: Sequence[DataFrame], block: int = 100_000) -> DataFrame:
+    """group_id, topic, partition, offset of every distinct record at or after its group's position.
+
+    Records meet the positions by offset block: each position is repeated for the blocks from
+    its own to the partition's last, so a whole topic partition never meets in a single task.
+    """
     rows = None
     for t in topics:
         r = distinct_records(t)
         rows = r if rows is None else rows.unionByName(r)
-    p = positions.select(*GROUP, "position")
-    j = rows.join(broadcast_if_small(p), (rows["topic"] == p["topic"]) & (rows["partition"] == p["partition"])
-                  & (rows["offset"] >= p["position"]), "inner")
-    return j.select(p["group_id"], rows["topic"], rows["partition"], rows["offset"])
+    rows = rows.withColumn("_block", F.floor(F.col("offset") / block))
+    blocks = F.sequence(F.floor(F.col("position") / block), F.floor(F.greatest("end_offset", "position") / block))
+    p = positions.select(*GROUP, "position", F.explode(blocks).alias("_block"))
+    return rows.join(p, ["topic", "partition", "_block"]).where("offset >= position") \
+        .select("group_id", "topic", "partition", "offset")
 
 
 def consumer_lag(positions: DataFrame, unread: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.payloads import long_from_bytes
 from keyedflow.functions.text import lowered_line, split_lowered, utf8_text
-from keyedflow.operators.ordering import running_sums_by_size, time_chunk
+from keyedflow.operators.ordering import running_sums, time_chunk
 from keyedflow.sources.topics import distinct_records
 
 
@@ -63,23 +63,22 @@ def count_per_key(topic: DataFrame) -> DataFrame:
     return kept_records(topic, ()).groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
-def count_changelog(topic: DataFrame, chunk_seconds: int = 60, max_group_rows: int = 1_000_000) -> DataFrame:
+def count_changelog(topic: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     """partition, offset, key, count: the key's running record count in
     (timestamp, partition, offset) order, one row per kept record."""
     order = ["timestamp", "partition", "offset"]
-    out = running_sums_by_size(kept_records(topic), ["key"], order, [time_chunk("timestamp", chunk_seconds)],
-                               {"count": F.lit(1)}, max_group_rows)
+    out = running_sums(kept_records(topic), ["key"], order, [time_chunk("timestamp", chunk_seconds)],
+                       {"count": F.lit(1)})
     return out.select("partition", "offset", "key", "count")
 
 
-def word_count_changelog(topic: DataFrame, chunk_seconds: int = 60, max_group_rows: int = 1_000_000) -> DataFrame:
+def word_count_changelog(topic: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     """partition, offset, position, word, count: one update per token with the
     word's running count in (timestamp, partition, offset, position) order."""
     recs = distinct_records(topic, ["timestamp", "value"])
     toks = line_words(recs, ("timestamp", "partition", "offset"), with_position=True)
     order = ["timestamp", "partition", "offset", "position"]
-    out = running_sums_by_size(toks, ["word"], order, [time_chunk("timestamp", chunk_seconds)], {"count": F.lit(1)},
-                               max_group_rows)
+    out = running_sums(toks, ["word"], order, [time_chunk("timestamp", chunk_seconds)], {"count": F.lit(1)})
     return out.select("partition", "offset", "position", "word", "count")
 
 
@@ -104,16 +103,14 @@ def shared_vocabulary(a: DataFrame, b: DataFrame) -> DataFrame:
         .select("word", (F.col("ca") + F.col("cb")).alias("count"))
 
 
-def shared_vocabulary_changelog(a: DataFrame, b: DataFrame, chunk_seconds: int = 60,
-                                max_group_rows: int = 1_000_000) -> DataFrame:
+def shared_vocabulary_changelog(a: DataFrame, b: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     """side, partition, offset, position, word, count: after each token (in
     timestamp, side, partition, offset, position order) the sum of both running
     counts of its word, once both are positive."""
     toks = side_words(a, b, ("timestamp", "partition", "offset"), with_position=True)
     order = ["timestamp", "side", "partition", "offset", "position"]
-    run = running_sums_by_size(toks, ["word"], order, [time_chunk("timestamp", chunk_seconds)],
-                               {"total": F.lit(1), "from_a": (F.col("side") == "a").cast("long")},
-                               max_group_rows)
+    run = running_sums(toks, ["word"], order, [time_chunk("timestamp", chunk_seconds)],
+                       {"total": F.lit(1), "from_a": (F.col("side") == "a").cast("long")})
     from_b = F.col("total") - F.col("from_a")
     return run.where((F.col("from_a") > 0) & (from_b > 0)) \
         .select("side", "partition", "offset", "position", "word", F.col("total").alias("count"))

@@ -3,7 +3,10 @@ latest version per id and key/id consistency."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions import objects as obj
@@ -69,34 +72,41 @@ def key_id_mismatch(topic: DataFrame) -> DataFrame:
     return p.where(~k.eqNullSafe(F.col("id"))).select("partition", "offset", k.alias("key"), "id")
 
 
-def merge_current(spark, updates: DataFrame, table_dir: str) -> DataFrame:
-    """Merge newest versions into the current-objects table kept in ``table_dir``.
+def merge_current(spark: SparkSession, topic: DataFrame, table_dir: str) -> DataFrame:
+    """Merge a topic's new object versions into the current-objects table kept in ``table_dir``.
 
-    The table is stored as numbered versions (``version=N``); a merge reads the
-    latest version, keeps per id the newer of the stored and the incoming row
-    (version counts add up), writes version N+1 and returns it. Older versions
-    stay readable, so a failed merge never damages the current table.
+    The table is stored as numbered versions (``objects/version=N``). Beside each lies the end
+    offset merged per partition (``merged/version=N``), and a merge reads only records past it.
+    It keeps per id the newer of the stored and the incoming row (version counts add up), writes
+    version N+1 and returns it. The offsets are written last, and a version without them does not
+    count, so a failed merge leaves the current table as it was.
     """
-    import os
-
-    from pyspark.sql.utils import AnalysisException
-
+    objects, merged = os.path.join(table_dir, "objects"), os.path.join(table_dir, "merged")
+    ends = topic.groupBy("partition").agg((F.max("offset") + 1).alias("end"))
     try:
-        stored_all = spark.read.parquet(table_dir)
-        current = stored_all.agg(F.max("version")).first()[0]
-    except AnalysisException:
-        stored_all, current = None, None
-    if current is None:
-        merged, version = updates, 0
+        done = spark.read.parquet(merged)
+        version = done.agg(F.max("version")).first()[0]
+    except AnalysisException as err:  # a missing folder means nothing was merged yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        version = None
+    if version is None:
+        rows, version = object_latest(topic), -1
     else:
-        stored = stored_all.where(F.col("version") == current).drop("version")
-        both = stored.unionByName(updates)
-        merged = both.groupBy("id").agg(
+        last = done.where(F.col("version") == version).select("partition", "end")
+        # One end offset per partition, turned into bounds that reach the scan.
+        bounds = {r["partition"]: r["end"] for r in last.collect()}
+        new = ~F.col("partition").isin(*bounds)
+        for partition, end in bounds.items():
+            new = new | ((F.col("partition") == partition) & (F.col("offset") >= end))
+        stored = spark.read.parquet(os.path.join(objects, f"version={version}"))
+        rows = stored.unionByName(object_latest(topic.where(new))).groupBy("id").agg(
             F.max_by(F.struct("name", "partition", "offset", "timestamp"),
                      F.struct("timestamp", "partition", "offset")).alias("n"),
             F.sum("versions").alias("versions")) \
             .select("id", "n.name", "versions", "n.partition", "n.offset", "n.timestamp")
-        version = current + 1
-    path = os.path.join(table_dir, f"version={version}")
-    merged.write.mode("overwrite").parquet(path)
+        ends = last.unionByName(ends).groupBy("partition").agg(F.max("end").alias("end"))
+    path = os.path.join(objects, f"version={version + 1}")
+    rows.write.mode("overwrite").parquet(path)
+    ends.write.mode("overwrite").parquet(os.path.join(merged, f"version={version + 1}"))
     return spark.read.parquet(path)

@@ -1,18 +1,13 @@
 """Running sums in a total order without putting a large group in one task.
 
 A changelog replay (one row per update with the running count at that update)
-is a window ``partitionBy(group).orderBy(order)``. That is fine for groups of
-bounded size, but a hot group, such as the most frequent word, would sit in a
-single task. :func:`running_sums_by_size` measures group sizes first: bounded
-groups get the plain window, and the few large ones go through
-:func:`running_sums`, which cuts the order into chunks by a column that is
-monotone in it (a time bucket, an offset block), runs the window per
-(group, chunk), prefix-sums each chunk's totals per group in a much smaller
-table, and adds the prefix to the rows.
-
-Chunk length trades task size against the size of the per-chunk table: a
-60-second bucket keeps a word holding a third of all tokens in bounded tasks
-even when the topics' fixed four-week span holds far more data than here.
+is a window ``partitionBy(group).orderBy(order)``. A hot group, such as the most
+frequent word, would sit in a single task of that window. :func:`running_sums`
+cuts the order into chunks by columns that are monotone in it (a time bucket, an
+offset block), runs the window per (group, chunk), prefix-sums each chunk's
+totals per group in a much smaller table, and adds the prefix to the rows.
+
+Chunk length trades task size against the size of the per-chunk table.
 """
 
 from __future__ import annotations
@@ -52,8 +47,9 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     """
     group = list(group)
     chunk_names = [f"_chunk{i}" for i in range(len(chunks))]
-    d = df.select("*", *[c.alias(n) for c, n in zip(chunks, chunk_names)],
-                  *[v.alias(f"_v_{n}") for n, v in sums.items()])
+    # The totals and the window both read the rows, so they are computed once and stored.
+    d = materialize(df.select("*", *[c.alias(n) for c, n in zip(chunks, chunk_names)],
+                              *[v.alias(f"_v_{n}") for n, v in sums.items()]), "ordered-rows")
     keys = group + chunk_names
     totals = d.groupBy(*keys).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
     before = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(*chunk_names) \
@@ -72,48 +68,8 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
 
 def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                   chunks: Sequence[Column], name: str = "count") -> DataFrame:
-    """Add ``name`` = 1, 2, ... per group in ``order``, planned by group size
-    (see :func:`running_sums_by_size`)."""
-    return running_sums_by_size(df, group, order, chunks, {name: F.lit(1)})
-
-
-def running_sums_by_size(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                         chunks: Sequence[Column], sums: Mapping[str, Column], max_group_rows: int = 1_000_000,
-                         max_large_groups: int = 100_000) -> DataFrame:
-    """Running sums per group in ``order`` (see :func:`running_sums`), planned by group size.
-
-    A group is large when it holds more than max(``max_group_rows``,
-    N / ``max_large_groups``) of the N rows, so at most ``max_large_groups``
-    groups can be; their table is broadcast with that proven bound. Every other
-    group fits one task and gets a plain window per group. Large groups are cut
-    by ``chunks`` (non-null columns that never decrease along the order) and go
-    through the chunked running sums. The two parts are united.
-    """
-    group = list(group)
-    whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def plain(rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(c) for c in df.columns],
-                           *[F.sum(v).over(whole).cast("long").alias(n) for n, v in sums.items()])
-
-    # One job returns two numbers: the row count and the largest group's size.
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    stats = sizes.agg(F.sum("_rows").alias("total"), F.max("_rows").alias("largest")).first()
-    total, largest = (stats["total"] or 0), (stats["largest"] or 0)
-    limit = max(max_group_rows, total / max_large_groups)
-    if largest <= limit:
-        return plain(df)
-    # Several branches read the rows from here on; store them once.
-    stored = materialize(df, "ordered-rows")
-    if not group:
-        # One table-wide group, and it is large: all of it takes the chunked path.
-        return running_sums(stored, group, order, chunks, sums)
-    large = stored.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")) \
-        .where(F.col("_rows") > F.lit(limit)).select(*group, F.lit(True).alias("_large"))
-    flagged = stored.join(F.broadcast(large), on=group, how="left")
-    light = plain(flagged.where(F.col("_large").isNull()).drop("_large"))
-    heavy = running_sums(flagged.where(F.col("_large")).drop("_large"), group, order, chunks, sums)
-    return light.unionByName(heavy)
+    """Add ``name`` = 1, 2, ... per group in ``order`` (see :func:`running_sums`)."""
+    return running_sums(df, group, order, chunks, {name: F.lit(1)})
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

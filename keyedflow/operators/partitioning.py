@@ -55,7 +55,7 @@ def partition_balance(spark: SparkSession, routed: DataFrame, n: int = 50) -> Da
     """target, records, share for targets 0..n-1 (zeros included) and null (unroutable).
 
     The n targets are a generated dimension; the total is a scalar subquery,
-    so no row of the data passes through the driver.
+    so no row of the data passes through the driver. Without records every share is 0.
     """
     counts = routed.groupBy("target").agg(F.count(F.lit(1)).alias("records"))
     targets = spark.range(n).select(F.col("id").cast("int").alias("target")) \
@@ -63,7 +63,7 @@ def partition_balance(spark: SparkSession, routed: DataFrame, n: int = 50) -> Da
     joined = targets.join(counts, targets["target"].eqNullSafe(counts["target"]), "left") \
         .select(targets["target"], F.coalesce(counts["records"], F.lit(0)).cast("long").alias("records"))
     total = routed.agg(F.count(F.lit(1))).scalar()
-    return joined.select("target", "records", (F.col("records") / total).cast("double").alias("share"))
+    return joined.select("target", "records", F.coalesce(F.try_divide("records", total), F.lit(0)).cast("double").alias("share"))
 
 
 def hash_target(key: Column | str, spread: list[Column], n: int) -> Column:

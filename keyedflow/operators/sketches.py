@@ -38,7 +38,7 @@ def distinct_words(words: DataFrame, lg_k: int = 16, exact: bool = False) -> Dat
     One pass builds a HyperLogLog sketch per partition (2^``lg_k`` buckets,
     relative standard error about 1.04 / 2^(lg_k/2), 0.4 % at 16); the overall
     estimate is the union of the partition sketches, so the words are not
-    read again. ``exact=True`` counts distinct (partition, word) pairs instead.
+    read again. The sketch takes hashes, since it would skip the empty word. ``exact=True`` counts distinct (partition, word) pairs instead.
     """
     if exact:
         pairs = words.select("partition", "word").distinct()
@@ -46,7 +46,7 @@ def distinct_words(words: DataFrame, lg_k: int = 16, exact: bool = False) -> Dat
         overall = words.agg(F.count_distinct("word").alias("distinct_words")) \
             .select(F.lit(None).cast("int").alias("partition"), "distinct_words")
         return per_partition.unionByName(overall)
-    sketches = words.groupBy("partition").agg(F.hll_sketch_agg("word", lg_k).alias("_sketch"))
+    sketches = words.groupBy("partition").agg(F.hll_sketch_agg(F.xxhash64("word"), lg_k).alias("_sketch"))
     per_partition = sketches.select("partition", F.hll_sketch_estimate("_sketch").alias("distinct_words"))
     overall = sketches.agg(F.hll_union_agg("_sketch").alias("_sketch")) \
         .select(F.lit(None).cast("int").alias("partition"), F.hll_sketch_estimate("_sketch").alias("distinct_words"))

@@ -47,21 +47,20 @@ def json_normalize(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out_dir = out_dir or new_run_dir(spark, "json-normalize")
     parsed = _parsed(spark, tables_dir, out_dir)
     clean = parsed.where(F.col("accepted")).select(
-        "partition", "offset", utf8_text("key").alias("key"), "timestamp",
-        obj.export(F.struct("id", "name")).alias("payload"))
-    write_topic(wire_rows(clean, "objects-clean", F.encode("key", "UTF-8"), F.encode("payload", "UTF-8"),
+        "partition", "offset", "key", "timestamp", obj.export(F.struct("id", "name")).alias("payload"))
+    write_topic(wire_rows(clean, "objects-clean", F.col("key"), F.encode("payload", "UTF-8"),
                           F.col("partition"), F.col("offset"), F.col("timestamp")),
                 os.path.join(out_dir, "clean"))
     write_table(objects.quarantine(parsed), os.path.join(out_dir, "quarantine"))
-    return clean
+    return clean.withColumn("key", utf8_text("key"))
 
 
 def object_latest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """The newest accepted version of every object id, merged into a
-    current-objects table (a new version of the table per merge)."""
+    current-objects table (a new version of the table per merge). Merging the
+    same records again changes nothing."""
     table_dir = table_dir or new_run_dir(spark, "current-objects")
-    latest = objects.object_latest(read_table(spark, tables_dir, "object_records"))
-    return objects.merge_current(spark, latest, table_dir)
+    return objects.merge_current(spark, read_table(spark, tables_dir, "object_records"), table_dir)
 
 
 def key_id_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

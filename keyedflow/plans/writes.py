@@ -14,6 +14,7 @@ from keyedflow.functions.payloads import long_from_bytes
 from keyedflow.functions.text import utf8_text
 from keyedflow.operators import counting, publishing
 from keyedflow.operators.joins import pair_console_lines
+from keyedflow.operators.ordering import materialize
 from keyedflow.operators.payloads import console_line
 from keyedflow.session import new_run_dir
 from keyedflow.sinks.console import print_lines
@@ -39,7 +40,10 @@ def counts_topic_write(spark: SparkSession, tables_dir: str, path: str | None =
 
 
 def batch_publish(spark: SparkSession, tables_dir: str, path: str | None = None, partitions: int = 2) -> DataFrame:
-    """Publish both pair topics' records to the topics they name, n partitions each."""
+    """Publish both pair topics' records to the topics they name, n partitions each.
+
+    The topic folder holds the wire columns; where each record came from is kept apart from it.
+    """
     path = path or new_run_dir(spark, "publish")
     recs = None
     for t in ("pairs_left", "pairs_right"):
@@ -48,15 +52,15 @@ def batch_publish(spark: SparkSession, tables_dir: str, path: str | None = None,
     placed = publishing.assign_partitions(recs, partitions, name="_p")
     numbered = publishing.number_in_order(placed, ["topic", "_p"], ["partition", "offset"],
                                           publishing.position_chunks(), "_o")
-    out = numbered.select(
-        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic",
-        F.col("_p").alias("partition"), F.col("_o").alias("offset"), "timestamp",
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
-    out.write.mode("overwrite").partitionBy("topic", "partition").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select("topic", F.col("partition").cast("int").alias("partition"), "offset",
-                       F.hex("key").alias("key_hex"), F.hex("value").alias("value_hex"),
-                       "source_partition", "source_offset")
+    placed = materialize(numbered, "published")
+    write_topic(placed.select("key", "value", "topic", F.col("_p").alias("partition"), F.col("_o").alias("offset"),
+                              "timestamp"), path)
+    sources = placed.select("topic", F.col("_p").alias("partition"), F.col("_o").alias("new_offset"),
+                            F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+    back = read_topic_folder(spark, path).withColumnRenamed("offset", "new_offset")
+    return back.join(sources, ["topic", "partition", "new_offset"]).select(
+        "topic", "partition", F.col("new_offset").alias("offset"), F.hex("key").alias("key_hex"),
+        F.hex("value").alias("value_hex"), "source_partition", "source_offset")
 
 
 def delivery_report(spark: SparkSession, tables_dir: str, path: str | None = None, partitions: int = 4) -> DataFrame:

@@ -15,6 +15,7 @@ from keyedflow.functions.text import utf8_bytes, utf8_text
 from keyedflow.operators.counting import line_words
 from keyedflow.operators.joins import pair_console_lines
 from keyedflow.operators.payloads import console_line
+from keyedflow.operators.publishing import number_in_order, time_order_chunks
 from keyedflow.sinks.console import print_lines
 from keyedflow.sinks.topic import wire_rows
 from keyedflow.streaming.runner import batch_folder, file_stream, run_until_caught_up
@@ -184,7 +185,7 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
         F.concat(F.col("l.value"), F.lit("-"), F.col("r.value")).alias("key"), F.col("l.key").alias("value"),
         F.greatest(F.col("l.timestamp"), F.col("r.timestamp")).alias("timestamp"))
 
-    topic_out = os.path.join(run_dir, "topic")
+    topic_out, ends_out = os.path.join(run_dir, "topic"), os.path.join(run_dir, "topic-ends")
 
     def on_batch(b: DataFrame, i: int) -> None:
         # Writing the batch runs it, which also commits the join state; the other
@@ -195,17 +196,44 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
             return
         if console:
             print_lines(pair_console_lines(stored))
-        # Swapped pairs appended to the output topic: UTF-8 key 'left-right', value the join key.
-        swapped = wire_rows(stored, "pairs-output", utf8_bytes("key"), utf8_bytes("value"),
-                            F.pmod(F.xxhash64("key"), F.lit(2)),
-                            F.lit(i).cast("long") * F.lit(1 << 32) + F.monotonically_increasing_id(),
-                            F.col("timestamp"))
+        # Swapped pairs appended to the output topic: UTF-8 key 'left-right', value the join
+        # key. Each partition goes on from the end that the last batch before this one left.
+        ends = _ends_before(spark, ends_out, i)
+        placed = stored.withColumn("_p", F.pmod(F.xxhash64("key"), F.lit(2)).cast("int"))
+        numbered = number_in_order(placed, ["_p"], ["timestamp", "left_partition", "left_offset", "right_partition",
+                                                    "right_offset"], time_order_chunks(), "_o")
+        base = F.when(F.col("_p") == 0, ends.get(0, 0)).otherwise(ends.get(1, 0))
+        swapped = wire_rows(numbered, "pairs-output", utf8_bytes("key"), utf8_bytes("value"),
+                            F.col("_p"), F.col("_o") + base, F.col("timestamp"))
         swapped.write.mode("overwrite").partitionBy("topic", "partition").parquet(batch_folder(topic_out, i))
-
-    run_until_caught_up(pairs, "windowed_pairs", checkpoint, "append", on_batch)
+        new = {r["_p"]: r["n"] for r in placed.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect()}
+        spark.createDataFrame([(p, ends.get(p, 0) + new.get(p, 0)) for p in (0, 1)], "partition int, end long") \
+            .write.mode("overwrite").parquet(batch_folder(ends_out, i))
+
+    # With several stateful operators Spark drops late rows by the watermark of the batch before
+    # the last; this job needs the current one.
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "false")
+    try:
+        run_until_caught_up(pairs, "windowed_pairs", checkpoint, "append", on_batch)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
     return spark.read.parquet(out).drop("batch")
 
 
+def _ends_before(spark: SparkSession, folder: str, batch_id: int) -> dict[int, int]:
+    """End offset per partition after the last batch before ``batch_id`` that published records."""
+    known = _read_progress(spark, folder, keep_batch=True)
+    if known is None:
+        return {}
+    rows = known.where(F.col("batch") < batch_id).groupBy("partition").agg(F.max("end").alias("end"))
+    return {r["partition"]: r["end"] for r in rows.collect()}
+
+
 def json_ingest(spark: SparkSession, source: str, glob: str, run_dir: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Strict JSON ingest of an object topic stream; rejected payloads go to a
@@ -279,10 +307,11 @@ def resumable_scan(spark: SparkSession, source: str, run_dir: str, max_records:
     return spark.read.parquet(out).drop("batch")
 
 
-def _read_progress(spark: SparkSession, progress: str) -> DataFrame | None:
+def _read_progress(spark: SparkSession, progress: str, keep_batch: bool = False) -> DataFrame | None:
     """The committed positions so far, or None before the first commit."""
     try:
-        return spark.read.parquet(progress).drop("batch")
+        rows = spark.read.parquet(progress)
+        return rows if keep_batch else rows.drop("batch")
     except Exception as err:  # a missing folder means nothing was committed yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

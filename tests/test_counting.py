@@ -91,36 +91,33 @@ def test_sketches_meet_their_bounds(spark, data_root):
 
 
 def test_chunked_replay_equals_whole_groups(spark, data_root):
-    """With every group forced into 60-second chunks, the replays equal the unchunked ones."""
+    """Replays in 60-second chunks equal replays in one chunk."""
     d = os.path.join(data_root, "odd")
     lines = spark.read.parquet(os.path.join(d, "text_lines.parquet"))
     cols = ("partition", "offset", "position", "word", "count")
-    assert rows_of(counting.word_count_changelog(lines, max_group_rows=3), *cols) == \
+    assert rows_of(counting.word_count_changelog(lines, chunk_seconds=10**9), *cols) == \
         rows_of(counting.word_count_changelog(lines), *cols)
     pairs = spark.read.parquet(os.path.join(d, "pairs_left.parquet"))
     cols = ("partition", "offset", "key", "count")
-    assert rows_of(counting.count_changelog(pairs, chunk_seconds=600, max_group_rows=3), *cols) == \
+    assert rows_of(counting.count_changelog(pairs, chunk_seconds=600, chunk_seconds=10**9), *cols) == \
         rows_of(counting.count_changelog(pairs), *cols)
     a, b = (spark.read.parquet(os.path.join(d, f"{t}.parquet")) for t in ("vocab_a", "vocab_b"))
     cols = ("side", "partition", "offset", "position", "word", "count")
-    assert rows_of(counting.shared_vocabulary_changelog(a, b, max_group_rows=3), *cols) == \
+    assert rows_of(counting.shared_vocabulary_changelog(a, b, chunk_seconds=10**9), *cols) == \
         rows_of(counting.shared_vocabulary_changelog(a, b), *cols)
 
 
-def test_table_wide_numbering_both_paths(spark):
+def test_table_wide_numbering(spark):
     from pyspark.sql import functions as F
 
-    from keyedflow.operators.ordering import offset_chunk, running_sums_by_size
+    from keyedflow.operators.ordering import offset_chunk, running_sums
 
     df = spark.range(0, 5000).select((F.col("id") % 3).cast("int").alias("partition"), F.col("id").alias("offset"))
     order, chunks = ["partition", "offset"], [F.col("partition"), offset_chunk("offset", 700)]
     expected = sorted(range(1, 5001))
-    for limit in (10_000_000, 100):
-        out = running_sums_by_size(df, [], order, chunks, {"n": F.lit(1)}, max_group_rows=limit)
-        rows = out.collect()
-        assert sorted(r["n"] for r in rows) == expected
-        ranked = sorted(rows, key=lambda r: (r["partition"], r["offset"]))
-        assert [r["n"] for r in ranked] == expected
+    rows = running_sums(df, [], order, chunks, {"n": F.lit(1)}).collect()
+    ranked = sorted(rows, key=lambda r: (r["partition"], r["offset"]))
+    assert [r["n"] for r in ranked] == expected
 
 
 def test_distinct_words_sketch_is_close(spark, data_root):
