@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 BINS = 256
 BIN_SHIFT = 63 - 8
 SEARCH_ORDERS = 16
+FIRST_STEPS = 8
 
 
 def _search_orders() -> list[list[int]]:
@@ -43,8 +44,10 @@ def add_fingerprint(docs: DataFrame, text_column: str = "text", name: str = "fin
 
     def densify(x: Column, b: Column) -> Column:
         order = F.get(orders, b % SEARCH_ORDERS)
-        first = F.aggregate(order, F.lit(None).cast("long"),
-                            lambda found, j: F.coalesce(found, F.get("_filled", (j + b) % BINS)))
+        at = lambda j: F.get("_filled", (j + b) % BINS)
+        # Most empty bins find a filled one within a few steps; only the others read the whole order.
+        first = F.coalesce(*[at(F.get(order, F.lit(k))) for k in range(FIRST_STEPS)],
+                           F.aggregate(order, F.lit(None).cast("long"), lambda found, j: F.coalesce(found, at(j))))
         return F.substring(F.lit("0123456789abcdef"), (F.coalesce(x, first).bitwiseAND(15) + 1).cast("int"), F.lit(1))
 
     steps = [("_words", hashed), ("_grams", F.sort_array(grams)), ("_lowest", lowest), ("_bins", bins), ("_filled", filled)]
