@@ -116,6 +116,24 @@ def shared_vocabulary_changelog(a: DataFrame, b: DataFrame, chunk_seconds: int =
         .select("side", "partition", "offset", "position", "word", F.col("total").alias("count"))
 
 
+def source_activity(topic: DataFrame) -> DataFrame:
+    """key, day, records, tokens, distinct_words per source key and UTC day; keyless records form one source.
+
+    Each record gives its tokens and one null, so one count per (key, day, token) holds all three
+    numbers, and a busy source is spread over its tokens.
+    """
+    recs = distinct_records(topic, ["key", "timestamp", "value"])
+    lines = recs.select(utf8_text("key").alias("key"), F.to_date("timestamp").alias("day"),
+                        lowered_line("value").alias("line"))
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(split_lowered("line"), F.array().cast("array<string>")))
+    per_word = lines.select("key", "day", F.explode(marked).alias("word")).groupBy("key", "day", "word") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    in_text = F.col("word").isNotNull()
+    return per_word.groupBy("key", "day").agg(
+        F.sum(F.when(~in_text, F.col("n")).otherwise(0)).alias("records"),
+        F.sum(F.when(in_text, F.col("n")).otherwise(0)).alias("tokens"), F.count("word").alias("distinct_words"))
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """rank, word, count of the k most frequent words (ties by word, code-point order).
 

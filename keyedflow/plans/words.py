@@ -70,3 +70,8 @@ def word_count_update_feed(spark: SparkSession, tables_dir: str, commit_seconds:
     commit interval: one update per word and interval with the word's count at
     the interval's end, consecutive updates inside an interval merged."""
     return counting.update_feed(read_table(spark, tables_dir, "text_lines"), commit_seconds)
+
+
+def source_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, tokens and distinct words per text-line source and day."""
+    return counting.source_activity(read_table(spark, tables_dir, "text_lines"))

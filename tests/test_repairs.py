@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import wire
 from keyedflow.functions.text import is_blank, tokenize
-from keyedflow.operators import objects, partitioning, sketches
+from keyedflow.operators import counting, objects, partitioning, sketches
 from keyedflow.plans import writes
 from keyedflow.streaming import jobs
 
@@ -56,6 +56,17 @@ def test_merging_again_adds_only_new_records(spark):
     assert rows(objects.merge_current(spark, wire(spark, first + more), table)) == [("1", "c", 3), ("2", "d", 1)]
 
 
+def test_source_activity_sums_to_the_word_count(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet"))
+    total = counting.source_activity(lines).agg(F.sum("records"), F.sum("tokens")).first()
+    assert total[0] == lines.select("topic", "partition", "offset").distinct().count()
+    assert total[1] == counting.word_count(lines).agg(F.sum("count")).first()[0]
+    small = wire(spark, [("a", "B b, c", 0, 0), ("a", None, 0, 1), (None, "", 0, 2), ("a", "c", 0, 3, 90_000_000)])
+    got = sorted((r["key"] or "", r["day"].day, r["records"], r["tokens"], r["distinct_words"])
+                 for r in counting.source_activity(small).collect())
+    assert got == [("", 1, 1, 1, 1), ("a", 1, 2, 3, 2), ("a", 2, 1, 1, 1)]
+
+
 def test_published_topics_hold_wire_columns(spark, data_root):
     out = folder()
     writes.batch_publish(spark, os.path.join(data_root, "sf0.001"), out).collect()
