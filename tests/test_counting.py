@@ -99,7 +99,7 @@ def test_chunked_replay_equals_whole_groups(spark, data_root):
         rows_of(counting.word_count_changelog(lines), *cols)
     pairs = spark.read.parquet(os.path.join(d, "pairs_left.parquet"))
     cols = ("partition", "offset", "key", "count")
-    assert rows_of(counting.count_changelog(pairs, chunk_seconds=600, chunk_seconds=10**9), *cols) == \
+    assert rows_of(counting.count_changelog(pairs, chunk_seconds=10**9), *cols) == \
         rows_of(counting.count_changelog(pairs), *cols)
     a, b = (spark.read.parquet(os.path.join(d, f"{t}.parquet")) for t in ("vocab_a", "vocab_b"))
     cols = ("side", "partition", "offset", "position", "word", "count")
