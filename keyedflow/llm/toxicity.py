@@ -3,11 +3,13 @@
 Disguised words (digits and symbols for letters, letters spelled apart, letters repeated) are
 restored first: all readings of their characters form a lattice, and Viterbi decoding picks
 the most likely one under a character trigram model counted over the whole corpus. The score
-then comes from character n-grams of the restored text: for each n-gram that hardly any but
-toxic texts hold, the share of toxic texts among the labelled ones that hold it.
+then comes from the beginnings of the words of the restored text: for each beginning that hardly
+any but toxic texts hold, the share of toxic texts among the labelled ones that hold it. Some
+beginnings are common in clean texts too, but seldom frequent in one; so a beginning that is
+frequent in a text counts as a sign of its own.
 
-N-grams are learned from about ``fit_rows`` labelled texts, chosen by a hash of the text. Null
-and empty texts, and texts without a telling n-gram, get the small share of toxic texts among
+Signs are learned from about ``fit_rows`` labelled texts, chosen by a hash of the text. Null
+and empty texts, and texts without a telling sign, get the small share of toxic texts among
 such texts.
 """
 
@@ -23,11 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedflow.llm.language import ngrams, padded
+from keyedflow.llm.language import LETTER, TO_SPACE, padded
 from keyedflow.llm.stored import Stored
-from keyedflow.llm.wordhash import text_chunks
+from keyedflow.llm.wordhash import mix, text_chunks
 
-GRAM = 5
+# Bytes of a word's beginning, the space before it included.
+BEGINNINGS = (5, 7)
+# A beginning is frequent when it comes twice or more, and at least once in so many bytes.
+FREQUENT = 800
 LEAST_TOXIC = 8
 TELLING = 0.9
 # Letters that a digit or symbol can stand for.
@@ -108,13 +113,27 @@ def _restored(column: pa.Array, maybe: pa.Array, restorer: Restorer) -> pa.Array
     return pa.array([restorer.text(t.as_py()) if m.as_py() else t.as_py() for t, m in zip(column, maybe)], pa.string())
 
 
-def _distinct_ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    grams, rows = ngrams(data, offsets, GRAM)
-    order = np.lexsort((grams, rows))
-    grams, rows = grams[order], rows[order]
-    new = np.ones(len(grams), dtype=bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (rows[1:] != rows[:-1])
-    return grams[new], rows[new]
+def _signs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the word beginnings that each text holds, and of its frequent ones, and their rows."""
+    letters = np.concatenate((TO_SPACE[data], np.full(max(BEGINNINGS), 32, np.uint8)))
+    starts = np.flatnonzero((letters[:len(data)] == 32) & LETTER[letters[1:len(data) + 1]])
+    codes, at = [], []
+    for size in BEGINNINGS:
+        code, whole = np.full(len(starts), size, np.uint64), np.ones(len(starts), bool)
+        for k in range(size):
+            step = letters[starts + k]
+            code = (code << np.uint64(8)) | step
+            whole &= (step != 32) | (k in (0, size - 1))
+        codes.append(mix(code[whole]))
+        at.append(np.searchsorted(offsets, starts[whole], side="right") - 1)
+    codes, rows = np.concatenate(codes), np.concatenate(at)
+    order = np.lexsort((codes, rows))
+    codes, rows = codes[order], rows[order]
+    first = np.flatnonzero(np.concatenate(([True], (codes[1:] != codes[:-1]) | (rows[1:] != rows[:-1])))[:len(codes)])
+    times = np.diff(np.append(first, len(codes)))
+    codes, rows = codes[first], rows[first]
+    frequent = (times > 1) & (times * FREQUENT >= np.diff(offsets)[rows])
+    return np.concatenate((codes, mix(codes[frequent] + np.uint64(1)))), np.concatenate((rows, rows[frequent]))
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
@@ -133,12 +152,12 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_column: str = "tex
         for batch in batches:
             toxic = np.array(batch.column(2).to_pylist(), dtype=np.int64)
             for start, end, data, offsets in text_chunks(_restored(batch.column(0), batch.column(1), reader)):
-                grams, rows = _distinct_ngrams(data, offsets)
-                values, at = np.unique(grams, return_inverse=True)
+                signs, rows = _signs(data, offsets)
+                values, at = np.unique(signs, return_inverse=True)
                 held = np.bincount(at, minlength=len(values))
                 bad = np.bincount(at, weights=toxic[start:end][rows], minlength=len(values)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(bad), pa.array(held)],
-                                                 names=["gram", "bad", "n"])
+                                                 names=["sign", "bad", "n"])
 
     rows = labelled.where(F.col(label_column).isNotNull())
     sizes = rows.agg(F.count(F.lit(1)), F.avg(F.col(label_column).cast("double"))).first()
@@ -146,11 +165,11 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_column: str = "tex
     prior = sizes[1] or 0.0
     sample = (rows.where(F.coalesce(F.pmod(F.xxhash64(text), F.lit(1_000_003)), F.lit(0)) < part)
               .select(padded(text).alias("t"), maybe.alias("maybe"), F.col(label_column).cast("int").alias("label")))
-    telling = (Stored(spark, "toxicity")(sample.mapInArrow(count, "gram long, bad long, n long")
-                                         .groupBy("gram").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    telling = (Stored(spark, "toxicity")(sample.mapInArrow(count, "sign long, bad long, n long")
+                                         .groupBy("sign").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
                                          .where((F.col("bad") >= LEAST_TOXIC) & (F.col("bad") >= TELLING * F.col("n"))))
-               .orderBy("gram").toPandas())
-    grams = telling["gram"].to_numpy(np.int64)
+               .orderBy("sign").toPandas())
+    signs = telling["sign"].to_numpy(np.int64)
     shares = ((telling["bad"] + prior) / (telling["n"] + 1)).to_numpy(float)
     rest = 0.02 + 0.3 * prior
 
@@ -159,10 +178,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_column: str = "tex
         for batch in batches:
             scores = np.full(batch.num_rows, min(rest, 0.49))
             for start, end, data, offsets in text_chunks(_restored(batch.column("_text"), batch.column("_maybe"), reader)):
-                found, at = ngrams(data, offsets, GRAM)
-                if len(grams) and len(found):
-                    place = np.minimum(np.searchsorted(grams, found.view(np.int64)), len(grams) - 1)
-                    hit = grams[place] == found.view(np.int64)
+                found, at = _signs(data, offsets)
+                if len(signs) and len(found):
+                    place = np.minimum(np.searchsorted(signs, found.view(np.int64)), len(signs) - 1)
+                    hit = signs[place] == found.view(np.int64)
                     np.maximum.at(scores, start + at[hit], shares[place[hit]])
             kept = batch.drop_columns(["_text", "_maybe"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],

@@ -200,3 +200,18 @@ def test_toxicity_of_held_out_and_disguised_texts(spark):
     got = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(docs, labelled.where("doc_id < 500")).collect()}
     assert [got[i] for i in range(1000, 1006)] == [1, 1, 1, 0, 0, 0]
     assert all(got[i] == label for i, _, label in rows)
+
+
+def test_words_that_are_telling_only_when_frequent(spark):
+    draw = random.Random(5)
+    stock = ["the", "house", "river", "under", "stone", "garden", "winter", "letter", "paper", "music"]
+    rows = []
+    for i in range(600):
+        words = draw.choices(stock, k=60)
+        # "grumble" is made up as the sign: once in a clean text, three times in a toxic one.
+        for at in draw.sample(range(60), 3 if i % 5 == 0 else 1):
+            words[at] = "grumble"
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score_toxicity(labelled.select("doc_id", "text"), labelled.where("doc_id < 500")).collect()
+    assert all(r["predicted"] == int(r["doc_id"] % 5 == 0) for r in got)
