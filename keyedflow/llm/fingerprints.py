@@ -36,25 +36,29 @@ def add_fingerprint(docs: DataFrame, text_column: str = "text", name: str = "fin
     hashed = F.transform(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
     grams = F.transform(F.sequence(F.lit(0), F.greatest(F.size("_words") - words, F.lit(0))),
                         lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get("_words", i + k) for k in range(words)]), 1))
-    lowest = F.filter("_grams", lambda x, i: (i == 0) | (F.shiftright(x, BIN_SHIFT) != F.shiftright(F.get("_grams", i - 1), BIN_SHIFT)))
-    bins = F.transform("_lowest", lambda x: F.shiftright(x, BIN_SHIFT).cast("int"))
-    filled = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)),
-                         lambda b: F.get("_lowest", F.array_position("_bins", b).cast("int") - 1))
-    orders = F.array(*[F.array(*[F.lit(x) for x in order]) for order in _search_orders()])
+    # One mark per bin, larger than any hash in it: sorted in, it leaves every bin with a first entry.
+    marks = F.array(*[F.lit(((b + 1) << BIN_SHIFT) - 1) for b in range(BINS)])
+    in_bin = lambda x: F.shiftright(x, BIN_SHIFT).cast("int")
+    lowest = F.filter("_sorted", lambda x, i: (i == 0) | (in_bin(x) != in_bin(F.get("_sorted", i - 1))))
+    bins = F.transform("_lowest", lambda x, b: F.when(x != F.get(marks, b), x.bitwiseAND(15).cast("int")))
+    filled = F.filter(F.transform("_bins", lambda x, b: F.when(x.isNotNull(), b)), lambda b: b.isNotNull())
+    orders = _search_orders()
+    ranks = F.array(*[F.array(*[F.lit(order.index(j)) for j in range(BINS)]) for order in orders])
+    orders = F.array(*[F.array(*[F.lit(j) for j in order[:FIRST_STEPS]]) for order in orders])
 
     def densify(x: Column, b: Column) -> Column:
-        order = F.get(orders, b % SEARCH_ORDERS)
-        at = lambda j: F.get("_filled", (j + b) % BINS)
-        # Most empty bins find a filled one within a few steps; only the others read the whole order.
-        first = F.coalesce(*[at(F.get(order, F.lit(k))) for k in range(FIRST_STEPS)],
-                           F.aggregate(order, F.lit(None).cast("long"), lambda found, j: F.coalesce(found, at(j))))
-        return F.substring(F.lit("0123456789abcdef"), (F.coalesce(x, first).bitwiseAND(15) + 1).cast("int"), F.lit(1))
+        order, rank = F.get(orders, b % SEARCH_ORDERS), F.get(ranks, b % SEARCH_ORDERS)
+        # Most empty bins find a filled one within a few steps; the others rank all filled bins.
+        first = [F.get("_bins", (F.get(order, F.lit(k)) + b) % BINS) for k in range(FIRST_STEPS)]
+        ranked = F.array_min(F.transform("_filled", lambda j: F.get(rank, (j - b + BINS) % BINS) * 16 + F.get("_bins", j)))
+        return F.lower(F.hex(F.coalesce(x, *first, ranked.bitwiseAND(15))))
 
-    steps = [("_words", hashed), ("_grams", F.sort_array(grams)), ("_lowest", lowest), ("_bins", bins), ("_filled", filled)]
+    steps = [("_words", hashed), ("_sorted", F.sort_array(F.concat(grams, marks))), ("_lowest", lowest), ("_bins", bins),
+             ("_filled", filled)]
     out = docs.drop(name)
     for column, value in steps:
         out = out.withColumn(column, value)
-    packed = F.array_join(F.transform("_filled", densify), "")
+    packed = F.array_join(F.transform("_bins", densify), "")
     return out.withColumn(name, F.when(F.size("_words") == 0, "").otherwise(packed)).drop(*[c for c, _ in steps])
 
 
@@ -63,7 +67,6 @@ def likeness(a: Column, b: Column) -> Column:
 
     Four stored bits also agree by chance, once in 16 times; the estimate takes that off.
     """
-    same = F.aggregate(F.sequence(F.lit(1), F.lit(BINS)), F.lit(0),
-                       lambda n, i: n + (F.substring(a, i, F.lit(1)) == F.substring(b, i, F.lit(1))).cast("int"))
+    same = F.size(F.filter(F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x == y), lambda equal: equal))
     estimate = F.greatest((same / BINS - 1 / 16) / (1 - 1 / 16), F.lit(0.0))
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(estimate)
