@@ -4,12 +4,12 @@ Two documents link when the Jaccard similarity of their n-gram sets reaches a th
 The join skips most of the work by relations between sets:
 
 * Equal sets are one set from the start, however many documents hold it.
-* **Index lists by position.** N-gram hashes are uniform, so cutting the hash range into
-  ``m`` equal blocks cuts every sorted set by position. Two linked sets of at most ``u``
-  n-grams differ in at most ``d`` of them (``d`` follows from ``u`` and the threshold), so
-  with ``m = d + 4`` blocks at least four blocks are equal in both. A set is therefore entered
-  only in the lists of its own block contents, every list it is not in is skipped whole, and
-  a set with fewer than four lists that it shares with others can have no link.
+* **Index lists by position.** Of two linked sets each misses at most a known share of the other's
+  n-grams. With the n-grams sorted by hash, the first positions of both, a little more than that
+  share, therefore have at least four n-grams in common. A set is entered only in the lists of its
+  first positions. Lists are cut into blocks by set size, so sets too different in size never meet,
+  blocks with one set are skipped whole, and a set in fewer than four blocks that it shares with
+  others can have no link.
 * **Answers from a similar set.** In each list one set, the hub, is compared with the others.
   For sets y, z with differences Dy, Dz to the hub, |y ^ z| = |Dy| + |Dz| - 2 |Dy & Dz|.
   If y and z link but are not both linked to the hub, then Dy and Dz must share an n-gram.
@@ -36,30 +36,15 @@ from keyedflow.llm.components import connected
 from keyedflow.llm.stored import Stored
 from keyedflow.llm.wordhash import list_column, mix, shingle_hashes, text_chunks, word_hashes
 
-CLASS_GROWTH = 1.5
-SHARED_BLOCKS = 4
+SHARED_LISTS = 4
 
 
-def size_classes(percent: int, largest: int) -> list[tuple[int, int]]:
-    """(largest set size, largest difference of linked sets) per class, up to ``largest`` n-grams.
+def lists_in_common(percent: int) -> int:
+    """How many index lists two different linked sets share at least.
 
-    Sets x, y link when 100 |x & y| >= percent |x | y|, that is when
-    |x ^ y| <= (|x| + |y|) (100 - percent) / (100 + percent).
+    Different sets link only when they share ``percent / (100 - percent)`` n-grams or more.
     """
-    classes, upper = [], 1
-    while True:
-        classes.append((upper, 2 * upper * (100 - percent) // (100 + percent)))
-        if upper >= largest:
-            return classes
-        upper = max(upper + 1, int(upper * CLASS_GROWTH))
-
-
-def _block_keys(tokens: np.ndarray, sums: np.ndarray, size_class: int, blocks: int) -> np.ndarray:
-    """One key per block of the hash range, from the contents of the block."""
-    bounds = (np.arange(1, blocks, dtype=np.float64) * (2.0 ** 64 / blocks)).astype(np.uint64)
-    cuts = np.concatenate(([0], np.searchsorted(tokens, bounds), [len(tokens)]))
-    which = np.arange(blocks, dtype=np.uint64) + np.uint64(size_class << 32)
-    return mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(which))
+    return min(SHARED_LISTS, max(1, -(-percent // max(100 - percent, 1))))
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -67,21 +52,13 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
     for batch in batches:
         for start, end, data, offsets in text_chunks(batch.column(1)):
             hashes, first = shingle_hashes(*word_hashes(data, offsets), words)
-            classes = size_classes(percent, 2 * int(np.diff(first).max()) + 2)
             sizes, ids, keys = [], [], []
             for a, b in zip(first[:-1], first[1:]):
                 tokens = np.unique(hashes[a:b])
                 n = len(tokens)
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens))))
-                own = next(k for k, (upper, _) in enumerate(classes) if n <= upper)
-                # A set can link to one of the next classes when those start within its reach.
-                reach = [k for k in range(own, len(classes))
-                         if k == own or 100 * n >= percent * (classes[k - 1][0] + 1)]
                 sizes.append(n)
-                ids.append(mix(sums[-1:] + np.uint64(n))[0])
-                keys.append(np.concatenate([_block_keys(tokens, sums, k, classes[k][1] + SHARED_BLOCKS)
-                                            for k in reach if classes[k][1]] or [np.zeros(0, np.uint64)])
-                            if n else np.zeros(0, np.uint64))
+                ids.append(mix(np.sum(mix(tokens), dtype=np.uint64, keepdims=True) + np.uint64(n))[0])
+                keys.append(tokens[:n * (100 - percent) // 100 + lists_in_common(percent)])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(start, end - start).cast(pa.int64()),
                 pa.array(sizes, pa.int64()),
@@ -121,30 +98,42 @@ def _shared_lists(lists: DataFrame, shared: int) -> DataFrame:
 def _rarest(tokens: DataFrame, within: list[str], first: Column) -> DataFrame:
     """The ``first`` rarest tokens of each set that other sets hold too, counted ``within`` groups.
 
+    ``size`` is how many tokens a set has here; those that no other set holds are the rarest.
     When two sets both miss at most d of each other's tokens, the d + 1 rarest tokens of each
     have one in common.
     """
     held = tokens.groupBy(*within, "token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    ordered = F.array_sort(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "token")))
-    return (tokens.join(held, [*within, "token"], "left").groupBy(*within, "s", "n").agg(ordered.alias("ordered"))
-            .select(*within, "s", "n", F.explode(F.slice("ordered", F.lit(1), first.cast("int"))).alias("t"))
-            .where("t.sets > 1").select(*within, "s", "n", "t.token"))
+    ordered = F.array_sort(F.collect_list(F.struct("sets", "token")))
+    left = F.greatest(first - F.col("size") + F.size("ordered"), F.lit(0))
+    return (tokens.join(held, [*within, "token"]).groupBy(*within, "s", "n", "size").agg(ordered.alias("ordered"))
+            .select(*within, "s", "n", F.explode(F.slice("ordered", F.lit(1), left.cast("int"))).alias("t"))
+            .select(*within, "s", "n", "t.token"))
 
 
-def _rare_lists(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Index lists (g, s, far) of the rarest n-grams of the sets in ``lists``.
+def _size_blocks(lists: DataFrame, percent: int) -> DataFrame:
+    """Cut the lists (token, s, n) by set size into blocks (g, s, far).
 
-    Each list is cut by set size: sets enter their own size step and the next, so linked sets
-    still meet.
+    Sets enter the block of their own size step and the next, so linked sets still meet.
     """
-    tokens = (lists.select("s").distinct().join(sets, "s")
-              .select("s", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
-    step = F.floor(F.log("n") / math.log(100 / percent) * (1 - 1e-6))
-    return (_rarest(tokens, [], F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-            .select("token", "s", F.explode(F.array(step, step + 1)).alias("step"))
+    step = F.floor(F.log("n") / math.log(100 / min(percent, 99)) * (1 - 1e-6))
+    return (lists.select("token", "s", F.explode(F.array(step, step + 1)).alias("step"))
             .select(F.xxhash64("token", "step").alias("g"), "s", F.lit(True).alias("far")))
 
 
+def _first_lists(known: DataFrame, percent: int) -> DataFrame:
+    """Blocks of the lists of each set's first positions, where more than one set is in a list."""
+    entries = known.dropDuplicates(["s"]).select(F.explode("keys").alias("token"), "s", "n")
+    held = entries.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
+    return _size_blocks(entries.join(held, "token"), percent)
+
+
+def _rare_lists(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Blocks of the lists of the rarest n-grams of the sets in ``lists``."""
+    tokens = (lists.select("s").distinct().join(sets, "s")
+              .select("s", F.size("tokens").alias("n"), F.size("tokens").alias("size"), F.explode("tokens").alias("token")))
+    return _size_blocks(_rarest(tokens, [], F.col("n") - F.ceil(F.col("n") * percent / 100) + 1), percent)
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare the sets of each pair (s, hub): whether they link, and how they differ."""
     hub_sets = sets.select(F.col("s").alias("hub"), F.col("tokens").alias("hub_tokens"))
@@ -177,7 +166,7 @@ def _compare(lists: DataFrame, sets: DataFrame, percent: int, stored: Stored) ->
     unsettled = compared.where("near and not linked").select("hub").distinct()
     near = compared.where("near").join(unsettled, "hub")
     most = F.floor(F.col("n") * (100 - percent) / (100 + percent) * (1 + 100 / percent)) + 1
-    shared = _rarest(near.select("hub", "s", "n", F.explode("diff").alias("token")), ["hub"], most)
+    shared = _rarest(near.select("hub", "s", "n", F.size("diff").alias("size"), F.explode("diff").alias("token")), ["hub"], most)
     y = near.select("hub", "s", "n", "linked", "diff")
     z = y.select("hub", *[F.col(x).alias(f"{x}2") for x in ("s", "n", "linked", "diff")])
     pairs = (shared.join(near.select("hub", "s", "linked").where("not linked"), ["hub", "s"]).select("hub", "token", "s")
@@ -212,8 +201,8 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     described = stored(source.mapInArrow(lambda b: _describe(b, words, percent),
                                          "id long, n long, s long, keys array<long>"))
     known = described.where("id is not null and n > 0")
-    lists = stored(_shared_lists(known.select(F.explode("keys").alias("g"), "s", F.lit(True).alias("far")).distinct(),
-                                 SHARED_BLOCKS))
+    shared = lists_in_common(percent)
+    lists = stored(_shared_lists(stored(_first_lists(known, percent)), shared))
 
     # Texts are needed again only for sets that share a list: one document for each.
     holders = known.join(lists.select("s").distinct(), "s", "left_semi").groupBy("s").agg(F.min("id").alias("id"))
@@ -227,7 +216,7 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
             break
         found, rest = _compare(lists, sets, percent, stored)
         links = found if links is None else links.union(found)
-        lists = stored(_shared_lists(rest, 1 if done else SHARED_BLOCKS))
+        lists = stored(_shared_lists(rest, 1 if done else shared))
         if done == 0 and not lists.isEmpty():
             lists = stored(_shared_lists(_rare_lists(lists, sets, percent), 1))
     else:
