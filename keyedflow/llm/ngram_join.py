@@ -6,7 +6,7 @@ The join skips most of the work by relations between sets:
 * Equal sets are one set from the start, however many documents hold it.
 * **Index lists by position.** Of two linked sets each misses at most a known share of the other's
   n-grams. With the n-grams sorted by hash, the first positions of both, a little more than that
-  share, therefore have at least four n-grams in common. A set is entered only in the lists of its
+  share, therefore have about a tenth of their n-grams in common. A set is entered only in the lists of its
   first positions. Lists are cut into blocks by set size, so sets too different in size never meet,
   blocks with one set are skipped whole, and a set in fewer than four blocks that it shares with
   others can have no link.
@@ -58,7 +58,7 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
                 n = len(tokens)
                 sizes.append(n)
                 ids.append(mix(np.sum(mix(tokens), dtype=np.uint64, keepdims=True) + np.uint64(n))[0])
-                keys.append(tokens[:n * (100 - percent) // 100 + lists_in_common(percent)])
+                keys.append(tokens[:n * (100 - percent) // 100 + max(lists_in_common(percent), n * percent // 1000)])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(start, end - start).cast(pa.int64()),
                 pa.array(sizes, pa.int64()),
@@ -121,10 +121,16 @@ def _size_blocks(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def _first_lists(known: DataFrame, percent: int) -> DataFrame:
-    """Blocks of the lists of each set's first positions, where more than one set is in a list."""
+    """Blocks of the lists of each set's first positions, where more than one set is in a list.
+
+    Two linked sets share as many first positions as the smaller one has beyond what it may miss.
+    """
     entries = known.dropDuplicates(["s"]).select(F.explode("keys").alias("token"), "s", "n")
     held = entries.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
-    return _size_blocks(entries.join(held, "token"), percent)
+    smallest = F.ceil(F.col("n") * percent / 100)
+    least = F.greatest(F.lit(lists_in_common(percent)), F.floor(smallest * percent / 1000))
+    shared = entries.join(held, "token").groupBy("s", "n").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= least)
+    return _size_blocks(shared.select("s", "n", F.explode("tokens").alias("token")), percent)
 
 
 def _rare_lists(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
