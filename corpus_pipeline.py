@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, de-duplicate, pseudonymize, mix, encode.
 
-``run(spark, tables_dir)`` applies the stages to ``documents``. Each stage's rows are written
-below ``spark.checkpoint.dir`` and read back as the next stage's input. All stages but the last
-return the columns they are given.
+``run(spark, tables_dir)`` applies the stages to ``documents``. The rows of each stage but the last
+are written below ``spark.checkpoint.dir`` and read back as the next stage's input; these stages
+return the columns they are given. Reading back does not keep the order of rows, so the last
+stage puts them in mixture order again and adds their positions.
 """
 
 from __future__ import annotations
@@ -50,8 +51,8 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ids."""
-    return encode_texts(docs, model_bytes(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    """Add each document's place in the mixture and its SentencePiece ids, in mixture order."""
+    return encode_texts(mixed_order(docs, keep_position=True), model_bytes(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 
 STAGES = [
@@ -64,9 +65,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents of ``tables_dir`` after all stages."""
+    """The documents of ``tables_dir`` after all stages, in the order of ``mix_position``."""
     stored = Stored(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = stored(stage(spark, docs, tables_dir))
-    return docs.withColumn("n_ids", F.size("ids"))
+    return last(spark, docs, tables_dir).withColumn("n_ids", F.size("ids"))

@@ -80,11 +80,14 @@ def mix_sources(docs: DataFrame, shares: Mapping[str, int] | None = None, block_
             .select(*docs.columns, "mix_slot", "mix_position"))
 
 
-def mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """The documents themselves in mixture order: written files, read in order, are the mixture."""
-    mixed = mix_sources(docs, **options)
-    return (mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-            .drop("mix_slot", "mix_position"))
+def mixed_order(docs: DataFrame, keep_position: bool = False, **options) -> DataFrame:
+    """The documents themselves in mixture order: written files, read in order of their names, are the mixture.
+
+    Spark reads files by size, so ``mix_position`` must be kept for readers that need the order.
+    """
+    mixed = mix_sources(docs, **options).drop("mix_slot")
+    ordered = mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
+    return ordered if keep_position else ordered.drop("mix_position")
 
 
 def document_mixture(spark, tables_dir: str) -> DataFrame:
