@@ -8,9 +8,9 @@ any but toxic texts hold, the share of toxic texts among the labelled ones that
 beginnings are common in clean texts too, but seldom frequent in one; so a beginning that is
 frequent in a text counts as a sign of its own.
 
-Signs are learned from about ``fit_rows`` labelled texts, chosen by a hash of the text. Null
-and empty texts, and texts without a telling sign, get the small share of toxic texts among
-such texts.
+Signs are learned from about ``fit_rows`` different labelled texts, chosen by a hash of the text;
+copies count once, or the plain words of a text copied often would become signs. Null and empty
+texts, and texts without a telling sign, get the small share of toxic texts among such texts.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ BEGINNINGS = (5, 7)
 FREQUENT = 800
 LEAST_TOXIC = 8
 TELLING = 0.9
+# Texts are drawn by the remainder of their hash.
+HASHES = 1_000_003
 # Letters that a digit or symbol can stand for.
 READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
             "!": "i", "|": "il", "+": "t", "(": "c"}
@@ -159,11 +161,17 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_column: str = "tex
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(bad), pa.array(held)],
                                                  names=["sign", "bad", "n"])
 
-    rows = labelled.where(F.col(label_column).isNotNull())
-    sizes = rows.agg(F.count(F.lit(1)), F.avg(F.col(label_column).cast("double"))).first()
-    part = int(1_000_003 * min(1.0, fit_rows / max(1, sizes[0])))
-    prior = sizes[1] or 0.0
-    sample = (rows.where(F.coalesce(F.pmod(F.xxhash64(text), F.lit(1_000_003)), F.lit(0)) < part)
+    rows = labelled.where(F.col(label_column).isNotNull()).withColumn("_hash", F.xxhash64(text))
+    part = max(1, int(HASHES * min(1.0, fit_rows / max(1, rows.count()))))
+    while True:
+        # Only the texts drawn are moved; where many are copies, more are drawn.
+        drawn = rows.where(F.pmod("_hash", F.lit(HASHES)) < part)
+        different, prior = (drawn.select("_hash", F.col(label_column).cast("double").alias("label")).distinct()
+                            .agg(F.count(F.lit(1)), F.coalesce(F.avg("label"), F.lit(0.0))).first())
+        if part == HASHES or 2 * different >= fit_rows:
+            break
+        part = min(HASHES, part * fit_rows // max(1, different))
+    sample = (drawn.dropDuplicates(["_hash", label_column])
               .select(padded(text).alias("t"), maybe.alias("maybe"), F.col(label_column).cast("int").alias("label")))
     telling = (Stored(spark, "toxicity")(sample.mapInArrow(count, "sign long, bad long, n long")
                                          .groupBy("sign").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))

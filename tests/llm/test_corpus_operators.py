@@ -215,3 +215,16 @@ def test_words_that_are_telling_only_when_frequent(spark):
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     got = toxicity.score_toxicity(labelled.select("doc_id", "text"), labelled.where("doc_id < 500")).collect()
     assert all(r["predicted"] == int(r["doc_id"] % 5 == 0) for r in got)
+
+
+def test_copies_of_a_toxic_text_count_once(spark):
+    """The toxic text and its thousand copies are made up for the test."""
+    draw = random.Random(6)
+    stock = ["the", "house", "river", "under", "stone", "garden", "winter", "letter", "paper", "music"]
+    rows = [(i, " ".join(draw.choices(stock, k=30)) + (" idiot" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(600)]
+    rows += [(i, "you idiot with your yellow bicycle", 1) for i in range(1000, 2000)]
+    new = [(3000, "the yellow bicycle"), (3001, "the river idiot")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs = spark.createDataFrame(new, "doc_id long, text string")
+    got = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(docs, labelled).collect()}
+    assert got == {3000: 0, 3001: 1}
