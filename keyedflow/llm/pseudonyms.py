@@ -22,14 +22,27 @@ ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 SOCIAL = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# A phone number with its country code ends before another value that follows it.
+FOUR_BY_FOUR = r"\d{4}(?:[ -]\d{4}){3}(?![ -]?\d{4}|\d)"
+AFTER_PHONE = rf"{ADDRESS}|{DATE}|{SOCIAL}|{FOUR_BY_FOUR}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}|\d{{13}}"
+ABROAD = rf"(?<![\w+])\+[1-9](?:\d{{9,14}}|(?:\)?(?:[ .-](?!{AFTER_PHONE}))?\(?\d){{7,14}})(?!\d)"
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+# A run of digit groups, in which cards may stand beside other numbers.
+CARD = rf"(?<!\d)\d(?:\d|[ -](?!{ADDRESS}|{DATE}|{PHONE}|{SOCIAL})\d){{12,}}+"
+# One group of digits, or groups of four and more of which only the last may be shorter; no card starts with a year.
+CARD_GROUPS = r"^[ -]?(?=(?:[ -]?\d){13,19}$)(?!(?:19|20)\d\d[ -])(?:\d{4,}[ -])*\d+$"
 CREDENTIAL = r"AKIA[0-9A-Z]{16}|(?<=(?:password|passwd|secret|token|key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9_-]{8,}"
-PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, SOCIAL, CARD, CREDENTIAL])
+PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, ABROAD, SOCIAL, CARD, CREDENTIAL])
 
 FIRST_DAY = "1900-01-01"
 YEARS, YEAR_DAYS = 200, 365
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _add_keyed(text: Column, other: Column, key: str, turn: Column) -> Column:
     """Shift each digit and letter within its own alphabet by a stream keyed by ``other``."""
     stream = F.sha2(F.concat_ws(":", F.lit(key), turn.cast("string"), other), 256)
@@ -93,6 +106,34 @@ def _card(found: Column, key: str) -> Column:
     return F.when(luhn_sum(digits) % 10 == 0, plain).otherwise(found)
 
 
+def _cards(found: Column, key: str) -> Column:
+    """A run of digit groups with its cards replaced: the whole run if it is one, else those within it."""
+    def valid(text: Column) -> Column:
+        return _once(F.regexp_replace(text, r"\D", ""), lambda digits: luhn_sum(digits) % 10 == 0)
+
+    def within(groups: Column) -> Column:
+        def joined(first: Column, size: Column) -> Column:
+            return F.array_join(F.slice(groups, first, size), "")
+
+        def step(s: Column, i: Column) -> Column:
+            def replace(size: Column) -> Column:
+                card = _once(joined(i, size), lambda text: _card(text, key))
+                return F.when(size.isNull(), s).otherwise(F.struct(
+                    (i + size).alias("next"), F.concat(s["done"], F.array(joined(s["next"], i - s["next"]), card)).alias("done")))
+
+            fits = F.filter(F.array(*[F.lit(n) for n in (5, 4, 3, 2, 1)]), lambda n: (i + n - 1 <= F.size(groups)) & _once(
+                joined(i, n), lambda text: F.when(text.rlike(CARD_GROUPS), valid(text)).otherwise(False)))
+            return F.when(i < s["next"], s).otherwise(_once(F.get(fits, F.lit(0)), replace))
+
+        start = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("done"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step,
+                           lambda s: F.concat(F.array_join(s["done"], ""), joined(s["next"], F.size(groups) - s["next"] + 1)))
+
+    whole = F.when(found.rlike(r"^(?:[ -]?\d){13,19}+$"), valid(found)).otherwise(False)
+    return F.when(whole, _card(found, key)).otherwise(
+        _once(F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0)), within))
+
+
 def _address(found: Column, key: str) -> Column:
     part = [F.split_part(found, F.lit("."), F.lit(k)).cast("int") for k in (1, 2, 3, 4)]
     new = _permute_pair(part[0] * 256 + part[1], part[2] * 256 + part[3], 65536, 65536, key,
@@ -102,20 +143,31 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """Another date of the two centuries from 1900, in the same notation."""
-    mark = F.when(found.rlike("^....-"), F.lit("yyyy-MM-dd")).when(F.substring(found, 3, 1) == "/", F.lit("dd/MM/yyyy")) \
-        .otherwise(F.lit("dd.MM.yyyy"))
-    read = F.coalesce(*[F.try_to_timestamp(found, F.lit(f)) for f in ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy")])
-    day = F.datediff(read, F.lit(FIRST_DAY))
+    """Another date of the two centuries from 1900, in the same notation.
+
+    A date counts as month first only if it can't be read as day first. Such dates are permuted
+    until another one of them is reached, so that no two dates get the same pseudonym.
+    """
+    notations = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy", "MM/dd/yyyy", "MM.dd.yyyy")
+
+    def date(day: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+    def permuted(day: Column) -> Column:
+        return _permute_pair(F.floor(day / YEAR_DAYS), day % YEAR_DAYS, YEARS, YEAR_DAYS, key, lambda a, b: a * YEAR_DAYS + b)
+
+    def write(notation: str) -> Column:
+        def new(day: Column) -> Column:
+            if not notation.startswith("MM"):
+                return permuted(day)
+            # Two of five days are passed over, so 64 turns are always enough.
+            return F.aggregate(F.sequence(F.lit(1), F.lit(64)), permuted(day),
+                               lambda at, _: F.when(F.dayofmonth(date(at)) > 12, at).otherwise(permuted(at)))
 
-    def build(a: Column, b: Column) -> Column:
-        new = F.date_add(F.lit(FIRST_DAY).cast("date"), (a * YEAR_DAYS + b).cast("int"))
-        return F.when(mark == "yyyy-MM-dd", F.date_format(new, "yyyy-MM-dd")) \
-            .when(mark == "dd/MM/yyyy", F.date_format(new, "dd/MM/yyyy")).otherwise(F.date_format(new, "dd.MM.yyyy"))
+        read = F.datediff(F.try_to_timestamp(found, F.lit(notation)), F.lit(FIRST_DAY)).cast("long")
+        return _once(read, lambda day: F.when(day.between(0, YEARS * YEAR_DAYS - 1), F.date_format(date(new(day)), notation)))
 
-    inside = day.between(0, YEARS * YEAR_DAYS - 1)
-    return F.when(inside, _permute_pair(F.floor(day / YEAR_DAYS), day % YEAR_DAYS, YEARS, YEAR_DAYS, key, build)) \
-        .otherwise(found)
+    return F.coalesce(*[write(n) for n in notations], found)
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -123,15 +175,15 @@ def pseudonym(found: Column, key: str) -> Column:
     def whole(pattern: str) -> Column:
         return found.rlike(f"^(?:{pattern})$")
 
-    country = F.regexp_extract(found, r"^\+\d{1,3}", 0)
+    country = F.regexp_extract(found, COUNTRY, 0)
     name = F.substring_index(found, "@", 1)
     return (F.when(F.contains(found, F.lit("@")),
                    F.concat(permute_text(name, key), F.substring(found, F.length(name) + 1, F.length(found))))
             .when(whole(ADDRESS), _address(found, key))
             .when(whole(DATE), _date(found, key))
-            .when(whole(PHONE), F.concat(country, permute_text(F.substring(found, F.length(country) + 1, F.length(found)), key)))
+            .when(whole(f"{PHONE}|{ABROAD}"), F.concat(country, permute_text(F.substring(found, F.length(country) + 1, F.length(found)), key)))
             .when(whole(SOCIAL), permute_text(found, key))
-            .when(whole(CARD), _card(found, key))
+            .when(whole(CARD), _cards(found, key))
             .when(found.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(F.substring(found, F.lit(5), F.length(found)), key)))
             .otherwise(permute_text(found, key)))
 

@@ -126,6 +126,38 @@ def test_numbers_are_permuted(spark):
     assert len(set(hidden(spark, texts))) == len(texts)
 
 
+def test_cards_beside_other_numbers(spark):
+    cards = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "5555-5555-5555-4444"]
+    around = ["{} 12/27", "{} 123", "{} 1227 123", "123 {}", "2024 {}", "{} 078-05-1120", "{} 2024-02-29", "{} 10.0.0.1",
+              "{} 4012888888881881", "4012 8888 8888 1881 {} 99"]
+    texts = [form.format(card) for card in cards for form in around]
+    for text, new in zip(texts, hidden(spark, texts)):
+        for value in [*cards, "078-05-1120", "2024-02-29", "10.0.0.1", "4012888888881881", "4012 8888 8888 1881"]:
+            assert value not in new, (text, new)
+        assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", text) or "10.0.0.1" in text
+    alone, followed = hidden(spark, ["4111 1111 1111 1111", "4111 1111 1111 1111 12/27"])
+    assert followed == alone + " 12/27"
+
+
+def test_dates_with_the_month_first(spark):
+    dates = [f"{m:02}/{d:02}/{y}" for y in (1999, 2000) for m in range(1, 13) for d in range(1, 29)] + ["12/31/1999", "02/29/2000"]
+    got = hidden(spark, dates)
+    assert len(set(got)) == len(dates) and sum(a == b for a, b in zip(dates, got)) < 3
+    for old, new in zip(dates, got):
+        a, b, year = map(int, new.split("/"))
+        assert 1900 <= year < 2100 and (a <= 12 < b if int(old[3:5]) > 12 else b <= 12 and a <= 31)
+
+
+def test_international_phone_numbers(spark):
+    phones = ["+14155550123", "+44 20 7946 0958", "+49 30 1234567", "+44 (0)20 7946 0958", "+33 1 99 00 12 34", "+358-9-1234567"]
+    for old, new in zip(phones, hidden(spark, [f"call {p}, or {p}." for p in phones])):
+        a, b = re.fullmatch(r"call (.*), or (.*)\.", new).groups()
+        assert a == b != old and re.sub(r"\d", "9", a) == re.sub(r"\d", "9", old)
+        assert a[:2] == old[:2]
+    mixed = hidden(spark, ["+44 20 7946 0958 4111 1111 1111 1111", "+14155550123 2024-02-29"])
+    assert "7946 0958" not in mixed[0] and "1111 1111" not in mixed[0] and "2024-02-29" not in mixed[1]
+
+
 # Vector search
 
 def test_search_equals_brute_force(spark):
