@@ -31,7 +31,13 @@ COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{
 CARD = rf"(?<!\d)\d(?:\d|[ -](?!{ADDRESS}|{DATE}|{PHONE}|{SOCIAL})\d){{12,}}+"
 # One group of digits, or groups of four and more of which only the last may be shorter; no card starts with a year.
 CARD_GROUPS = r"^[ -]?(?=(?:[ -]?\d){13,19}$)(?!(?:19|20)\d\d[ -])(?:\d{4,}[ -])*\d+$"
-CREDENTIAL = r"AKIA[0-9A-Z]{16}|(?<=(?:password|passwd|secret|token|key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9_-]{8,}"
+# Words such as "turkey" end in "key" as well, so only some names may stand right before it.
+SECRET_NAME = (r"(?i:password|passwd|secret|token|(?<![a-z0-9])(?:(?:access|account|api|app|auth|client|db|host|license|master|pass"
+               r"|private|secret|service|session|ssh|user)[_-]?)?key) {0,2}[=:] {0,2}")
+# A secret is in quotes, has digits, or is assigned to a password. The first two conditions are there for speed.
+CREDENTIAL = (r"AKIA[0-9A-Z]{16}|(?<=[=: \"'])(?=[A-Za-z0-9_-]{8})"
+              rf"(?:(?<={SECRET_NAME}[\"'])[A-Za-z0-9_-]+(?=[\"'])|(?=[A-Za-z_-]*\d)(?<={SECRET_NAME}[\"']?)[A-Za-z0-9_-]+"
+              r"|(?<=(?i:password|passwd) {0,2}= {0,2})[A-Za-z0-9_-]+)")
 PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, ABROAD, SOCIAL, CARD, CREDENTIAL])
 
 FIRST_DAY = "1900-01-01"

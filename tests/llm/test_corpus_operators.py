@@ -158,6 +158,19 @@ def test_international_phone_numbers(spark):
     assert "7946 0958" not in mixed[0] and "1111 1111" not in mixed[0] and "2024-02-29" not in mixed[1]
 
 
+def test_words_after_a_colon_stay(spark):
+    kept = ["The key: persistence", "turkey: delicious", "the secret: friendship", "monkey: \"chimpanzee\"", "donkey: area51base"]
+    assert hidden(spark, kept) == kept
+
+
+def test_credentials_are_hidden(spark):
+    secrets = ["key: a1b2c3d4e5", "token = \"abcdefghij\"", "api_key=sk12345678", "apikey: 12ab34cd56", "secret='qwertyuiop'",
+               "password: hunter2hunter2", "password=letmeinplease", "TOKEN = \"0badc0ffee0badc0\""]
+    for old, new in zip(secrets, hidden(spark, secrets)):
+        name, value = re.fullmatch(r"(\w+ ?[:=] ?[\"']?)(\w+)[\"']?", old).groups()
+        assert new.startswith(name) and value not in new and len(new) == len(old), (old, new)
+
+
 # Vector search
 
 def test_search_equals_brute_force(spark):
