@@ -44,8 +44,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about ``chunk_bytes`` bytes.
+def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES,
+                chunk_rows: int = 1 << 30) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of rows of about ``chunk_bytes`` bytes and at most ``chunk_rows`` rows.
 
     Yields (first row, row after the last, bytes, offsets); nulls count as empty. A text
     longer than the limit is a chunk of its own and is never cut.
@@ -59,26 +60,37 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + chunk_bytes, side="right")) - 1
-        end = min(max(end, row + 1), len(column))
+        end = min(max(end, row + 1), row + chunk_rows, len(column))
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and for every text (plus one) the index of its first word."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every maximal run of bytes that are no separators; no run crosses two texts."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    inside = ~separator[data]
     breaks = np.zeros(len(data) + 1, dtype=bool)
     breaks[offsets] = True
     before = np.concatenate(([True], ~inside[:-1]))
     after = np.concatenate((~inside[1:], [True]))
-    starts = np.flatnonzero(inside & (before | breaks[:-1]))
-    ends = np.flatnonzero(inside & (after | breaks[1:])) + 1
+    return np.flatnonzero(inside & (before | breaks[:-1])), np.flatnonzero(inside & (after | breaks[1:])) + 1
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of ``values`` (bytes, or hashes of smaller parts), by content and length."""
+    if not len(values):
+        return np.zeros(len(starts), np.uint64)
     sums = np.concatenate((np.zeros(1, np.uint64),
-                           np.cumsum(LOWER[data].astype(np.uint64) * _power_table(BASE, len(data)))))
-    hashes = (sums[ends] - sums[starts]) * _power_table(BASE_INVERSE, len(data))[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
+                           np.cumsum(values.astype(np.uint64) * _power_table(BASE, len(values)))))
+    at = np.minimum(starts, len(values) - 1)
+    return mix((sums[ends] - sums[starts]) * _power_table(BASE_INVERSE, len(values))[at] + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for every text (plus one) the index of its first word."""
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(LOWER[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
