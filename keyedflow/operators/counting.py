@@ -3,12 +3,12 @@ their changelog replays, top-k, and the table a counts changelog describes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.payloads import long_from_bytes
 from keyedflow.functions.text import lowered_line, split_lowered, utf8_text
-from keyedflow.operators.ordering import running_sums, time_chunk
+from keyedflow.operators.ordering import offset_chunk, running_sums, time_chunk
 from keyedflow.sources.topics import distinct_records
 
 
@@ -204,3 +204,55 @@ def update_feed(topic: DataFrame, commit_seconds: int = 30) -> DataFrame:
     w = Window.partitionBy("word").orderBy("interval").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per.select("word", F.timestamp_micros((F.col("interval") + 1) * width).alias("flushed_at"),
                       F.sum("merged").over(w).alias("count"), "merged")
+
+
+def counter_totals(topic: DataFrame, chunk_offsets: int = 100_000) -> DataFrame:
+    """word, total, restarts of a counts topic whose counters lost their state from time to time.
+
+    Per word and partition, in offset order, a count at or above the one before adds the difference; a lower
+    one is a restart and adds itself. Producer retries, tombstones and values of other than 8 bytes are
+    ignored. Each offset block is summed up as its first and last count, the rises and the restarts
+    in between; the blocks are then joined in order, so no task holds a whole partition.
+    """
+    usable = distinct_records(topic.where(F.col("key").isNotNull() & (F.octet_length("value") == 8)), ["key", "value", "timestamp"])
+    once = usable.groupBy("topic", "partition", "key", "value", "timestamp").agg(F.min("offset").alias("offset"))
+    counts = once.select(utf8_text("key").alias("word"), "partition", "offset", long_from_bytes("value").alias("count"),
+                         offset_chunk("offset", chunk_offsets).alias("chunk"))
+    wide = lambda c: F.col(c).cast("decimal(38,0)")
+
+    def rise(before: str, now: str) -> Column:
+        return F.when(F.col(now) >= F.col(before), wide(now) - wide(before)).otherwise(wide(now))
+
+    inside = Window.partitionBy("word", "partition", "chunk").orderBy("offset")
+    steps = counts.withColumn("before", F.lag("count").over(inside))
+    blocks = steps.groupBy("word", "partition", "chunk").agg(
+        F.min_by("count", "offset").alias("first"), F.max_by("count", "offset").alias("last"),
+        F.coalesce(F.sum(F.when(F.col("before").isNotNull(), rise("before", "count"))), F.lit(0)).alias("rises"),
+        F.count_if(F.col("count") < F.col("before")).alias("restarts"))
+    joined = blocks.withColumn("before", F.lag("last").over(Window.partitionBy("word", "partition").orderBy("chunk")))
+    entry = F.when(F.col("before").isNull(), wide("first")).otherwise(rise("before", "first"))
+    return joined.groupBy("word").agg(F.sum(F.col("rises") + entry).cast("long").alias("total"),
+                                      (F.sum("restarts") + F.count_if(F.col("first") < F.col("before"))).alias("restarts"))
+
+
+def word_bursts(topic: DataFrame, min_count: int = 10, min_lift: float = 2, baseline_days: int = 7) -> DataFrame:
+    """day, word, count, baseline_count, lift of words whose share of a day's tokens jumped.
+
+    The baseline is the calendar days before, all of which must have tokens. A word bursts with at least
+    ``min_count`` tokens and ``min_lift`` times its share of the baseline; lift is null for new words.
+    """
+    recs = distinct_records(topic.where(F.col("value").isNotNull()), ["timestamp", "value"])
+    daily = line_words(recs.select(F.to_date("timestamp").alias("day"), "value"), ("day",)).groupBy("day", "word").agg(
+        F.count(F.lit(1)).alias("count"))
+    number = F.unix_date("day")
+    before = Window.partitionBy("word").orderBy(number).rangeBetween(-baseline_days, -1)
+    words = daily.withColumn("baseline_count", F.coalesce(F.sum("count").over(before), F.lit(0))).where(F.col("count") >= min_count)
+    totals = daily.groupBy("day").agg(F.sum("count").alias("tokens"))
+    later = F.explode(F.transform(F.sequence(F.lit(1), F.lit(baseline_days)), lambda k: F.date_add(F.col("day"), k)))
+    baselines = totals.select(later.alias("day"), F.col("tokens").alias("t")).groupBy("day").agg(
+        F.sum("t").alias("baseline_tokens"), F.count(F.lit(1)).alias("days")).where(F.col("days") == baseline_days)
+    judged = words.join(totals.join(baselines, "day"), "day")
+    share = F.col("count").cast("double") * F.col("baseline_tokens")
+    usual = F.col("baseline_count").cast("double") * F.col("tokens")
+    lift = (F.col("count") / F.col("tokens")) / F.nullif(F.col("baseline_count") / F.col("baseline_tokens"), F.lit(0.0))
+    return judged.where(share >= min_lift * usual).select("day", "word", "count", "baseline_count", lift.alias("lift"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import utf8_text
+from keyedflow.operators.ordering import time_chunk
 from keyedflow.sources.topics import distinct_records
 
 PAIR_COLUMNS = ["left_partition", "left_offset", "right_partition", "right_offset", "key", "value", "timestamp"]
@@ -97,3 +98,25 @@ def pair_grace_sweep(pairs: DataFrame, lateness: DataFrame, graces=GRACE_STEPS)
     out = counts.select("pairs", F.inline(rows))
     return out.select("grace_seconds", "pairs", "pairs_lost",
                       F.when(F.col("pairs") > 0, F.col("pairs_lost") / F.col("pairs")).cast("double").alias("share_lost"))
+
+
+def latest_before(rows: DataFrame, window_seconds: int, chunk_seconds: int = 3_600) -> DataFrame:
+    """For each left row the latest right row of its key that is at most ``window_seconds`` older.
+
+    ``rows`` holds both sides: ``is_left``, ``key`` and ``at`` (not null), ``tie`` (an orderable
+    value; at equal times the greatest wins), and the structs ``left`` and ``right``. A right row at the
+    left row's own time counts. Returns ``key``, ``at``, ``left`` and ``right``, null where there is none.
+
+    The order is cut into time chunks, so a hot key is spread over many tasks: a window looks back
+    within the chunk, and each chunk's latest right row is handed on to the chunks after it.
+    """
+    mine = rows.withColumn("chunk", time_chunk("at", chunk_seconds)).withColumn(
+        "seen", F.when(~F.col("is_left"), F.struct("at", "tie", "right")))
+    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    handed = mine.groupBy("key", "chunk").agg(F.max("seen").alias("top")).select(
+        "key", "chunk", F.last("top", ignorenulls=True).over(earlier).alias("handed"))
+    so_far = Window.partitionBy("key", "chunk").orderBy("at", "is_left", "tie").rowsBetween(Window.unboundedPreceding, 0)
+    best = F.coalesce(F.last("seen", ignorenulls=True).over(so_far), F.col("handed"))
+    found = mine.join(handed, ["key", "chunk"]).withColumn("best", best).where("is_left")
+    near = F.col("best.at") >= F.col("at") - F.make_dt_interval(secs=F.lit(window_seconds))
+    return found.select("key", "at", "left", F.when(near, F.col("best.right")).alias("right"))

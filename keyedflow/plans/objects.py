@@ -66,3 +66,10 @@ def object_latest(spark: SparkSession, tables_dir: str, table_dir: str | None =
 def key_id_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted object records whose key differs from their payload id."""
     return objects.key_id_mismatch(read_table(spark, tables_dir, "object_records"))
+
+
+def object_history(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The names every object id had and from when until when, kept as a history table.
+    Processing the same records again leaves the table unchanged."""
+    table_dir = table_dir or new_run_dir(spark, "object-history")
+    return objects.merge_history(spark, read_table(spark, tables_dir, "object_records"), table_dir)

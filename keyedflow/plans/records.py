@@ -113,3 +113,8 @@ def key_partition(spark: SparkSession, tables_dir: str, n: int = 4, out_dir: str
     back = write_and_read(spark, placed, os.path.join(out_dir, "routed"), ["target"])
     return back.select("partition", "offset", utf8_text("key").alias("key"),
                        F.col("target").cast("int").alias("target"))
+
+
+def counter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word's true total from a counts topic whose counter was restarted, and how often it was."""
+    return counting.counter_totals(read_table(spark, tables_dir, "count_updates"))

@@ -9,11 +9,17 @@ read per micro-batch (all available files in one batch when not given).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyedflow.functions.objects import STRICT_JSON
+from keyedflow.operators.objects import merge_current
 from keyedflow.session import new_run_dir
-from keyedflow.sources.topics import table_path
-from keyedflow.streaming import jobs
+from keyedflow.sources.topics import read_table, table_path
+from keyedflow.streaming import jobs, live
+from keyedflow.streaming.runner import finish, table_stream
 
 
 def _glob(table: str) -> str:
@@ -73,3 +79,43 @@ def resumable_scan(spark: SparkSession, tables_dir: str, max_records: int = SCAN
     """The text-line topic consumed in committed steps of at most max_records."""
     return jobs.resumable_scan(spark, table_path(tables_dir, "text_lines"), new_run_dir(spark, "resumable-scan"),
                                max_records)
+
+
+def language_word_count_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whole words of any script counted per language over a running text stream."""
+    run = new_run_dir(spark, "language-words")
+    texts = table_stream(spark, tables_dir, "documents", max_files_per_trigger)
+    finish(live.count_words(texts, run, live.unicode_words("text"), {"lang": F.col("lang")}))
+    return live.current_word_counts(spark, run)
+
+
+def purchase_attribution_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each purchase with the user's latest click of the day before it, over running event streams."""
+    run = new_run_dir(spark, "attribution")
+    events = [table_stream(spark, tables_dir, "events", max_files_per_trigger) for _ in range(2)]
+    purchases = events[0].where("event_type = 'purchase'").select("event_id", "user_id", "ts")
+    field = F.from_json("props", "k BIGINT", {k: v for k, v in STRICT_JSON.items() if not k.startswith("column")})["k"]
+    clicks = events[1].where("event_type = 'click'").select("event_id", "user_id", "ts", field.alias("k"))
+    finish(live.attribute(purchases, clicks, run, "user_id", "ts", ["event_id", "k"]))
+    return live.attributed(spark, run, lambda purchase, click: [
+        purchase["event_id"].alias("purchase_id"), purchase["user_id"].alias("user_id"), click["event_id"].alias("click_id"),
+        ((F.unix_micros(purchase["ts"].cast("timestamp")) - F.unix_micros(click["ts"].cast("timestamp"))) / 1e6).alias("seconds"),
+        click["k"].alias("k")])
+
+
+def event_names_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every event with the current name of the object that its user id names."""
+    run = new_run_dir(spark, "event-names")
+    table = os.path.join(run, "current-objects")
+    merge_current(spark, read_table(spark, tables_dir, "object_records"), table)
+    events = table_stream(spark, tables_dir, "events", max_files_per_trigger).select("event_id", "user_id", "event_type")
+    finish(live.look_up(events, os.path.join(table, "objects", "version=0"), run, F.col("user_id").cast("string"),
+                        {"object_name": F.col("name"), "known": F.col("known")}))
+    return live.looked_up(spark, run)
+
+
+def topic_archive(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The text-line topic archived by day as it arrives; what each day and partition of the archive holds."""
+    run = new_run_dir(spark, "text-line-archive")
+    finish(live.archive(table_stream(spark, tables_dir, "text_lines", max_files_per_trigger), run))
+    return live.archive_report(live.archived(spark, run))

@@ -75,3 +75,8 @@ def word_count_update_feed(spark: SparkSession, tables_dir: str, commit_seconds:
 def source_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, tokens and distinct words per text-line source and day."""
     return counting.source_activity(read_table(spark, tables_dir, "text_lines"))
+
+
+def word_bursts(spark: SparkSession, tables_dir: str, min_count: int = 10, min_lift: float = 2) -> DataFrame:
+    """Words whose share of a day's tokens is at least ``min_lift`` times that of the week before."""
+    return counting.word_bursts(read_table(spark, tables_dir, "text_lines"), min_count, min_lift)

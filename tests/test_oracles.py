@@ -1,5 +1,6 @@
 """Each query with reference SQL beside its code is compared with DuckDB running that SQL."""
 
+import datetime as dt
 import glob
 import importlib
 import math
@@ -28,6 +29,8 @@ def _value(v):
         return None
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, dt.date):
+        return str(v)
     if isinstance(v, float):
         return int(v) if v.is_integer() else round(v, 9)
     return v
