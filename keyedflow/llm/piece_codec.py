@@ -7,7 +7,7 @@ text again gives back exactly the two), otherwise try the next shorter match, an
 piece when none fits. A bit field of positions that are known to fail keeps this linear.
 
 No piece holds a space mark after another character, so a text falls apart into words that
-are encoded once per task and then looked up. Runs of space marks, whose pieces all have the
+are encoded once and then looked up, by encoding and by digests alike. Runs of space marks, whose pieces all have the
 same rank, are merged directly.
 """
 
@@ -22,14 +22,18 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyedflow.llm.wordhash import list_column
+
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-CACHED_WORDS = 400_000
+# Encoded words are kept in two tables of this size; when the newer is full it replaces the older.
+CACHED_WORDS = 200_000
 
 
 def _replace_one_byte(error: UnicodeError) -> tuple[str, int]:
@@ -62,14 +66,16 @@ class PieceCodec:
                 self.rank[piece] = -library.get_score(i)
                 self.surface.append(piece.replace(SPACE, " ").encode())
         self.matcher = ahocorasick.Automaton()
-        self.shorter: dict[str, list[str]] = {}
+        self.shorter: dict[str, str | None] = {}
         # Pieces that merging never produces cannot be part of an encoding.
         for piece in self.ids:
             if len(piece) == 1 or (piece.strip(SPACE) and self._merge(piece) == [piece]):
                 self.matcher.add_word(piece, piece)
         self.matcher.make_automaton()
         self.compatible = lru_cache(maxsize=1 << 20)(self._compatible)
+        self.foreign = re.compile("[^" + re.escape("".join(p for p in self.ids if len(p) == 1)) + "]")
         self.words: dict[str, tuple[int, str, bytes]] = {}
+        self.older: dict[str, tuple[int, str, bytes]] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Pieces of ``text`` by merging the best-ranked pair, leftmost first, until none is left."""
@@ -97,40 +103,35 @@ class PieceCodec:
         return [p for p in parts if p is not None]
 
     def _compatible(self, left: str, right: str) -> bool:
-        return self._merge(left + right) == [left, right]
+        joined = left + right
+        return joined not in self.rank and self._merge(joined) == [left, right]
 
     def _known(self, text: str) -> list[str]:
         """Pieces of a text whose characters are all pieces themselves."""
-        longest: list[str] = [""] * len(text)
-        for end, piece in self.matcher.iter(text):
-            start = end - len(piece) + 1
-            if len(piece) > len(longest[start]):
-                longest[start] = piece
-        failed = bytearray(len(text) + 1)
+        longest, compatible, end = self.matcher.iter_long, self.compatible, len(text)
+        failed = bytearray(end + 1)
         pieces: list[str] = []
         at = 0
-        piece: str | None = longest[0]
-        while at < len(text):
-            while piece is not None:
-                if not failed[at + len(piece)] and (not pieces or self.compatible(pieces[-1], piece)):
+        while at < end:
+            piece: str | None = next(longest(text, at))[1]
+            while True:
+                while piece is not None and (failed[at + len(piece)] or (pieces and not compatible(pieces[-1], piece))):
+                    piece = self._next_shorter(piece)
+                if piece is not None:
                     break
-                piece = self._next_shorter(piece)
-            if piece is None:
                 failed[at] = 1
                 last = pieces.pop()
                 at -= len(last)
                 piece = self._next_shorter(last)
-            else:
-                pieces.append(piece)
-                at += len(piece)
-                piece = longest[at] if at < len(text) else None
+            pieces.append(piece)
+            at += len(piece)
         return pieces
 
     def _next_shorter(self, piece: str) -> str | None:
-        for end in range(len(piece) - 1, 0, -1):
-            if piece[:end] in self.matcher:
-                return piece[:end]
-        return None
+        """The longest piece that ``piece`` begins with and that is shorter."""
+        if piece not in self.shorter:
+            self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.matcher), None)
+        return self.shorter[piece]
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a run of space marks followed by other characters."""
@@ -140,13 +141,13 @@ class PieceCodec:
         run = max(spaces - 1, 0)
         known: list[str] = []
         start = 0
-        for k in range(len(text) + 1):
-            if k == len(text) or text[k] not in self.ids:
-                if k > start:
-                    known += self._known(text[start:k])
-                if k < len(text):
-                    known.append(text[k])
-                start = k + 1
+        for other in self.foreign.finditer(text):
+            if other.start() > start:
+                known += self._known(text[start:other.start()])
+            known.append(other.group())
+            start = other.end()
+        if start < len(text):
+            known += self._known(text[start:])
         if spaces and known[0] == SPACE:
             run, known = run + 1, known[1:]
         if run:
@@ -158,10 +159,31 @@ class PieceCodec:
                 ids += [self.byte_ids[b] for b in piece.encode()]
         return ids
 
+    def _look_up(self, text: str) -> list[tuple[int, str, bytes]]:
+        """For each word of a text the number of its ids, the ids joined by commas, and the bytes they stand for."""
+        words, found = self.words, []
+        for word in WORD.findall((SPACE + text).replace(" ", SPACE)) if text else []:
+            known = words.get(word)
+            if known is None:
+                known = self.older.get(word)
+                if known is None:
+                    ids = self.encode_word(word)
+                    known = (len(ids), ",".join(map(str, ids)), b"".join([self.surface[i] for i in ids]))
+                if len(word) <= 64:
+                    if len(words) >= CACHED_WORDS:
+                        self.older, self.words = words, {}
+                        words = self.words
+                    words[word] = known
+            found.append(known)
+        return found
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without begin or end ids."""
-        marked = (SPACE + text).replace(" ", SPACE) if text else ""
-        return [i for word in WORD.findall(marked) for i in self.encode_word(word)]
+        return self.id_array(text).tolist()
+
+    def id_array(self, text: str) -> np.ndarray:
+        written = ",".join([known[1] for known in self._look_up(text)])
+        return np.fromstring(written, dtype=np.int32, sep=",") if written else np.zeros(0, np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of ids; bytes that are not UTF-8 become one replacement character each."""
@@ -173,22 +195,10 @@ class PieceCodec:
 
     def digest(self, text: str) -> tuple[int, str, str]:
         """Number of ids, SHA-256 of the ids joined by commas, SHA-256 of the decoded text."""
-        words = self.words
-        count, written, surfaces = 0, [], []
-        for word in WORD.findall((SPACE + text).replace(" ", SPACE)) if text else []:
-            known = words.get(word)
-            if known is None:
-                ids = self.encode_word(word)
-                known = (len(ids), ",".join(map(str, ids)), b"".join([self.surface[i] for i in ids]))
-                if len(word) <= 64:
-                    if len(words) >= CACHED_WORDS:
-                        words.clear()
-                    words[word] = known
-            count += known[0]
-            written.append(known[1])
-            surfaces.append(known[2])
-        decoded = self._text(b"".join(surfaces))
-        return (count, hashlib.sha256(",".join(written).encode()).hexdigest(),
+        found = self._look_up(text)
+        count, written = sum(known[0] for known in found), ",".join([known[1] for known in found])
+        decoded = self._text(b"".join([known[2] for known in found]))
+        return (count, hashlib.sha256(written.encode()).hexdigest(),
                 hashlib.sha256(decoded.encode()).hexdigest())
 
 
@@ -211,7 +221,8 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text") -> Da
         at = codec(model)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_column)).to_pylist()
-            ids = pa.array([at.encode(t or "") for t in texts], pa.list_(pa.int32()))
+            found = [at.id_array(t or "") for t in texts]
+            ids = list_column(np.concatenate([np.zeros(0, np.int32), *found]), np.array([len(f) for f in found], np.int64), pa.int32())
             kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n != "ids"]
             yield pa.RecordBatch.from_arrays([*[c for _, c in kept], ids], names=[*[n for n, _ in kept], "ids"])
 
