@@ -7,8 +7,8 @@
 3. A linear scorer over hashed word features learns those probabilities and scores all
    documents, also those on which few heuristics vote.
 
-The scorer is fitted on about ``fit_rows`` documents chosen by a hash of their text; vote
-counts and scores cover every document. Null and empty texts, and texts without words, score
+The scorer is fitted on about ``fit_texts`` different texts chosen by their hash (all, if there are
+fewer), so copies have no say in the sample; vote counts and scores cover every document. Null and empty texts, and texts without words, score
 0 and are not kept. Repeated rows get equal scores.
 """
 
@@ -46,6 +46,11 @@ def _repeats(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return seen
 
 
+def chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of rows small enough that their feature table takes a few megabytes."""
+    return text_chunks(column, 1 << 18, 1_000)
+
+
 def describe(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Votes (rows x heuristics, -1 bad, 1 good), hashed features (rows x buckets), word counts."""
     rows = len(offsets) - 1
@@ -137,30 +142,32 @@ def fit_scorer(features: np.ndarray, target: np.ndarray, steps: int = 400, penal
     return w
 
 
-def score_quality(docs: DataFrame, text_column: str = "text", fit_rows: int = 10_000) -> DataFrame:
+def score_quality(docs: DataFrame, text_column: str = "text", fit_texts: int = 10_000) -> DataFrame:
     """Add ``quality_score`` (0 to 1) and ``quality_keep`` (score of 0.5 or more) to the documents."""
-    spark = docs.sparkSession
-    stored = Stored(spark, "quality")
+    stored = Stored(docs.sparkSession, "quality")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = 3 ** np.arange(HEURISTICS)
         for batch in batches:
-            sampled = np.array(batch.column(1).to_pylist(), dtype=bool)
-            for start, end, data, offsets in text_chunks(batch.column(0)):
+            chosen = batch.schema.names == ["t", "chosen"]
+            for _, _, data, offsets in chunks(batch.column(0)):
                 votes, features, counts = describe(data, offsets)
-                chosen = sampled[start:end]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.where(counts > 0, (votes + 1) @ powers, -1), pa.int64()),
-                    pa.array([f.astype(np.float32).tobytes() if c else None for f, c in zip(features, chosen)], pa.binary()),
-                ], names=["pattern", "features"])
+                codes = np.where(counts > 0, (votes + 1) @ powers, -1)
+                if chosen:
+                    yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array([f.tobytes() for f in features.astype(np.float32)])],
+                                                     names=["pattern", "features"])
+                else:
+                    values, n = np.unique(codes, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(values, pa.int64()), pa.array(n, pa.int64())], names=["pattern", "count"])
 
     text = F.col(text_column).cast("string")
-    total = max(1, docs.count())
-    chosen = F.pmod(F.xxhash64(text), F.lit(1_000_003)) < F.lit(int(1_000_003 * min(1.0, fit_rows / total)))
-    voted = stored(docs.select(text.alias("t"), F.coalesce(chosen, F.lit(False)).alias("chosen"))
-                   .mapInArrow(vote, "pattern long, features binary")).where("pattern >= 0")
-    table = voted.groupBy("pattern").count().collect()
-    sample = voted.where("features is not null").limit(2 * fit_rows).collect()
+    table = (docs.select(text.alias("t")).mapInArrow(vote, "pattern long, count long").where("pattern >= 0")
+             .groupBy("pattern").agg(F.sum("count").alias("count")).collect())
+    place = F.xxhash64(text)
+    texts = docs.agg(F.approx_count_distinct(place)).first()[0]
+    part = F.pmod(place, F.lit(1_000_003)) < F.lit(int(1_000_003 * min(1.0, fit_texts / max(1, texts))) + 1)
+    drawn = docs.where(part & text.isNotNull()).select(text.alias("t"), place.alias("chosen")).dropDuplicates(["chosen"])
+    sample = stored(drawn.mapInArrow(vote, "pattern long, features binary")).where("pattern >= 0").collect()
     weights, usual = None, 0.0
     if table and sample:
         digits = lambda codes: np.array(codes)[:, None] // 3 ** np.arange(HEURISTICS) % 3 - 1
@@ -175,7 +182,7 @@ def score_quality(docs: DataFrame, text_column: str = "text", fit_rows: int = 10
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.zeros(batch.num_rows)
-            for start, end, data, offsets in text_chunks(batch.column("_text")):
+            for start, end, data, offsets in chunks(batch.column(place_of_text)):
                 _, features, counts = describe(data, offsets)
                 if weights is not None:
                     # Few words say little: their score leans towards the share of good texts.
@@ -183,14 +190,14 @@ def score_quality(docs: DataFrame, text_column: str = "text", fit_rows: int = 10
                     logit = trust * (features @ weights[:-1] + weights[-1]) + (1 - trust) * usual
                     value = 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
                     scores[start:end] = np.where(counts > 0, value, 0)
-            kept = batch.drop_columns(["_text"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores), pa.array(scores >= 0.5)],
-                                             names=[*kept.schema.names, "quality_score", "quality_keep"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(scores >= 0.5)],
+                                             names=[*batch.schema.names, "quality_score", "quality_keep"])
 
     own = docs.drop("quality_score", "quality_keep")
+    place_of_text = own.columns.index(text_column)
     schema = T.StructType([*own.schema.fields, T.StructField("quality_score", T.DoubleType()),
                            T.StructField("quality_keep", T.BooleanType())])
-    return own.withColumn("_text", text).mapInArrow(score, schema)
+    return own.mapInArrow(score, schema)
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:

@@ -47,6 +47,12 @@ def test_quality_of_odd_rows(spark):
     assert quality.score_quality(df.limit(0)).collect() == []
 
 
+def test_copies_of_one_good_text_are_kept(spark):
+    text = "The river was calm in the morning, and we walked along it for an hour. It was good to be out. Then it got late, and the road to town was dark."
+    df = spark.range(60_000).selectExpr("id as doc_id", f"'{text}' as text", "1 as _text")
+    assert quality.score_quality(df).where("not quality_keep").count() == 0
+
+
 # Mixing
 
 def test_each_source_stays_within_one_block():
