@@ -5,8 +5,8 @@ contain an n-gram. A text's language is the one that most of its n-grams belong
 each count is corrected for the filter's false positives.
 
 An n-gram belongs to a language when it is at least a quarter as frequent there as in the
-language where it is most frequent. N-grams are learned from about ``fit_rows`` labelled texts
-per language, chosen by a hash of the text. A null text, and one without a letter, gets
+language where it is most frequent. N-grams are learned from about ``fit_texts`` different labelled
+texts per language (all, if there are fewer), chosen by a hash of the text. A null text, and one without a letter, gets
 ``und`` with score 0; a text with letters but no known n-gram gets the most frequent language.
 """
 
@@ -82,15 +82,17 @@ class LanguageFilter:
 
 
 def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
-                    fit_rows: int = 2_000) -> LanguageFilter | None:
+                    fit_texts: int = 2_000) -> LanguageFilter | None:
     """A filter of the languages in the labelled texts; None when there are none."""
     rows = labelled.where(F.col(lang_column).isNotNull())
-    sizes = {r[0]: r[1] for r in rows.groupBy(lang_column).count().collect()}
+    place = F.xxhash64(text_column)
+    found = rows.groupBy(lang_column).agg(F.count(F.lit(1)), F.approx_count_distinct(place)).collect()
+    sizes, different = {r[0]: r[1] for r in found}, {r[0]: max(1, r[2]) for r in found}
     if not sizes:
         return None
     languages = sorted(sizes, key=lambda name: (-sizes[name], name))
     spark = labelled.sparkSession
-    plan = spark.createDataFrame([(name, k, min(1.0, fit_rows / sizes[name])) for k, name in enumerate(languages)],
+    plan = spark.createDataFrame([(name, k, min(1.0, fit_texts / different[name])) for k, name in enumerate(languages)],
                                  "_lang string, k int, part double")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,9 +107,9 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), k)), pa.array(values.view(np.int64)),
                                                       pa.array(n)], names=["k", "gram", "n"])
 
-    part = F.pmod(F.xxhash64(text_column), F.lit(1_000_003)) / 1_000_003
-    chosen = (rows.select(F.col(lang_column).alias("_lang"), padded(F.col(text_column)).alias("t"), part.alias("at"))
-              .join(F.broadcast(plan), "_lang").where("at < part").select("k", "t"))
+    part = F.pmod(place, F.lit(1_000_003)) / 1_000_003
+    chosen = (rows.select(F.col(lang_column).alias("_lang"), padded(F.col(text_column)).alias("t"), part.alias("at"), place.alias("place"))
+              .join(F.broadcast(plan), "_lang").where("at < part").dropDuplicates(["k", "place"]).select("k", "t"))
     stored = Stored(spark, "languages")
     counted = stored(chosen.mapInArrow(count, "k long, gram long, n long").groupBy("k", "gram").agg(F.sum("n").alias("n")))
     totals = counted.groupBy("k").agg(F.sum("n").alias("total"))
@@ -124,22 +126,21 @@ def identify_languages(docs: DataFrame, known: LanguageFilter | None, text_colum
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            letters = np.array(batch.column("_letters").to_pylist(), dtype=bool)
+            letters = np.array(batch.column("letters").to_pylist(), dtype=bool)
             best, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for start, end, data, offsets in text_chunks(batch.column("_text")) if known else ():
+            for start, end, data, offsets in text_chunks(batch.column("t")) if known else ():
                 counts = sum(known.counts(*ngrams(data, offsets, size), end - start) for size in SIZES)
                 best[start:end] = counts.argmax(axis=1)
                 score[start:end] = counts.max(axis=1) / np.maximum(counts.sum(axis=1), 1e-9)
             names = [known.languages[k] if ok and known else UNKNOWN for k, ok in zip(best, letters)]
-            kept = batch.drop_columns(["_text", "_letters"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(names, pa.string()), pa.array(np.where(letters, score, 0))],
-                                             names=[*kept.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("own"), pa.array(names, pa.string()), pa.array(np.where(letters, score, 0))],
+                                             names=["own", "lang_pred", "score"])
 
     own = docs.drop("lang_pred", "score")
-    schema = T.StructType([*own.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     text = F.col(text_column).cast("string")
-    return (own.withColumn("_text", padded(text)).withColumn("_letters", F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
-            .mapInArrow(identify, schema))
+    rows = own.select(F.struct("*").alias("own"), padded(text).alias("t"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    schema = T.StructType([rows.schema["own"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(identify, schema).select("own.*", "lang_pred", "score")
 
 
 def document_languages(spark, tables_dir: str) -> DataFrame:

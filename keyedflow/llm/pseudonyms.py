@@ -10,12 +10,14 @@ empty.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 4
+KEY_SETTING = "keyedflow.pseudonyms.key"
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
@@ -203,8 +205,25 @@ def pseudonymize(text: Column, key: str) -> Column:
     return F.when(text.rlike("[0-9@=:]"), F.array_join(replaced, "")).otherwise(text)
 
 
-def pseudonymize_documents(docs: DataFrame, key: str = "keyedflow", text_column: str = "text") -> DataFrame:
-    """The documents with pseudonyms in their texts; ``n_chars``, if there, follows the new text."""
+def session_key(spark: SparkSession) -> str:
+    """The secret in the session setting ``keyedflow.pseudonyms.key``.
+
+    Whoever knows the key can undo the pseudonyms. Without the setting a random key is drawn and kept for
+    the session, so equal values are linked in all its results but not in those of other sessions.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
+
+
+def pseudonymize_documents(docs: DataFrame, key: str | None = None, text_column: str = "text") -> DataFrame:
+    """The documents with pseudonyms in their texts; ``n_chars``, if there, follows the new text.
+
+    ``key`` is the secret of the pseudonyms; without it that of the session is used (``session_key``).
+    """
+    key = key or session_key(docs.sparkSession)
     out = docs.withColumn(text_column, pseudonymize(F.col(text_column), key))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length(text_column).cast(docs.schema["n_chars"].dataType))

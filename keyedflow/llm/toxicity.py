@@ -185,19 +185,19 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_column: str = "tex
         reader = Restorer(restorer.value)
         for batch in batches:
             scores = np.full(batch.num_rows, min(rest, 0.49))
-            for start, end, data, offsets in text_chunks(_restored(batch.column("_text"), batch.column("_maybe"), reader)):
+            for start, end, data, offsets in text_chunks(_restored(batch.column("t"), batch.column("maybe"), reader)):
                 found, at = _signs(data, offsets)
                 if len(signs) and len(found):
                     place = np.minimum(np.searchsorted(signs, found.view(np.int64)), len(signs) - 1)
                     hit = signs[place] == found.view(np.int64)
                     np.maximum.at(scores, start + at[hit], shares[place[hit]])
-            kept = batch.drop_columns(["_text", "_maybe"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
-                                             names=[*kept.schema.names, "score", "predicted"])
+            yield pa.RecordBatch.from_arrays([batch.column("own"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
+                                             names=["own", "score", "predicted"])
 
     own = docs.drop("score", "predicted")
-    schema = T.StructType([*own.schema.fields, T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
-    return own.withColumn("_text", padded(text)).withColumn("_maybe", maybe).mapInArrow(score, schema)
+    rows = own.select(F.struct("*").alias("own"), padded(text).alias("t"), maybe.alias("maybe"))
+    schema = T.StructType([rows.schema["own"], T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
+    return rows.mapInArrow(score, schema).select("own.*", "score", "predicted")
 
 
 def document_toxicity(spark, tables_dir: str) -> DataFrame:
