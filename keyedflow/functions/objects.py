@@ -49,6 +49,12 @@ def ingest(value: Column | str) -> Column:
     keys = F.json_object_keys(text)
     unknown = F.exists(keys, lambda k: ~k.isin(*OBJECT_FIELDS))
 
+    def field_text(name: str) -> Column:
+        # The reader rewrites a negative zero and numbers beyond a double; their text is taken from the payload.
+        rewritten = texts[name].isin("0", "Infinity", "-Infinity", '"Infinity"', '"-Infinity"') & (F.schema_of_variant(fields[name]) != "STRING")
+        literals = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+        return F.when(rewritten, F.coalesce(F.try_element_at(literals, F.lit(-1)), texts[name])).otherwise(texts[name])
+
     def nested(c: Column) -> Column:
         s = F.schema_of_variant(c)
         return F.coalesce(s.startswith("OBJECT") | s.startswith("ARRAY"), F.lit(False))
@@ -61,8 +67,8 @@ def ingest(value: Column | str) -> Column:
              .when(unknown, F.lit(ERR_UNKNOWN))
              .when(nested(fields["id"]) | nested(fields["name"]), F.lit(ERR_NESTED)))
     ok = error.isNull()
-    return F.struct(ok.alias("accepted"), F.when(ok, texts["id"]).alias("id"),
-                    F.when(ok, texts["name"]).alias("name"), error.alias("error"))
+    return F.struct(ok.alias("accepted"), F.when(ok, field_text("id")).alias("id"),
+                    F.when(ok, field_text("name")).alias("name"), error.alias("error"))
 
 
 def export(obj: Column) -> Column:

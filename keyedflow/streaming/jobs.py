@@ -192,13 +192,19 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
         # sinks read the stored rows, and skip batches that only moved the watermark.
         b.write.mode("overwrite").parquet(batch_folder(out, i))
         stored = spark.read.parquet(batch_folder(out, i))
+        ends = _ends_before(spark, ends_out, i)
+
+        def save_ends(new: dict[int, int]) -> None:
+            spark.createDataFrame([(p, ends.get(p, 0) + new.get(p, 0)) for p in (0, 1)], "partition int, end long") \
+                .write.mode("overwrite").parquet(batch_folder(ends_out, i))
+
         if stored.isEmpty():
+            save_ends({})
             return
         if console:
             print_lines(pair_console_lines(stored))
         # Swapped pairs appended to the output topic: UTF-8 key 'left-right', value the join
         # key. Each partition goes on from the end that the last batch before this one left.
-        ends = _ends_before(spark, ends_out, i)
         placed = stored.withColumn("_p", F.pmod(F.xxhash64("key"), F.lit(2)).cast("int"))
         numbered = number_in_order(placed, ["_p"], ["timestamp", "left_partition", "left_offset", "right_partition",
                                                     "right_offset"], time_order_chunks(), "_o")
@@ -206,9 +212,7 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
         swapped = wire_rows(numbered, "pairs-output", utf8_bytes("key"), utf8_bytes("value"),
                             F.col("_p"), F.col("_o") + base, F.col("timestamp"))
         swapped.write.mode("overwrite").partitionBy("topic", "partition").parquet(batch_folder(topic_out, i))
-        new = {r["_p"]: r["n"] for r in placed.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect()}
-        spark.createDataFrame([(p, ends.get(p, 0) + new.get(p, 0)) for p in (0, 1)], "partition int, end long") \
-            .write.mode("overwrite").parquet(batch_folder(ends_out, i))
+        save_ends({r["_p"]: r["n"] for r in placed.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect()})
 
     # With several stateful operators Spark drops late rows by the watermark of the batch before
     # the last; this job needs the current one.
@@ -226,12 +230,10 @@ def windowed_pair_join(spark: SparkSession, source: str, glob_left: str, glob_ri
 
 
 def _ends_before(spark: SparkSession, folder: str, batch_id: int) -> dict[int, int]:
-    """End offset per partition after the last batch before ``batch_id`` that published records."""
-    known = _read_progress(spark, folder, keep_batch=True)
-    if known is None:
+    """End offset per partition after the batch before ``batch_id``; every batch leaves its own."""
+    if not batch_id:
         return {}
-    rows = known.where(F.col("batch") < batch_id).groupBy("partition").agg(F.max("end").alias("end"))
-    return {r["partition"]: r["end"] for r in rows.collect()}
+    return {r["partition"]: r["end"] for r in spark.read.parquet(batch_folder(folder, batch_id - 1)).collect()}
 
 
 def json_ingest(spark: SparkSession, source: str, glob: str, run_dir: str,
@@ -307,11 +309,10 @@ def resumable_scan(spark: SparkSession, source: str, run_dir: str, max_records:
     return spark.read.parquet(out).drop("batch")
 
 
-def _read_progress(spark: SparkSession, progress: str, keep_batch: bool = False) -> DataFrame | None:
+def _read_progress(spark: SparkSession, progress: str) -> DataFrame | None:
     """The committed positions so far, or None before the first commit."""
     try:
-        rows = spark.read.parquet(progress)
-        return rows if keep_batch else rows.drop("batch")
+        return spark.read.parquet(progress).drop("batch")
     except Exception as err:  # a missing folder means nothing was committed yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

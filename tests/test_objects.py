@@ -179,3 +179,9 @@ def test_mismatches_match_brute_force(spark, data_root):
             expected.add((r["partition"], r["offset"], key, oid))
     got = {(r["partition"], r["offset"], r["key"], r["id"]) for r in key_id_mismatch(spark.read.parquet(path)).collect()}
     assert got == expected
+
+
+def test_numbers_keep_their_text(spark):
+    payloads = ['{"id": -0, "name": 1e999}', '{"id": 0, "name": "Infinity"}', '{"id": 5, "id": -0, "name": -1e999}', '{"id": 12345678901234567890123, "name": "0"}']
+    rows = json_ingest(wire(spark, [("k", p, 0, n) for n, p in enumerate(payloads)])).orderBy("offset").collect()
+    assert [(r["id"], r["name"]) for r in rows] == [("-0", "1e999"), ("0", "Infinity"), ("-0", "-1e999"), ("12345678901234567890123", "0")]
