@@ -2,8 +2,8 @@
 
 These are the same readers and writers the jobs use on Parquet topic folders,
 pointed at a broker instead. The connector (spark-sql-kafka) must be on the
-classpath; the jobs accept any DataFrame in the wire schema, so a Kafka stream
-can replace a file stream unchanged.
+classpath. The batch operators and the jobs in ``keyedflow.streaming.live`` accept any DataFrame
+in the wire schema, so a Kafka table or stream can replace a file one.
 """
 
 from __future__ import annotations
