@@ -11,10 +11,12 @@ The join skips most of the work by relations between sets:
   blocks with one set are skipped whole, and a set in fewer than four blocks that it shares with
   others can have no link.
 * **Answers from a similar set.** In each list one set, the hub, is compared with the others.
-  For sets y, z with differences Dy, Dz to the hub, |y ^ z| = |Dy| + |Dz| - 2 |Dy & Dz|.
-  If y and z link but are not both linked to the hub, then Dy and Dz must share an n-gram.
-  So the members' links follow from their few differences to the hub; the sets are not
-  compared again. Members too far from the hub for that go to the next round with a new hub.
+  Its differences to them show which set is the most central one, and give the differences to
+  that centre without comparing sets again. For sets y, z with differences Dy, Dz to the centre,
+  |y ^ z| = |Dy| + |Dz| - 2 |Dy & Dz|. If y and z link but are not both linked to the centre,
+  Dy and Dz share an n-gram; what only one set of the group has or lacks bounds the sizes of the
+  sets it can link to. So few pairs are left around a centre, however large the group.
+  Members too far from the hub for that go to the next round with a new hub.
   Most of those share nothing but a common passage, so their lists are made anew from the
   first positions of each set when its n-grams are ordered from rare to frequent.
 
@@ -95,19 +97,18 @@ def _shared_lists(lists: DataFrame, shared: int) -> DataFrame:
     return lists.join(enough.select("s"), "s")
 
 
-def _rarest(tokens: DataFrame, within: list[str], first: Column) -> DataFrame:
-    """The ``first`` rarest tokens of each set that other sets hold too, counted ``within`` groups.
+def _rarest(tokens: DataFrame, first: Column) -> DataFrame:
+    """The ``first`` rarest tokens of each set, without those that no other set holds.
 
-    ``size`` is how many tokens a set has here; those that no other set holds are the rarest.
     When two sets both miss at most d of each other's tokens, the d + 1 rarest tokens of each
     have one in common.
     """
-    held = tokens.groupBy(*within, "token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    held = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     ordered = F.array_sort(F.collect_list(F.struct("sets", "token")))
-    left = F.greatest(first - F.col("size") + F.size("ordered"), F.lit(0))
-    return (tokens.join(held, [*within, "token"]).groupBy(*within, "s", "n", "size").agg(ordered.alias("ordered"))
-            .select(*within, "s", "n", F.explode(F.slice("ordered", F.lit(1), left.cast("int"))).alias("t"))
-            .select(*within, "s", "n", "t.token"))
+    left = F.greatest(first - F.col("n") + F.size("ordered"), F.lit(0))
+    return (tokens.join(held, "token").groupBy("s", "n").agg(ordered.alias("ordered"))
+            .select("s", "n", F.explode(F.slice("ordered", F.lit(1), left.cast("int"))).alias("t"))
+            .select("s", "n", "t.token"))
 
 
 def _size_blocks(lists: DataFrame, percent: int) -> DataFrame:
@@ -136,12 +137,12 @@ def _first_lists(known: DataFrame, percent: int) -> DataFrame:
 def _rare_lists(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Blocks of the lists of the rarest n-grams of the sets in ``lists``."""
     tokens = (lists.select("s").distinct().join(sets, "s")
-              .select("s", F.size("tokens").alias("n"), F.size("tokens").alias("size"), F.explode("tokens").alias("token")))
-    return _size_blocks(_rarest(tokens, [], F.col("n") - F.ceil(F.col("n") * percent / 100) + 1), percent)
+              .select("s", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
+    return _size_blocks(_rarest(tokens, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1), percent)
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Compare the sets of each pair (s, hub): whether they link, and how they differ."""
+    """Compare the sets of each pair (s, hub): whether they link, and what s has more and less than the hub."""
     hub_sets = sets.select(F.col("s").alias("hub"), F.col("tokens").alias("hub_tokens"))
     both, n, m = F.col("both"), F.col("n"), F.col("m")
     c = (100 - percent) / (100 + percent)
@@ -153,9 +154,88 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("linked", 100 * both >= percent * (n + m - both))
         # Beyond this distance a set cannot link to any set that is linked to the hub.
         .withColumn("near", (n + m - 2 * both) <= F.ceil(c * n * (1 + 2 / t + 1 / t ** 2)))
-        .select("s", "hub", "n", "linked", "near",
-                F.when(F.col("near"), F.concat(F.array_except("tokens", "hub_tokens"),
-                                               F.array_except("hub_tokens", "tokens"))).alias("diff")))
+        .select("s", "hub", "n", "m", "linked", "near",
+                F.when(F.col("near"), F.array_except("tokens", "hub_tokens")).alias("more"),
+                F.when(F.col("near"), F.array_except("hub_tokens", "tokens")).alias("less")))
+
+
+def _alike(apart: Column, n: str, m: str, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` n-grams link when ``apart`` n-grams are in one of them only."""
+    return apart * (100 + percent) <= (F.col(n) + F.col(m)) * (100 - percent)
+
+
+def _around_centres(near: DataFrame, percent: int, stored: Stored) -> DataFrame:
+    """Describe the sets near each hub by their differences to the most central of them.
+
+    The sum of a set's distances to all others follows from how many sets share each of its
+    differences to the hub, so the centre is found without comparing sets with one another.
+    Most sets of a group of edited copies link to its centre.
+    """
+    hubs = near.groupBy("hub").agg(F.count(F.lit(1)).alias("others"), F.first("m").alias("n"))
+    none = F.array().cast("array<long>")
+    group = near.select("hub", "s", "n", "linked", "more", "less").unionByName(
+        hubs.select("hub", F.col("hub").alias("s"), "n", F.lit(True).alias("linked"), none.alias("more"), none.alias("less")))
+    tokens = near.select("hub", "s", F.explode(F.concat("more", "less")).alias("token"))
+    held = tokens.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("sets"))
+    distance = (tokens.join(held, ["hub", "token"]).join(hubs.select("hub", "others"), "hub").groupBy("hub", "s")
+                .agg(F.sum(F.col("others") + 1 - 2 * F.col("sets")).alias("distance")))
+    best = distance.groupBy("hub").agg(F.min(F.struct("distance", "s")).alias("best"))
+    centres = (hubs.select("hub").join(best, "hub", "left")
+               .select("hub", F.when(F.col("best.distance") < 0, F.col("best.s")).otherwise(F.col("hub")).alias("s"))
+               .join(group, ["hub", "s"])
+               .select("hub", F.col("s").alias("centre"), F.col("n").alias("m"), F.col("more").alias("more_c"),
+                       F.col("less").alias("less_c"), F.col("linked").alias("hub_linked")))
+    return stored(
+        group.join(centres, "hub")
+        .select("hub", "s", "n", "m", "centre", F.col("linked").alias("by_hub"), "hub_linked",
+                F.concat(F.array_except("more", "more_c"), F.array_except("less_c", "less")).alias("more"),
+                F.concat(F.array_except("less", "less_c"), F.array_except("more_c", "more")).alias("less"))
+        .withColumn("linked", _alike(F.size("more") + F.size("less"), "n", "m", percent))
+        # Linked to the hub is as good where the hub is linked to the centre: the class is the same.
+        .withColumn("settled", F.col("linked") | (F.col("by_hub") & F.col("hub_linked"))))
+
+
+def _links_apart_from_centres(group: DataFrame, percent: int, stored: Stored) -> DataFrame:
+    """Links (a, b) of the sets that do not belong to their centre's class.
+
+    What only one set of the group has, or only one lacks, differs in each of its pairs. This
+    bounds the sizes of the sets it can link to, and most sets have none left.
+    """
+    open_groups = group.where("not settled").select("hub").distinct()
+    group = group.join(open_groups, "hub")
+    tokens = group.select("hub", "s", F.explode(F.concat(
+        F.transform("more", lambda x: F.struct(x.alias("token"), F.lit(True).alias("more"))),
+        F.transform("less", lambda x: F.struct(x.alias("token"), F.lit(False).alias("more"))))).alias("t")).select("hub", "s", "t.*")
+    held = tokens.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("sets"))
+    alone = F.col("sets") == 1
+    described = (tokens.join(held, ["hub", "token"]).groupBy("hub", "s")
+                 .agg(F.count_if(alone & F.col("more")).alias("own"), F.count_if(alone & ~F.col("more")).alias("lack"),
+                      F.array_sort(F.collect_list(F.when(~alone, F.struct("sets", "token")))).alias("ordered")))
+    most = F.floor(F.col("n") * (100 - percent) / (100 + percent) * (1 + 100 / percent)) + 1
+
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) * 100)
+
+    bounded = stored(
+        described.join(group.select("hub", "s", "n", "settled"), ["hub", "s"])
+        .withColumn("low", F.ceil((percent * F.col("n") + (100 + percent) * F.col("lack")) / 100))
+        .withColumn("high", F.floor((100 * F.col("n") - (100 + percent) * F.col("own")) / percent))
+        .where("low <= high and size(ordered) > 0")
+        .select("hub", "s", "n", "settled", "low", "high", step(F.col("n")).alias("step"),
+                F.slice("ordered", F.lit(1), F.greatest(most - F.col("own") - F.col("lack"), F.lit(0)).cast("int")).alias("ordered")))
+    asked = (bounded.where("not settled").withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
+             .join(bounded.select("hub", "step").distinct(), ["hub", "step"])
+             .select("hub", "step", "s", "n", "low", "high", F.explode("ordered.token").alias("token")))
+    others = bounded.select("hub", "step", F.explode("ordered.token").alias("token"),
+                            *[F.col(x).alias(f"{x}2") for x in ("s", "n", "low", "high")])
+    pairs = (asked.join(others, ["hub", "step", "token"])
+             .where("s <> s2 and n2 between low and high and n between low2 and high2")
+             .select("hub", "s", "s2").distinct())
+    y = group.select("hub", "s", "n", F.concat("more", "less").alias("diff"))
+    z = y.select("hub", *[F.col(x).alias(f"{x}2") for x in ("s", "n", "diff")])
+    apart = F.size("diff") + F.size("diff2") - 2 * F.size(F.array_intersect("diff", "diff2"))
+    return (pairs.join(y, ["hub", "s"]).join(z, ["hub", "s2"]).where(_alike(apart, "n", "n2", percent))
+            .select(F.col("s").alias("a"), F.col("s2").alias("b")))
 
 
 def _compare(lists: DataFrame, sets: DataFrame, percent: int, stored: Stored) -> tuple[DataFrame, DataFrame]:
@@ -167,22 +247,13 @@ def _compare(lists: DataFrame, sets: DataFrame, percent: int, stored: Stored) ->
     hubs = lists.join(degree, "s").groupBy("g").agg(F.max_by("s", rank).alias("hub"))
     members = stored(lists.join(hubs, "g").where("s <> hub"))
     compared = stored(_verify(members, sets, percent))
+    links = compared.where("linked").select(F.col("s").alias("a"), F.col("hub").alias("b"))
 
-    # Near sets around a hub that are not all linked to it: compare their differences to it.
+    # Near sets around a hub that are not all linked to it may link to one another.
     unsettled = compared.where("near and not linked").select("hub").distinct()
-    near = compared.where("near").join(unsettled, "hub")
-    most = F.floor(F.col("n") * (100 - percent) / (100 + percent) * (1 + 100 / percent)) + 1
-    shared = _rarest(near.select("hub", "s", "n", F.size("diff").alias("size"), F.explode("diff").alias("token")), ["hub"], most)
-    y = near.select("hub", "s", "n", "linked", "diff")
-    z = y.select("hub", *[F.col(x).alias(f"{x}2") for x in ("s", "n", "linked", "diff")])
-    pairs = (shared.join(near.select("hub", "s", "linked").where("not linked"), ["hub", "s"]).select("hub", "token", "s")
-             .join(shared.select("hub", "token", F.col("s").alias("s2")), ["hub", "token"])
-             .where("s <> s2").select("hub", "s", "s2").distinct())
-    apart = F.size("diff") + F.size("diff2") - 2 * F.size(F.array_intersect("diff", "diff2"))
-    derived = (pairs.join(y, ["hub", "s"]).join(z, ["hub", "s2"])
-               .where(apart * (100 + percent) <= (F.col("n") + F.col("n2")) * (100 - percent))
-               .select(F.col("s").alias("a"), F.col("s2").alias("b")))
-    links = compared.where("linked").select(F.col("s").alias("a"), F.col("hub").alias("b")).union(derived)
+    group = _around_centres(compared.where("near").join(unsettled, "hub"), percent, stored)
+    links = (links.union(group.where("linked and s <> centre").select("s", "centre"))
+             .union(_links_apart_from_centres(group, percent, stored)))
 
     rest = members.drop("far").join(compared.where("not linked").select("s", "hub", (~F.col("near")).alias("far")),
                                     ["s", "hub"]).select("g", "s", "far")
