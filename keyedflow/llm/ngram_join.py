@@ -167,24 +167,24 @@ def _alike(apart: Column, n: str, m: str, percent: int) -> Column:
 def _around_centres(near: DataFrame, percent: int, stored: Stored) -> DataFrame:
     """Describe the sets near each hub by their differences to the most central of them.
 
-    The sum of a set's distances to all others follows from how many sets share each of its
-    differences to the hub, so the centre is found without comparing sets with one another.
-    Most sets of a group of edited copies link to its centre.
+    What more than half of them have, or lack, unlike the hub is known from one count; the set
+    with the fewest differences to that majority is the centre. Most sets of a group of edited
+    copies link to it.
     """
     hubs = near.groupBy("hub").agg(F.count(F.lit(1)).alias("others"), F.first("m").alias("n"))
     none = F.array().cast("array<long>")
+    usual = (near.select("hub", F.explode(F.concat("more", "less")).alias("token"))
+             .groupBy("hub", "token").agg(F.count(F.lit(1)).alias("sets"))
+             .join(hubs, "hub").where("2 * sets > others + 1")
+             .groupBy("hub").agg(F.collect_list("token").alias("usual")))
     group = near.select("hub", "s", "n", "linked", "more", "less").unionByName(
         hubs.select("hub", F.col("hub").alias("s"), "n", F.lit(True).alias("linked"), none.alias("more"), none.alias("less")))
-    tokens = near.select("hub", "s", F.explode(F.concat("more", "less")).alias("token"))
-    held = tokens.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("sets"))
-    distance = (tokens.join(held, ["hub", "token"]).join(hubs.select("hub", "others"), "hub").groupBy("hub", "s")
-                .agg(F.sum(F.col("others") + 1 - 2 * F.col("sets")).alias("distance")))
-    best = distance.groupBy("hub").agg(F.min(F.struct("distance", "s")).alias("best"))
-    centres = (hubs.select("hub").join(best, "hub", "left")
-               .select("hub", F.when(F.col("best.distance") < 0, F.col("best.s")).otherwise(F.col("hub")).alias("s"))
-               .join(group, ["hub", "s"])
-               .select("hub", F.col("s").alias("centre"), F.col("n").alias("m"), F.col("more").alias("more_c"),
-                       F.col("less").alias("less_c"), F.col("linked").alias("hub_linked")))
+    diff = F.concat("more", "less")
+    distance = F.size(diff) - 2 * F.size(F.array_intersect(diff, "usual"))
+    centres = (group.join(usual, "hub", "left").withColumn("usual", F.coalesce("usual", none))
+               .groupBy("hub").agg(F.min(F.struct(distance.alias("distance"), "s", F.col("n").alias("m"), "more", "less", "linked")).alias("c"))
+               .select("hub", F.col("c.s").alias("centre"), "c.m", F.col("c.more").alias("more_c"),
+                       F.col("c.less").alias("less_c"), F.col("c.linked").alias("hub_linked")))
     return stored(
         group.join(centres, "hub")
         .select("hub", "s", "n", "m", "centre", F.col("linked").alias("by_hub"), "hub_linked",
@@ -201,37 +201,41 @@ def _links_apart_from_centres(group: DataFrame, percent: int, stored: Stored) ->
     What only one set of the group has, or only one lacks, differs in each of its pairs. This
     bounds the sizes of the sets it can link to, and most sets have none left.
     """
-    open_groups = group.where("not settled").select("hub").distinct()
-    group = group.join(open_groups, "hub")
-    tokens = group.select("hub", "s", F.explode(F.concat(
-        F.transform("more", lambda x: F.struct(x.alias("token"), F.lit(True).alias("more"))),
-        F.transform("less", lambda x: F.struct(x.alias("token"), F.lit(False).alias("more"))))).alias("t")).select("hub", "s", "t.*")
-    held = tokens.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("sets"))
-    alone = F.col("sets") == 1
-    described = (tokens.join(held, ["hub", "token"]).groupBy("hub", "s")
-                 .agg(F.count_if(alone & F.col("more")).alias("own"), F.count_if(alone & ~F.col("more")).alias("lack"),
-                      F.array_sort(F.collect_list(F.when(~alone, F.struct("sets", "token")))).alias("ordered")))
-    most = F.floor(F.col("n") * (100 - percent) / (100 + percent) * (1 + 100 / percent)) + 1
-
     def step(size: Column) -> Column:
         return F.floor(F.log(size) * 100)
 
-    bounded = stored(
-        described.join(group.select("hub", "s", "n", "settled"), ["hub", "s"])
-        .withColumn("low", F.ceil((percent * F.col("n") + (100 + percent) * F.col("lack")) / 100))
-        .withColumn("high", F.floor((100 * F.col("n") - (100 + percent) * F.col("own")) / percent))
-        .where("low <= high and size(ordered) > 0")
-        .select("hub", "s", "n", "settled", "low", "high", step(F.col("n")).alias("step"),
-                F.slice("ordered", F.lit(1), F.greatest(most - F.col("own") - F.col("lack"), F.lit(0)).cast("int")).alias("ordered")))
-    asked = (bounded.where("not settled").withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
-             .join(bounded.select("hub", "step").distinct(), ["hub", "step"])
-             .select("hub", "step", "s", "n", "low", "high", F.explode("ordered.token").alias("token")))
-    others = bounded.select("hub", "step", F.explode("ordered.token").alias("token"),
+    group = group.join(group.where("not settled").select("hub").distinct(), "hub")
+    tokens = group.select("hub", "s", F.explode(F.concat(
+        F.transform("more", lambda x: F.struct(x.alias("token"), F.lit(1).alias("more"))),
+        F.transform("less", lambda x: F.struct(x.alias("token"), F.lit(0).alias("more"))))).alias("t"))
+    alone = (tokens.groupBy("hub", "t.token").agg(F.count(F.lit(1)).alias("sets"), F.min("s").alias("s"), F.min("t.more").alias("more"))
+             .where("sets = 1").groupBy("hub", "s").agg(F.sum("more").alias("own"), F.sum(1 - F.col("more")).alias("lack")))
+    bounded = (group.join(alone, ["hub", "s"], "left").fillna(0, ["own", "lack"])
+               .withColumn("low", F.ceil((percent * F.col("n") + (100 + percent) * F.col("lack")) / 100))
+               .withColumn("high", F.floor((100 * F.col("n") - (100 + percent) * F.col("own")) / percent))
+               .where("low <= high")
+               .select("hub", "s", "n", "settled", "low", "high", F.concat("more", "less").alias("diff")))
+    bounded = stored(bounded)
+    bounded = bounded.join(bounded.where("not settled").select("hub").distinct(), "hub")
+
+    held = bounded.select("hub", "s", F.explode("diff").alias("token"))
+    counts = held.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    ordered = (held.join(counts, ["hub", "token"]).groupBy("hub", "s")
+               .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("ordered")))
+    most = F.floor(F.col("n") * (100 - percent) / (100 + percent) * (1 + 100 / percent)) + 1
+    first = F.greatest(most - F.size("diff") + F.size("ordered"), F.lit(0)).cast("int")
+    entries = stored(bounded.join(ordered, ["hub", "s"])
+                     .select("hub", "s", "n", "settled", "low", "high", step(F.col("n")).alias("step"),
+                             F.slice("ordered.token", F.lit(1), first).alias("tokens")))
+    asked = (entries.where("not settled").withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
+             .join(entries.select("hub", "step").distinct(), ["hub", "step"])
+             .select("hub", "step", "s", "n", "low", "high", F.explode("tokens").alias("token")))
+    others = entries.select("hub", "step", F.explode("tokens").alias("token"),
                             *[F.col(x).alias(f"{x}2") for x in ("s", "n", "low", "high")])
     pairs = (asked.join(others, ["hub", "step", "token"])
              .where("s <> s2 and n2 between low and high and n between low2 and high2")
              .select("hub", "s", "s2").distinct())
-    y = group.select("hub", "s", "n", F.concat("more", "less").alias("diff"))
+    y = bounded.select("hub", "s", "n", "diff")
     z = y.select("hub", *[F.col(x).alias(f"{x}2") for x in ("s", "n", "diff")])
     apart = F.size("diff") + F.size("diff2") - 2 * F.size(F.array_intersect("diff", "diff2"))
     return (pairs.join(y, ["hub", "s"]).join(z, ["hub", "s2"]).where(_alike(apart, "n", "n2", percent))
@@ -250,7 +254,8 @@ def _compare(lists: DataFrame, sets: DataFrame, percent: int, stored: Stored) ->
     links = compared.where("linked").select(F.col("s").alias("a"), F.col("hub").alias("b"))
 
     # Near sets around a hub that are not all linked to it may link to one another.
-    unsettled = compared.where("near and not linked").select("hub").distinct()
+    unsettled = (compared.where("near").groupBy("hub").agg(F.count(F.lit(1)).alias("others"), F.min("linked").alias("linked"))
+                 .where("others > 1 and not linked").select("hub"))
     group = _around_centres(compared.where("near").join(unsettled, "hub"), percent, stored)
     links = (links.union(group.where("linked and s <> centre").select("s", "centre"))
              .union(_links_apart_from_centres(group, percent, stored)))
