@@ -63,6 +63,11 @@ def split_lowered(low: Column | str) -> Column:
             .otherwise(F.split(F.regexp_replace(low, TRAILING_SEPARATORS, ""), SEPARATOR_RUN)))
 
 
+def unicode_words(text: Column | str) -> Column:
+    """Lower-case words of a text in any script: runs of letters, combining marks, numbers and ``_``."""
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(r"([\p{L}\p{M}\p{N}_]+)"), F.lit(1))
+
+
 def lowered_line(value_bytes: Column | str) -> Column:
     """A binary record value decoded as UTF-8 and lower-cased."""
     return F.lower(utf8_text(value_bytes))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.operators.diagnostics import running_max_before
-from keyedflow.operators.ordering import time_chunk
+from keyedflow.operators.ordering import materialize, running_sums, time_chunk
 from keyedflow.sources.topics import distinct_records
 
 GROUP = ["group_id", "topic", "partition"]
@@ -111,3 +112,49 @@ def commit_gaps(log: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
         prev["commit_time"].alias("previous_time"), prev["committed_offset"].alias("previous_offset"),
         ((F.unix_micros("commit_time") - F.unix_micros(prev["commit_time"])) / F.lit(1e6)).alias("gap_seconds"),
         (F.col("committed_offset") - prev["committed_offset"]).alias("advanced"))
+
+
+def reads(log: DataFrame, topics: Sequence[DataFrame], chunk_seconds: int = 86_400) -> DataFrame:
+    """group_id, topic, partition, start, end, read_at: when a group had first read the offsets from start to end.
+
+    Only commits that go beyond all earlier ones of their group and partition read something new:
+    the offsets between the greatest earlier commit and their own.
+    """
+    ranges = offset_ranges(topics)
+    valid = (distinct_commits(log).select(*GROUP, "commit_time", "committed_offset").distinct()
+             .join(ranges, ["topic", "partition"]).where("committed_offset between first_offset and end_offset"))
+    ahead = running_max_before(valid, GROUP, ["commit_time", "committed_offset"],
+                               [time_chunk("commit_time", chunk_seconds)], "committed_offset", "high")
+    start = F.coalesce("high", "first_offset")
+    return ahead.where(F.col("committed_offset") > start).select(
+        *GROUP, start.alias("start"), F.col("committed_offset").alias("end"), F.col("commit_time").alias("read_at"))
+
+
+def read_delay(log: DataFrame, topics: Sequence[DataFrame], block: int = 1_000) -> DataFrame:
+    """group_id, topic, day, records, unread, median_delay, p95_delay, max_delay in seconds, by the records' UTC day.
+
+    Records meet the offset ranges that each commit read by small offset blocks. The delays are then
+    counted per microsecond and summed up in order within each second, so neither a busy partition
+    nor a day of equal delays is ordered in one task. The percentiles are exact.
+    """
+    records = reduce(DataFrame.unionByName, [distinct_records(t, ["timestamp"]) for t in topics]) \
+        .withColumn("day", F.to_date("timestamp"))
+    blocks = F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block))
+    ranges = reads(log, topics).withColumn("_block", F.explode(blocks))
+    micros = F.unix_micros("read_at") - F.unix_micros("timestamp")
+    per_day = ["group_id", "topic", "day"]
+    delays = (records.withColumn("_block", F.floor(F.col("offset") / block)).join(ranges, ["topic", "partition", "_block"])
+              .where("offset >= start and offset < end").groupBy(*per_day, micros.alias("delay")).agg(F.count(F.lit(1)).alias("n")))
+    ordered = running_sums(delays, per_day, ["delay"], [F.floor(F.col("delay") / 1_000_000)], {"upto": F.col("n")})
+    ordered = materialize(ordered, "read-delays")
+    read = ordered.groupBy(*per_day).agg(F.sum("n").alias("read"))
+
+    def least(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("read") * percent, F.col("delay"))) / 1e6
+
+    found = ordered.join(read, per_day).groupBy(*per_day, "read").agg(
+        least(50).alias("median_delay"), least(95).alias("p95_delay"), (F.max("delay") / 1e6).alias("max_delay"))
+    days = records.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("records"))
+    return (log.select("group_id", "topic").distinct().join(days, "topic").join(found, per_day, "left")
+            .select(*per_day, "records", (F.col("records") - F.coalesce("read", F.lit(0))).alias("unread"),
+                    "median_delay", "p95_delay", "max_delay"))

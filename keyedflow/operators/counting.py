@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.payloads import long_from_bytes
-from keyedflow.functions.text import lowered_line, split_lowered, utf8_text
-from keyedflow.operators.ordering import offset_chunk, running_sums, time_chunk
+from keyedflow.functions.text import lowered_line, split_lowered, unicode_words, utf8_text
+from keyedflow.operators.ordering import materialize, offset_chunk, record_chunks, running_sums
 from keyedflow.sources.topics import distinct_records
 
 
@@ -67,27 +67,29 @@ def count_changelog(topic: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     """partition, offset, key, count: the key's running record count in
     (timestamp, partition, offset) order, one row per kept record."""
     order = ["timestamp", "partition", "offset"]
-    out = running_sums(kept_records(topic), ["key"], order, [time_chunk("timestamp", chunk_seconds)],
-                       {"count": F.lit(1)})
+    out = running_sums(kept_records(topic), ["key"], order, record_chunks(chunk_seconds), {"count": F.lit(1)})
     return out.select("partition", "offset", "key", "count")
 
 
+def stored_tokens(topic: DataFrame) -> DataFrame:
+    """timestamp, partition, offset, position, word of each token; one row per record is stored, with its tokens."""
+    keep = ("timestamp", "partition", "offset")
+    lines = distinct_records(topic, ["timestamp", "value"]).select(*keep, lowered_line("value").alias("_line"))
+    stored = materialize(lines.select(*keep, split_lowered("_line").alias("tokens")), "record-tokens")
+    return stored.select(*keep, F.posexplode("tokens").alias("position", "word"))
+
+
 def word_count_changelog(topic: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     """partition, offset, position, word, count: one update per token with the
     word's running count in (timestamp, partition, offset, position) order."""
-    recs = distinct_records(topic, ["timestamp", "value"])
-    toks = line_words(recs, ("timestamp", "partition", "offset"), with_position=True)
     order = ["timestamp", "partition", "offset", "position"]
-    out = running_sums(toks, ["word"], order, [time_chunk("timestamp", chunk_seconds)], {"count": F.lit(1)})
+    out = running_sums(stored_tokens(topic), ["word"], order, record_chunks(chunk_seconds), {"count": F.lit(1)}, store=False)
     return out.select("partition", "offset", "position", "word", "count")
 
 
-def side_words(a: DataFrame, b: DataFrame, keep: tuple[str, ...] = (), with_position: bool = False) -> DataFrame:
-    """Tokens of two text topics in one table, tagged side 'a' or 'b'."""
-    cols = [c for c in keep if c not in ("topic", "partition", "offset")]
-    wa = line_words(distinct_records(a, [*cols, "value"]), keep, with_position=with_position)
-    wb = line_words(distinct_records(b, [*cols, "value"]), keep, with_position=with_position)
-    return wa.withColumn("side", F.lit("a")).unionByName(wb.withColumn("side", F.lit("b")))
+def both_sides(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of two tables in one, tagged side 'a' or 'b'."""
+    return a.withColumn("side", F.lit("a")).unionByName(b.withColumn("side", F.lit("b")))
 
 
 def shared_vocabulary(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def shared_vocabulary(a: DataFrame, b: DataFrame) -> DataFrame:
     Union form: both sides' tokens go through one partial + final aggregate with
     a per-side count, so there is a single exchange and no join of aggregates.
     """
-    both = side_words(a, b)
+    both = both_sides(line_words(distinct_records(a, ["value"])), line_words(distinct_records(b, ["value"])))
     per = both.groupBy("word").agg(F.count_if(F.col("side") == "a").alias("ca"),
                                    F.count_if(F.col("side") == "b").alias("cb"))
     return per.where((F.col("ca") > 0) & (F.col("cb") > 0)) \
@@ -107,10 +109,10 @@ def shared_vocabulary_changelog(a: DataFrame, b: DataFrame, chunk_seconds: int =
     """side, partition, offset, position, word, count: after each token (in
     timestamp, side, partition, offset, position order) the sum of both running
     counts of its word, once both are positive."""
-    toks = side_words(a, b, ("timestamp", "partition", "offset"), with_position=True)
+    toks = both_sides(stored_tokens(a), stored_tokens(b))
     order = ["timestamp", "side", "partition", "offset", "position"]
-    run = running_sums(toks, ["word"], order, [time_chunk("timestamp", chunk_seconds)],
-                       {"total": F.lit(1), "from_a": (F.col("side") == "a").cast("long")})
+    run = running_sums(toks, ["word"], order, record_chunks(chunk_seconds, "side"),
+                       {"total": F.lit(1), "from_a": (F.col("side") == "a").cast("long")}, store=False)
     from_b = F.col("total") - F.col("from_a")
     return run.where((F.col("from_a") > 0) & (from_b > 0)) \
         .select("side", "partition", "offset", "position", "word", F.col("total").alias("count"))
@@ -256,3 +258,24 @@ def word_bursts(topic: DataFrame, min_count: int = 10, min_lift: float = 2, base
     usual = F.col("baseline_count").cast("double") * F.col("tokens")
     lift = (F.col("count") / F.col("tokens")) / F.nullif(F.col("baseline_count") / F.col("baseline_tokens"), F.lit(0.0))
     return judged.where(share >= min_lift * usual).select("day", "word", "count", "baseline_count", lift.alias("lift"))
+
+
+def common_phrases(topic: DataFrame, min_count: int = 10, min_lift: float = 10) -> DataFrame:
+    """first_word, second_word, count, lift of neighbouring words that occur together more often than by chance.
+
+    ``lift`` is a pair's share of all pairs, divided by the share of pairs that begin with its first
+    word times the share of those that end with its second. All of it comes from one stored table of
+    pair counts, and only pairs found ``min_count`` times are joined with the totals of their words.
+    """
+    recs = distinct_records(topic.where(F.col("value").isNotNull()), ["value"])
+    words = recs.select(unicode_words(utf8_text("value")).alias("words")).where(F.size("words") > 1)
+    neighbours = F.arrays_zip(F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words") - 1))
+    counts = materialize(words.select(F.inline(neighbours).alias("first_word", "second_word"))
+                         .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count")), "neighbours")
+    total = counts.agg(F.sum("count").cast("double")).scalar()
+    begins = counts.groupBy("first_word").agg(F.sum("count").cast("double").alias("begins"))
+    ends = counts.groupBy("second_word").agg(F.sum("count").cast("double").alias("ends"))
+    together, chance = F.col("count") * total, F.col("begins") * F.col("ends")
+    return (counts.where(F.col("count") >= min_count).join(begins, "first_word").join(ends, "second_word")
+            .where(together >= min_lift * chance)
+            .select("first_word", "second_word", "count", (together / chance).alias("lift")))

@@ -9,13 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import has_word_char, is_blank, is_utf8, utf8_text
-from keyedflow.operators.ordering import offset_chunk
+from keyedflow.operators.ordering import NO_TIME_MICROS, offset_chunk
 from keyedflow.sources.topics import distinct_records
 
-# Microseconds since the epoch of 1969-12-31 23:59:59.999 UTC, the time a
-# producer writes on a record it sent without a time.
-NO_TIME_MICROS = -1000
-
 
 def no_time(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.text import utf8_text
+from keyedflow.operators.counting import kept_records
 from keyedflow.operators.ordering import time_chunk
 from keyedflow.sources.topics import distinct_records
 
@@ -60,12 +61,32 @@ def pair_console_lines(pairs: DataFrame, label: str = "pairs") -> DataFrame:
     return pairs.select(F.concat(F.lit(f"[{label}]: "), F.col("value"), F.lit(", "), F.col("key")).alias("line"))
 
 
-def pair_count_per_key(pairs: DataFrame) -> DataFrame:
-    """key, pairs, left_records, right_records per join key of a pair table."""
-    return pairs.groupBy(F.col("value").alias("key")).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_distinct("left_partition", "left_offset").alias("left_records"),
-        F.count_distinct("right_partition", "right_offset").alias("right_records"))
+def pair_count_per_key(left_topic: DataFrame, right_topic: DataFrame, within_seconds: int = 30,
+                       chunk_seconds: int = 3_600) -> DataFrame:
+    """key, pairs, left_records, right_records: what the windowed join gives per key, without building a pair.
+
+    Records are first counted per key and time. A window over these times then sums up how many
+    records of the other side lie near enough. The times are cut into chunks, so a hot key is
+    spread over many tasks; a time near a chunk's border is seen, but not counted, by the next chunk too.
+    """
+    width, length = within_seconds * 1_000_000, chunk_seconds * 1_000_000
+    at = F.unix_micros("timestamp").alias("at")
+    sides = [kept_records(t).select("key", at, F.lit(is_left).alias("l"), F.lit(1 - is_left).alias("r"))
+             for t, is_left in ((left_topic, 1), (right_topic, 0))]
+    times = sides[0].unionByName(sides[1]).groupBy("key", "at").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+
+    def chunk(micros: Column) -> Column:
+        return F.floor(micros / length)
+
+    near = Window.partitionBy("key", "chunk").orderBy("at").rangeBetween(-width, width)
+    partners = (
+        times.withColumn("chunk", F.explode(F.sequence(chunk(F.col("at") - width), chunk(F.col("at") + width))))
+        .select("key", "at", "chunk", "l", "r", F.sum("l").over(near).alias("near_l"), F.sum("r").over(near).alias("near_r"))
+        .where(F.col("chunk") == chunk(F.col("at"))))
+    return partners.groupBy("key").agg(
+        F.sum(F.col("l") * F.col("near_r")).alias("pairs"),
+        F.sum(F.when(F.col("near_r") > 0, F.col("l")).otherwise(0)).alias("left_records"),
+        F.sum(F.when(F.col("near_l") > 0, F.col("r")).otherwise(0)).alias("right_records")).where("pairs > 0")
 
 
 # Grace periods compared by :func:`pair_grace_sweep`, in seconds: one minute, ten

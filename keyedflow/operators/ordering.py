@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from keyedflow.session import new_run_dir
 
+# Microseconds since the epoch of 1969-12-31 23:59:59.999 UTC, the time a
+# producer writes on a record it sent without a time.
+NO_TIME_MICROS = -1000
+
 
 def time_chunk(ts: Column | str, seconds: int = 60) -> Column:
     """Chunk number of a timestamp: floor(microseconds / chunk length). Monotone in time."""
@@ -32,8 +36,22 @@ def offset_chunk(offset: Column | str, size: int = 100_000) -> Column:
     return F.floor(c / F.lit(size)).cast("long")
 
 
+def record_chunks(seconds: int = 60, side: str | None = None, size: int = 100_000) -> list[Column]:
+    """Chunks of records ordered by timestamp, [``side``,] partition and offset.
+
+    Records without a time all share one timestamp, so no time chunk can divide them; they are
+    cut by side, partition and offset block instead.
+    """
+    ts = F.unix_micros("timestamp")
+    untimed = ts == NO_TIME_MICROS
+    parts = [F.when(untimed, F.col("partition")).otherwise(0), F.when(untimed, offset_chunk("offset", size)).otherwise(0)]
+    if side:
+        parts.insert(0, F.when(untimed, F.col(side)).otherwise(""))
+    return [time_chunk("timestamp", seconds), F.when(untimed, 0).when(ts < NO_TIME_MICROS, -1).otherwise(1), *parts]
+
+
 def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                 chunks: Sequence[Column], sums: Mapping[str, Column]) -> DataFrame:
+                 chunks: Sequence[Column], sums: Mapping[str, Column], store: bool = True) -> DataFrame:
     """Add, for each ``name -> value`` in ``sums``, the running sum of ``value``
     over the rows of the same ``group`` up to and including this row in ``order``.
 
@@ -44,12 +62,15 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     prefix is joined to the rows before the per-chunk window, so the rows are
     shuffled once (by group and chunk) and the window is evaluated once. With
     ``group`` empty the prefix window orders only the per-chunk totals.
+
+    The totals and the window both read the rows, so they are computed once and stored. Pass
+    ``store=False`` where ``df`` is cheap to derive from a stored table.
     """
     group = list(group)
     chunk_names = [f"_chunk{i}" for i in range(len(chunks))]
-    # The totals and the window both read the rows, so they are computed once and stored.
-    d = materialize(df.select("*", *[c.alias(n) for c, n in zip(chunks, chunk_names)],
-                              *[v.alias(f"_v_{n}") for n, v in sums.items()]), "ordered-rows")
+    d = df.select("*", *[c.alias(n) for c, n in zip(chunks, chunk_names)], *[v.alias(f"_v_{n}") for n, v in sums.items()])
+    if store:
+        d = materialize(d, "ordered-rows")
     keys = group + chunk_names
     totals = d.groupBy(*keys).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
     before = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(*chunk_names) \

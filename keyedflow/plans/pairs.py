@@ -30,8 +30,7 @@ def windowed_pair_join(spark: SparkSession, tables_dir: str, within_seconds: int
 
 def pair_count_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windowed pairs counted per join key."""
-    return joins.pair_count_per_key(joins.windowed_pair_join(read_table(spark, tables_dir, "pairs_left"),
-                                                             read_table(spark, tables_dir, "pairs_right")))
+    return joins.pair_count_per_key(read_table(spark, tables_dir, "pairs_left"), read_table(spark, tables_dir, "pairs_right"))
 
 
 def late_records(spark: SparkSession, tables_dir: str, grace_seconds: int = 86_340,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.objects import STRICT_JSON
+from keyedflow.functions.text import unicode_words
 from keyedflow.operators.objects import merge_current
 from keyedflow.session import new_run_dir
 from keyedflow.sources.topics import read_table, table_path
@@ -85,7 +86,7 @@ def language_word_count_stream(spark: SparkSession, tables_dir: str, max_files_p
     """Whole words of any script counted per language over a running text stream."""
     run = new_run_dir(spark, "language-words")
     texts = table_stream(spark, tables_dir, "documents", max_files_per_trigger)
-    finish(live.count_words(texts, run, live.unicode_words("text"), {"lang": F.col("lang")}))
+    finish(live.count_words(texts, run, unicode_words("text"), {"lang": F.col("lang")}))
     return live.current_word_counts(spark, run)
 
 

@@ -80,3 +80,9 @@ def commit_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def commit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time and offsets between successive commits of each consumer group and partition."""
     return commits.commit_gaps(read_table(spark, tables_dir, "commit_log"))
+
+
+def read_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each day's records waited until each consumer group had read them, and how many still wait."""
+    topics = [read_table(spark, tables_dir, t) for t in COMMITTED_TABLES]
+    return commits.read_delay(read_table(spark, tables_dir, "commit_log"), topics)

@@ -77,6 +77,11 @@ def source_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counting.source_activity(read_table(spark, tables_dir, "text_lines"))
 
 
+def common_phrases(spark: SparkSession, tables_dir: str, min_count: int = 10, min_lift: float = 10) -> DataFrame:
+    """Two-word phrases of the text-line topic whose words occur together far more often than by chance."""
+    return counting.common_phrases(read_table(spark, tables_dir, "text_lines"), min_count, min_lift)
+
+
 def word_bursts(spark: SparkSession, tables_dir: str, min_count: int = 10, min_lift: float = 2) -> DataFrame:
     """Words whose share of a day's tokens is at least ``min_lift`` times that of the week before."""
     return counting.word_bursts(read_table(spark, tables_dir, "text_lines"), min_count, min_lift)

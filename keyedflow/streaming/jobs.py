@@ -14,10 +14,13 @@ from keyedflow.functions.payloads import long_from_bytes, long_to_bytes
 from keyedflow.functions.text import utf8_bytes, utf8_text
 from keyedflow.operators.counting import line_words
 from keyedflow.operators.joins import pair_console_lines
+from keyedflow.operators.ordering import materialize, offset_chunk, running_sums
 from keyedflow.operators.payloads import console_line
 from keyedflow.operators.publishing import number_in_order, time_order_chunks
 from keyedflow.sinks.console import print_lines
 from keyedflow.sinks.topic import wire_rows
+from keyedflow.sources.scans import offset_bounds
+from keyedflow.sources.topics import decoded_records, read_topic
 from keyedflow.streaming.runner import batch_folder, file_stream, run_until_caught_up
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -270,41 +273,61 @@ def topic_scan(spark: SparkSession, source: str, glob: str, run_dir: str,
     return spark.read.parquet(out).drop("batch")
 
 
+def _offset_blocks(topic: DataFrame, size: int) -> DataFrame:
+    """partition, first, end, records, upto: blocks of up to ``size`` offsets that hold records.
+
+    ``upto`` is the number of records up to the end of the block, in (partition, offset) order.
+    """
+    blocks = (topic.select("partition", "offset").distinct().groupBy("partition", offset_chunk("offset", size).alias("block"))
+              .agg(F.min("offset").alias("first"), (F.max("offset") + 1).alias("end"), F.count(F.lit(1)).alias("records")))
+    summed = running_sums(blocks, [], ["partition", "block"], [F.col("partition"), offset_chunk("block")], {"upto": F.col("records")})
+    return materialize(summed, "offset-blocks")
+
+
 def resumable_scan(spark: SparkSession, source: str, run_dir: str, max_records: int = 1,
                    max_steps: int | None = None) -> DataFrame:
     """Consume a topic in steps of at most ``max_records`` records, committing
     per-partition positions after each step; a later call resumes from them.
 
-    A step reads only records past the committed positions (a filter pushed to
-    the scan), keeps the first ``max_records`` in (partition, offset) order
-    with a bounded top-k, writes them to the step's own folder, then commits
-    the new positions. Returns everything processed so far.
+    A call first counts the records past the committed positions per block of offsets. From these
+    counts each step knows which blocks hold its records, reads only those, and keeps the first
+    ``max_records`` in (partition, offset) order. It writes them to the step's own folder, then
+    commits the new positions. Returns everything processed so far.
     """
-    from keyedflow.sources.scans import offset_bounds
-    from keyedflow.sources.topics import decoded_records, read_topic
-
     progress, out = os.path.join(run_dir, "progress"), os.path.join(run_dir, "out")
     topic = read_topic(spark, source)
-    step = 0
-    while max_steps is None or step < max_steps:
-        commits = _read_progress(spark, progress)
-        step_no = 0 if commits is None else commits.agg(F.max("step")).first()[0] + 1
-        pending = topic
-        if commits is not None:
-            # One committed position per partition: a handful of numbers, turned
-            # into literal bounds so they reach the scan as pushed filters.
-            last = commits.groupBy("partition").agg(F.max_by("next_offset", "step").alias("next_offset"))
-            bounds = {r["partition"]: (r["next_offset"], None) for r in last.collect()}
-            pending = topic.where(offset_bounds(bounds))
+    commits = _read_progress(spark, progress)
+    first_step, positions = 0, {}
+    if commits is not None:
+        # One committed position per partition: a handful of numbers, turned
+        # into literal bounds so they reach the scan as pushed filters.
+        first_step = commits.agg(F.max("step")).first()[0] + 1
+        last = commits.groupBy("partition").agg(F.max_by("next_offset", "step").alias("next_offset"))
+        positions = {r["partition"]: r["next_offset"] for r in last.collect()}
+        topic = topic.where(offset_bounds({p: (start, None) for p, start in positions.items()}))
+    blocks = _offset_blocks(topic, max(max_records, 1_000))
+    done, step = 0, first_step
+    while max_steps is None or step < first_step + max_steps:
+        needed = blocks.where((F.col("upto") > done) & (F.col("upto") - F.col("records") < done + max_records))
+        ranges = {r["partition"]: (max(r["first"], positions.get(r["partition"], r["first"])), r["end"])
+                  for r in needed.groupBy("partition").agg(F.min("first").alias("first"), F.max("end").alias("end")).collect()}
+        if not ranges and (done or commits is not None):
+            break
+        pending = topic.where(F.col("partition").isin(*ranges))
+        if ranges:
+            pending = pending.where(offset_bounds(ranges))
         batch = decoded_records(pending, ("partition", "offset", "key", "value")) \
             .orderBy("partition", "offset").limit(max_records)
-        batch_path = batch_folder(out, step_no)
+        batch_path = batch_folder(out, step)
         batch.write.mode("overwrite").parquet(batch_path)
-        done = spark.read.parquet(batch_path)
-        ends = done.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-        if ends.isEmpty():
+        ends = spark.read.parquet(batch_path).groupBy("partition").agg(
+            (F.max("offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("records")).collect()
+        if not ends:
             break
-        ends.withColumn("step", F.lit(step_no)).write.mode("overwrite").parquet(batch_folder(progress, step_no))
+        spark.createDataFrame([(r["partition"], r["next_offset"], step) for r in ends], "partition int, next_offset long, step int") \
+            .coalesce(1).write.mode("overwrite").parquet(batch_folder(progress, step))
+        positions |= {r["partition"]: r["next_offset"] for r in ends}
+        done += sum(r["records"] for r in ends)
         step += 1
     return spark.read.parquet(out).drop("batch")
 

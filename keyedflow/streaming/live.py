@@ -38,11 +38,6 @@ def _overwrite(df: DataFrame, path: str) -> None:
 
 # Word counts under the caller's rules
 
-def unicode_words(text: Column | str) -> Column:
-    """Lower-case words of a text in any script: runs of letters, combining marks, numbers and ``_``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{M}\p{N}_]+)"), F.lit(1))
-
-
 def count_words(texts: DataFrame, run_dir: str, words: Column, by: Mapping[str, Column], every: str | None = None) -> StreamingQuery:
     """Running counts of the elements of ``words`` per group of ``by`` (column name to expression).
 

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from keyedflow.operators import counting
 from keyedflow.plans import records, words
-from tests.conftest import rows_of, wire
+from tests.conftest import EPOCH, rows_of, wire
 
 
 def test_counts_and_their_join(spark):
@@ -129,3 +129,49 @@ def test_distinct_words_sketch_is_close(spark, data_root):
     approx = {r["partition"]: r["distinct_words"] for r in sketches.distinct_words(toks).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[p] - exact[p]) <= 0.02 * exact[p] for p in exact)
+
+
+def test_common_phrases_match_brute_force(spark, data_root):
+    from collections import Counter
+
+    import regex
+
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "text_lines.parquet"))
+    records = {(r["partition"], r["offset"]): r["value"] for r in lines.collect() if r["value"] is not None}
+    pairs = Counter()
+    for value in records.values():
+        found = regex.findall(r"[\p{L}\p{M}\p{N}_]+", value.decode("utf-8", "replace").lower())
+        pairs.update(zip(found, found[1:]))
+    total, begins, ends = sum(pairs.values()), Counter(), Counter()
+    for (a, b), n in pairs.items():
+        begins[a] += n
+        ends[b] += n
+    for min_count, min_lift in ((10, 10), (2, 1.5)):
+        want = sorted((a, b, n) for (a, b), n in pairs.items()
+                      if n >= min_count and n * total >= min_lift * begins[a] * ends[b])
+        got = counting.common_phrases(lines, min_count, min_lift)
+        assert rows_of(got, "first_word", "second_word", "count") == want
+    assert want
+    for r in got.collect():
+        assert abs(r["lift"] - r["count"] * total / (begins[r["first_word"]] * ends[r["second_word"]])) < 1e-9 * r["lift"]
+
+
+def test_phrases_of_few_words(spark):
+    lines = wire(spark, [(None, t, 0, i) for i, t in enumerate(["Go, go on", "", "one", None, "..."])])
+    got = rows_of(counting.common_phrases(lines, 1, 0), "first_word", "second_word", "count")
+    assert got == [("go", "go", 1), ("go", "on", 1)]
+    assert counting.common_phrases(lines.where("false")).count() == 0
+
+
+def test_records_without_time_are_counted_in_blocks(spark):
+    """Untimed records share one timestamp; their running count still follows partition and offset."""
+    from pyspark.sql import functions as F
+
+    from keyedflow.operators.ordering import record_chunks, running_sums
+
+    no_time = -int(EPOCH.timestamp() * 1000) - 1
+    rows = [("k", "v", p, o, no_time + (0 if o % 5 else o - 10)) for p in range(3) for o in range(40)]
+    records = counting.kept_records(wire(spark, rows))
+    order = ["timestamp", "partition", "offset"]
+    got = running_sums(records, ["key"], order, record_chunks(size=7), {"count": F.lit(1)}).orderBy(*order).collect()
+    assert [r["count"] for r in got] == list(range(1, 121))

@@ -2,6 +2,8 @@ import collections
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.operators import commits, diagnostics
 from keyedflow.plans import topics
@@ -80,3 +82,37 @@ def test_bounded_scan_respects_offsets(spark):
     got = rows_of(bounded_scan(t, {0: (3, 6)}), "partition", "offset")
     assert got == [(0, 3), (0, 4), (0, 5)] + [(1, o) for o in range(10)]
     assert len(rows_of(bounded_scan(t), "partition", "offset")) == 20
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_read_delay_matches_brute_force(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    log = {tuple(r) for r in spark.read.parquet(os.path.join(folder, "commit_log.parquet"))
+           .select("group_id", "topic", "partition", "committed_offset", F.unix_micros("commit_time")).collect()}
+    records = {}
+    for table in topics.COMMITTED_TABLES:
+        for r in spark.read.parquet(os.path.join(folder, f"{table}.parquet")).select(
+                "topic", "partition", "offset", F.unix_micros("timestamp"), F.to_date("timestamp").cast("string")).distinct().collect():
+            records[tuple(r)[:3]] = tuple(r)[3:]
+    ends = {}
+    for topic, partition, offset in records:
+        low, high = ends.get((topic, partition), (offset, offset))
+        ends[topic, partition] = min(low, offset), max(high, offset)
+    commits_of = {}
+    for group, topic, partition, offset, at in log:
+        if (topic, partition) in ends and ends[topic, partition][0] <= offset <= ends[topic, partition][1] + 1:
+            commits_of.setdefault((group, topic, partition), []).append((at, offset))
+    want = {}
+    for group, topic in {(g, t) for g, t, *_ in log}:
+        for (t, partition, offset), (at, day) in records.items():
+            if t == topic:
+                times = [c for c, end in commits_of.get((group, topic, partition), []) if end > offset]
+                want.setdefault((group, topic, day), []).append(min(times) - at if times else None)
+
+    def row(delays):
+        read = sorted(d for d in delays if d is not None)
+        least = [read[-(-len(read) * q // 100) - 1] / 1e6 if read else None for q in (50, 95, 100)]
+        return (len(delays), len(delays) - len(read), *least)
+
+    got = {(r["group_id"], r["topic"], str(r["day"])): tuple(r)[3:] for r in topics.read_delay(spark, folder).collect()}
+    assert got == {k: row(v) for k, v in want.items()}

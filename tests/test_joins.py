@@ -46,8 +46,14 @@ def test_join_matches_brute_force_on_dirty_topics(spark, data_root):
     got = rows_of(pairs.windowed_pair_join(spark, d), "left_partition", "left_offset", "right_partition",
                   "right_offset", "key", "value")
     assert got == expected
-    per_key = {r["key"]: r["pairs"] for r in pair_count_per_key(pairs.windowed_pair_join(spark, d)).collect()}
-    assert sum(per_key.values()) == len(expected)
+    by_key = {}
+    for lp, lo, rp, ro, _, key in expected:
+        by_key.setdefault(key, []).append(((lp, lo), (rp, ro)))
+    counts = sorted((k, len(p), len({x for x, _ in p}), len({y for _, y in p})) for k, p in by_key.items())
+    columns = ("key", "pairs", "left_records", "right_records")
+    sides = [spark.read.parquet(os.path.join(d, f"pairs_{side}.parquet")) for side in ("left", "right")]
+    for chunk_seconds in (7, 3_600):
+        assert rows_of(pair_count_per_key(*sides, chunk_seconds=chunk_seconds), *columns) == counts
 
 
 def test_plan_has_no_cartesian_product_or_python(spark, data_root):

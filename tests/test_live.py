@@ -10,6 +10,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from keyedflow.functions.text import unicode_words
 from keyedflow.streaming import live
 from keyedflow.streaming.runner import finish
 from tests.conftest import wire
@@ -35,7 +36,7 @@ def test_words_are_counted_while_texts_arrive_and_after_a_restart(spark):
     rows = [("fr", "Café, l'été 4x!"), ("fr", "CAFÉ café"), (None, "été"), ("en", None), ("en", "?!"), ("ru", "Привет_мир привет")]
 
     def job(every=None):
-        return live.count_words(stream(spark, source, schema), run, live.unicode_words("text"), {"lang": F.col("lang")}, every)
+        return live.count_words(stream(spark, source, schema), run, unicode_words("text"), {"lang": F.col("lang")}, every)
 
     deliver(spark.createDataFrame(rows[:2], schema), source)
     running = job("200 milliseconds")
@@ -115,7 +116,7 @@ def test_archive_keeps_each_record_once_over_steps_restart_and_retry(spark):
 
 def test_unicode_words_follow_the_categories(spark):
     texts = ["Ünï—çødé x_1 ½ Ⅷ", "हिन्दी शब्द", "a b\tc", "", "ß’s"]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", live.unicode_words("t").alias("w")).collect()
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", unicode_words("t").alias("w")).collect()
     import regex
     for r in rows:
         assert Counter(r["w"]) == Counter(regex.findall(r"[\p{L}\p{M}\p{N}_]+", r["t"].lower())), re.escape(r["t"])
