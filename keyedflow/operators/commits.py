@@ -67,9 +67,20 @@ def unread_records(positions: DataFrame, topics: Sequence[DataFrame], block: int
         .select("group_id", "topic", "partition", "offset")
 
 
-def consumer_lag(positions: DataFrame, unread: DataFrame) -> DataFrame:
-    """The positions table with lag = number of unread distinct records."""
-    lag = unread.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("lag"))
+def consumer_lag(positions: DataFrame, topics: Sequence[DataFrame], block: int = 100_000) -> DataFrame:
+    """The positions table with lag = number of unread distinct records.
+
+    Records are counted per offset block. The blocks after a position's own are added up whole;
+    single records are looked at only in its own block.
+    """
+    place = ["topic", "partition"]
+    records = reduce(DataFrame.unionByName, [distinct_records(t) for t in topics]).withColumn("_block", F.floor(F.col("offset") / block))
+    p = positions.select(*GROUP, "position", F.floor(F.col("position") / block).alias("_own"))
+    later = (records.groupBy(*place, "_block").agg(F.count(F.lit(1)).alias("n"))
+             .join(p, place).where("_block > _own").select(*GROUP, "n"))
+    own = (records.join(p.withColumnRenamed("_own", "_block"), [*place, "_block"])
+           .where("offset >= position").select(*GROUP, F.lit(1).cast("long").alias("n")))
+    lag = later.unionByName(own).groupBy(*GROUP).agg(F.sum("n").alias("lag"))
     j = positions.join(lag, GROUP, "left")
     return j.select(*GROUP, "position", "reset", "first_offset", "end_offset",
                     F.coalesce("lag", F.lit(0)).cast("long").alias("lag"), "commits", "last_commit_time")

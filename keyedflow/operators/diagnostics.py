@@ -93,17 +93,19 @@ def retry_duplicates(topic: DataFrame) -> DataFrame:
     """partition, offset, first_offset, copies for records repeating an earlier
     record of their partition (equal key, value and timestamp; null equals null).
 
+    Key, value and timestamp are compared by their SHA-256 digest, so no payload is shuffled.
     Groups are found by an aggregate (partial per task, so a large group is
     combined before the shuffle), and only groups of two or more are joined back.
     """
-    recs = distinct_records(topic, ["key", "value", "timestamp"])
-    cols = ["partition", "key", "value", "timestamp"]
-    groups = recs.groupBy(*cols).agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies")) \
-        .where(F.col("copies") >= 2).alias("g")
-    r = recs.alias("r")
-    cond = [F.col(f"r.{c}").eqNullSafe(F.col(f"g.{c}")) for c in cols]
-    j = r.join(groups, cond, "inner").select("r.partition", "r.offset", "g.first_offset", "g.copies")
-    return j.where(F.col("offset") != F.col("first_offset"))
+    # The lengths keep null apart from empty, and tell where the key ends.
+    head = F.concat_ws(":", *[F.coalesce(c.cast("string"), F.lit("null"))
+                              for c in (F.octet_length("key"), F.octet_length("value"), F.unix_micros("timestamp"))], F.lit(""))
+    content = F.concat(F.encode(head, "UTF-8"), *[F.coalesce(c, F.lit(b"")) for c in (F.col("key"), F.col("value"))])
+    recs = distinct_records(topic.select("topic", "partition", "offset", F.sha2(content, 256).alias("digest")), ["digest"])
+    groups = recs.groupBy("partition", "digest").agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies")) \
+        .where(F.col("copies") >= 2)
+    return recs.join(groups, ["partition", "digest"]).where(F.col("offset") != F.col("first_offset")) \
+        .select("partition", "offset", "first_offset", "copies")
 
 
 def line_class(value: Column | str) -> Column:

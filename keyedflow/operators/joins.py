@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,29 +63,33 @@ def pair_console_lines(pairs: DataFrame, label: str = "pairs") -> DataFrame:
     return pairs.select(F.concat(F.lit(f"[{label}]: "), F.col("value"), F.lit(", "), F.col("key")).alias("line"))
 
 
-def pair_count_per_key(left_topic: DataFrame, right_topic: DataFrame, within_seconds: int = 30,
-                       chunk_seconds: int = 3_600) -> DataFrame:
-    """key, pairs, left_records, right_records: what the windowed join gives per key, without building a pair.
+def _near_sums(times: DataFrame, names: Sequence[str], within_seconds: int, chunk_seconds: int = 3_600) -> DataFrame:
+    """Add ``near_<name>``: the sum of each named column over the rows of the same key at most ``within_seconds`` away.
 
-    Records are first counted per key and time. A window over these times then sums up how many
-    records of the other side lie near enough. The times are cut into chunks, so a hot key is
-    spread over many tasks; a time near a chunk's border is seen, but not counted, by the next chunk too.
+    ``times`` has one row per ``key`` and ``at`` (microseconds). The times are cut into chunks, so a hot
+    key is spread over many tasks; a row near a chunk's border is seen by the next chunk as well.
     """
     width, length = within_seconds * 1_000_000, chunk_seconds * 1_000_000
-    at = F.unix_micros("timestamp").alias("at")
-    sides = [kept_records(t).select("key", at, F.lit(is_left).alias("l"), F.lit(1 - is_left).alias("r"))
-             for t, is_left in ((left_topic, 1), (right_topic, 0))]
-    times = sides[0].unionByName(sides[1]).groupBy("key", "at").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
 
     def chunk(micros: Column) -> Column:
         return F.floor(micros / length)
 
     near = Window.partitionBy("key", "chunk").orderBy("at").rangeBetween(-width, width)
-    partners = (
-        times.withColumn("chunk", F.explode(F.sequence(chunk(F.col("at") - width), chunk(F.col("at") + width))))
-        .select("key", "at", "chunk", "l", "r", F.sum("l").over(near).alias("near_l"), F.sum("r").over(near).alias("near_r"))
-        .where(F.col("chunk") == chunk(F.col("at"))))
-    return partners.groupBy("key").agg(
+    seen = times.withColumn("chunk", F.explode(F.sequence(chunk(F.col("at") - width), chunk(F.col("at") + width))))
+    return (seen.select("*", *[F.sum(n).over(near).alias(f"near_{n}") for n in names])
+            .where(F.col("chunk") == chunk(F.col("at"))).drop("chunk"))
+
+
+def pair_count_per_key(left_topic: DataFrame, right_topic: DataFrame, within_seconds: int = 30,
+                       chunk_seconds: int = 3_600) -> DataFrame:
+    """key, pairs, left_records, right_records: what the windowed join gives per key, without building a pair.
+
+    Records are counted per key and time; each time's partners are a sum over the times near it.
+    """
+    sides = [kept_records(t).select("key", F.unix_micros("timestamp").alias("at"), F.lit(is_left).alias("l"), F.lit(1 - is_left).alias("r"))
+             for t, is_left in ((left_topic, 1), (right_topic, 0))]
+    times = sides[0].unionByName(sides[1]).groupBy("key", "at").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    return _near_sums(times, ["l", "r"], within_seconds, chunk_seconds).groupBy("key").agg(
         F.sum(F.col("l") * F.col("near_r")).alias("pairs"),
         F.sum(F.when(F.col("near_r") > 0, F.col("l")).otherwise(0)).alias("left_records"),
         F.sum(F.when(F.col("near_l") > 0, F.col("r")).otherwise(0)).alias("right_records")).where("pairs > 0")
@@ -94,29 +100,28 @@ def pair_count_per_key(left_topic: DataFrame, right_topic: DataFrame, within_sec
 GRACE_STEPS = (60, 600, 3_600, 21_600, 86_400, 86_340)
 
 
-def pair_grace_sweep(pairs: DataFrame, lateness: DataFrame, graces=GRACE_STEPS) -> DataFrame:
+def pair_grace_sweep(left_topic: DataFrame, right_topic: DataFrame, lateness: DataFrame, graces=GRACE_STEPS,
+                     within_seconds: int = 30) -> DataFrame:
     """grace_seconds, pairs, pairs_lost, share_lost: for each grace period, how many
     pairs include a record that trails its partition's newest earlier time by more
     than that grace (a record a stream with that grace could drop as late).
 
-    Each record's lateness is joined onto both sides of the pairs once; one
-    aggregate then counts the pairs over every grace value.
+    A pair survives a grace if both its records do. So the surviving records are counted per key, time
+    and grace, and the pairs follow from these counts, as in :func:`pair_count_per_key`.
     """
     late = lateness.select("topic", "partition", "offset", "lateness")
-    left = late.where(F.col("topic") == "pairs-left").select(
-        F.col("partition").alias("left_partition"), F.col("offset").alias("left_offset"),
-        F.col("lateness").alias("_left_late"))
-    right = late.where(F.col("topic") == "pairs-right").select(
-        F.col("partition").alias("right_partition"), F.col("offset").alias("right_offset"),
-        F.col("lateness").alias("_right_late"))
-    j = pairs.join(left, ["left_partition", "left_offset"], "left") \
-        .join(right, ["right_partition", "right_offset"], "left")
-    worst = F.greatest(F.coalesce("_left_late", F.lit(float("-inf"))), F.coalesce("_right_late", F.lit(float("-inf"))))
-    counts = j.agg(F.count(F.lit(1)).alias("pairs"),
-                   *[F.count_if(worst > g).alias(f"lost_{g}") for g in graces])
-    rows = F.array(*[F.struct(F.lit(g).alias("grace_seconds"), F.col(f"lost_{g}").alias("pairs_lost"))
+    columns = ("topic", "partition", "offset", "timestamp")
+    records = kept_records(left_topic, columns).withColumn("is_left", F.lit(True)).unionByName(
+        kept_records(right_topic, columns).withColumn("is_left", F.lit(False))).join(late, ["topic", "partition", "offset"])
+    in_time = {"all": F.lit(True), **{str(g): F.coalesce(F.col("lateness") <= g, F.lit(True)) for g in graces}}
+    times = records.groupBy("key", F.unix_micros("timestamp").alias("at")).agg(
+        *[F.count_if(F.col("is_left") & c).alias(f"l_{n}") for n, c in in_time.items()],
+        *[F.count_if(~F.col("is_left") & c).alias(f"r_{n}") for n, c in in_time.items()])
+    counts = _near_sums(times, [f"r_{n}" for n in in_time], within_seconds).agg(
+        *[F.coalesce(F.sum(F.col(f"l_{n}") * F.col(f"near_r_{n}")), F.lit(0)).alias(f"pairs_{n}") for n in in_time])
+    rows = F.array(*[F.struct(F.lit(g).alias("grace_seconds"), (F.col("pairs_all") - F.col(f"pairs_{g}")).alias("pairs_lost"))
                      for g in graces])
-    out = counts.select("pairs", F.inline(rows))
+    out = counts.select(F.col("pairs_all").alias("pairs"), F.inline(rows))
     return out.select("grace_seconds", "pairs", "pairs_lost",
                       F.when(F.col("pairs") > 0, F.col("pairs_lost") / F.col("pairs")).cast("double").alias("share_lost"))
 

@@ -46,5 +46,4 @@ def late_records(spark: SparkSession, tables_dir: str, grace_seconds: int = 86_3
 def pair_grace_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs that each grace period would lose to late records, to choose the join's retention."""
     left, right = read_table(spark, tables_dir, "pairs_left"), read_table(spark, tables_dir, "pairs_right")
-    pairs = joins.windowed_pair_join(left, right)
-    return joins.pair_grace_sweep(pairs, diagnostics.record_lateness([left, right]))
+    return joins.pair_grace_sweep(left, right, diagnostics.record_lateness([left, right]))

@@ -69,7 +69,7 @@ def resume_from_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume position, offset range and unread records per group and partition."""
     positions, topics = _positions(spark, tables_dir)
-    return commits.consumer_lag(positions, commits.unread_records(positions, topics))
+    return commits.consumer_lag(positions, topics)
 
 
 def commit_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:

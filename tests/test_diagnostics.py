@@ -64,7 +64,7 @@ def test_commit_positions_and_regressions(spark):
     topic = wire(spark, [("k", "v", 0, o) for o in range(10, 15)] + [("k", "v", 1, o) for o in range(3)], "t")
     pos = commits.resume_positions(log, [topic])
     lag = {(r["group_id"], r["partition"]): (r["position"], r["reset"], r["lag"], r["commits"])
-           for r in commits.consumer_lag(pos, commits.unread_records(pos, [topic])).collect()}
+           for r in commits.consumer_lag(pos, [topic], block=3).collect()}
     assert lag == {("g", 0): (11, False, 4, 2), ("h", 0): (10, True, 5, 1), ("g", 1): (0, True, 3, 1)}
     reg = rows_of(commits.commit_regressions(log), "group_id", "partition", "committed_offset", "high")
     assert reg == [("g", 0, 11, 12)]
