@@ -17,13 +17,22 @@ from pyspark.sql.streaming import StreamingQuery
 from keyedflow.sources.topics import WIRE_SCHEMA, table_path
 
 
+def stream_path(path: str) -> str:
+    """``path`` as file streams take it: a single name becomes a pattern that matches only itself.
+
+    File streams take folders and patterns, not single files. A pattern finds a table stored as one
+    file and a table stored as a folder of files alike.
+    """
+    return path if set(os.path.basename(path)) & set("*?[{") else f"{path[:-1]}[{path[-1]}]"
+
+
 def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic folder read as an unbounded stream of wire-schema records."""
-    reader = spark.readStream.schema(WIRE_SCHEMA).option("pathGlobFilter", glob)
+    """The topic files, or folders of topic files, in ``folder`` whose names match ``glob``, as a stream of wire records."""
+    reader = spark.readStream.schema(WIRE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(os.path.join(folder, glob)))
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -37,8 +46,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # File streams take folders and patterns, so the last letter becomes a pattern that matches only itself.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(stream_path(path))
 
 
 def start(df: DataFrame, name: str, checkpoint: str, output_mode: str, on_batch: Callable[[DataFrame, int], None],

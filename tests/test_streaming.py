@@ -4,8 +4,10 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from keyedflow.operators import counting
+from keyedflow.plans import streams
 from keyedflow.streaming import jobs
 from tests.conftest import rows_of, wire
 
@@ -152,3 +154,29 @@ def test_key_count_stream_with_restart(spark, data_root):
     for r in sorted(jobs.read_changelog(spark, os.path.join(run, "out")).collect(), key=lambda r: (r["batch"], r["offset"])):
         assert r["count"] >= seen.get(r["word"], 0)
         seen[r["word"]] = r["count"]
+
+
+def topic_folders(spark) -> str:
+    """A tables folder of made-up topics, each stored as a folder of several files."""
+    tables = {
+        "text_lines": [("k", "a b", 0, 0), (None, "b", 1, 0)],
+        "pairs_left": [("A", "x", 0, 0), ("A", "y", 0, 1)], "pairs_right": [("A", "z", 0, 0, 5), ("B", "w", 0, 1)],
+        "vocab_a": [(None, "one two", 0, 0), (None, "three", 0, 1)], "vocab_b": [(None, "two", 0, 0), (None, "four", 0, 1)],
+        "count_updates": [("w", (2).to_bytes(8, "big"), 0, 0), ("w", (3).to_bytes(8, "big"), 0, 1)],
+        "object_records": [("1", '{"id":"1","name":"n"}', 0, 0), ("2", "not an object", 0, 1)],
+    }
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, rows in tables.items():
+        wire(spark, rows, name).repartition(2, "partition", "offset").write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+FROM_FOLDERS = {
+    "count_per_key_stream": (("key", "count"), [("A", 2)]),
+}
+
+
+@pytest.mark.parametrize("name", FROM_FOLDERS)
+def test_streams_read_topics_stored_as_folders(spark, name):
+    columns, rows = FROM_FOLDERS[name]
+    assert rows_of(getattr(streams, name)(spark, topic_folders(spark)), *columns) == rows
