@@ -173,6 +173,7 @@ def topic_folders(spark) -> str:
 
 FROM_FOLDERS = {
     "count_per_key_stream": (("key", "count"), [("A", 2)]),
+    "count_snapshot_stream": (("word", "count"), [("w", 3)]),
 }
 
 
