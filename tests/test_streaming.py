@@ -174,6 +174,7 @@ def topic_folders(spark) -> str:
 FROM_FOLDERS = {
     "count_per_key_stream": (("key", "count"), [("A", 2)]),
     "count_snapshot_stream": (("word", "count"), [("w", 3)]),
+    "json_ingest_stream": (("offset", "accepted"), [(0, True), (1, False)]),
 }
 
 
