@@ -175,6 +175,7 @@ FROM_FOLDERS = {
     "count_per_key_stream": (("key", "count"), [("A", 2)]),
     "count_snapshot_stream": (("word", "count"), [("w", 3)]),
     "json_ingest_stream": (("offset", "accepted"), [(0, True), (1, False)]),
+    "shared_vocabulary_stream": (("word", "count"), [("two", 2)]),
 }
 
 
