@@ -176,6 +176,7 @@ FROM_FOLDERS = {
     "count_snapshot_stream": (("word", "count"), [("w", 3)]),
     "json_ingest_stream": (("offset", "accepted"), [(0, True), (1, False)]),
     "shared_vocabulary_stream": (("word", "count"), [("two", 2)]),
+    "topic_stream_scan": (("partition", "value"), [(0, "a b"), (1, "b")]),
 }
 
 
