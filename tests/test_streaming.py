@@ -177,6 +177,7 @@ FROM_FOLDERS = {
     "json_ingest_stream": (("offset", "accepted"), [(0, True), (1, False)]),
     "shared_vocabulary_stream": (("word", "count"), [("two", 2)]),
     "topic_stream_scan": (("partition", "value"), [(0, "a b"), (1, "b")]),
+    "windowed_pair_join_stream": (("key", "value"), [("x-z", "A"), ("y-z", "A")]),
 }
 
 
