@@ -178,6 +178,7 @@ FROM_FOLDERS = {
     "shared_vocabulary_stream": (("word", "count"), [("two", 2)]),
     "topic_stream_scan": (("partition", "value"), [(0, "a b"), (1, "b")]),
     "windowed_pair_join_stream": (("key", "value"), [("x-z", "A"), ("y-z", "A")]),
+    "word_count_stream": (("word", "count"), [("a", 1), ("b", 2)]),
 }
 
 
