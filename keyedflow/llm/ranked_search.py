@@ -131,7 +131,8 @@ def build_index(docs: DataFrame, text_column: str = "text", id_column: str = "do
 
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("doc"),
                                                             F.col(text_column).cast("string").alias("t"))
-    return Stored(docs.sparkSession, "text-index", {"parquet.block.size": 16 << 20})(texts.mapInArrow(index, INDEX_SCHEMA))
+    # Readers and writers hold a whole row group in memory, so each segment gets its own.
+    return Stored(docs.sparkSession, "text-index", {"parquet.block.row.count.limit": 1})(texts.mapInArrow(index, INDEX_SCHEMA))
 
 
 def part(tf: np.ndarray, length: np.ndarray, total_docs: int, total_terms: int) -> np.ndarray:

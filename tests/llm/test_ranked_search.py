@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from keyedflow.llm.ranked_search import build_index, compress, decompress, search
 
@@ -62,3 +63,17 @@ def test_numbers_survive_compression():
     values = np.array([0, 1, 127, 128, 16_383, 16_384, 2_097_151, 2_097_152, 2 ** 31 - 1, 2 ** 34, 0], np.int64)
     packed, sizes = compress(values)
     assert (decompress(packed) == values).all() and sizes.sum() == len(packed)
+
+
+def test_memory_for_the_index_does_not_grow_with_the_segments_of_a_task(spark):
+    docs = spark.createDataFrame([(i, f"word{i} common") for i in range(60)], "doc_id long, text string").coalesce(1)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5")
+    try:
+        index = build_index(docs, segment_bytes=100)
+    finally:
+        spark.conf.set(setting, before)
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in index.inputFiles()]
+    sizes = [f.metadata.row_group(g).num_rows for f in files for g in range(f.num_row_groups)]
+    assert len(sizes) > 5 and max(sizes) == 1
