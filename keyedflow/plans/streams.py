@@ -71,8 +71,8 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str, max_files_per_trigge
                            max_files_per_trigger=max_files_per_trigger)
 
 
-# Records per step of the resumable scan. A step is one Spark job, so a step of
-# one record (the poll size of a plain consumer) would make a job per record.
+# Records per step of the resumable scan. Each step commits its own positions, so a step of
+# one record (the poll size of a plain consumer) would commit after every record.
 SCAN_STEP_RECORDS = 5_000
 
 

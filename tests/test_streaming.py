@@ -186,3 +186,21 @@ FROM_FOLDERS = {
 def test_streams_read_topics_stored_as_folders(spark, name):
     columns, rows = FROM_FOLDERS[name]
     assert rows_of(getattr(streams, name)(spark, topic_folders(spark)), *columns) == rows
+
+
+def test_resumable_scan_runs_many_steps_in_few_jobs(spark):
+    rows = [(None, f"v{i}", i % 3, i // 3) for i in range(50)]
+    source, run = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    wire(spark, rows + rows[:9]).write.mode("overwrite").parquet(source)
+    jobs.resumable_scan(spark, source, run, max_records=2, max_steps=3)
+    group = os.path.basename(run)
+    spark.sparkContext.setJobGroup(group, "steps after the stop")
+    try:
+        done = jobs.resumable_scan(spark, source, run, max_records=2, round_records=30)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 44  # two a step would be 44
+    assert rows_of(done, "partition", "offset", "value") == sorted((p, o, v) for _, v, p, o in rows)
+    steps = rows_of(spark.read.parquet(os.path.join(run, "out")).groupBy("batch").count(), "batch", "count")
+    assert steps == [(i, 2) for i in range(25)]
+    assert jobs.resumable_scan(spark, source, run, max_records=2).count() == 50
