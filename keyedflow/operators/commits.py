@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.operators.diagnostics import running_max_before
-from keyedflow.operators.ordering import materialize, running_sums, time_chunk
+from keyedflow.operators.ordering import materialize, time_chunk
 from keyedflow.sources.topics import distinct_records
 
 GROUP = ["group_id", "topic", "partition"]
@@ -144,9 +144,10 @@ def reads(log: DataFrame, topics: Sequence[DataFrame], chunk_seconds: int = 86_4
 def read_delay(log: DataFrame, topics: Sequence[DataFrame], block: int = 1_000) -> DataFrame:
     """group_id, topic, day, records, unread, median_delay, p95_delay, max_delay in seconds, by the records' UTC day.
 
-    Records meet the offset ranges that each commit read by small offset blocks. The delays are then
-    counted per microsecond and summed up in order within each second, so neither a busy partition
-    nor a day of equal delays is ordered in one task. The percentiles are exact.
+    Records meet the offset ranges that each commit read by small offset blocks. The delays are
+    counted per second; these counts show in which second each percentile lies, and only the delays of
+    that second are put in order. So neither a busy partition nor a day of equal delays is ordered in
+    one task, and the percentiles are exact.
     """
     records = reduce(DataFrame.unionByName, [distinct_records(t, ["timestamp"]) for t in topics]) \
         .withColumn("day", F.to_date("timestamp"))
@@ -155,17 +156,27 @@ def read_delay(log: DataFrame, topics: Sequence[DataFrame], block: int = 1_000)
     micros = F.unix_micros("read_at") - F.unix_micros("timestamp")
     per_day = ["group_id", "topic", "day"]
     delays = (records.withColumn("_block", F.floor(F.col("offset") / block)).join(ranges, ["topic", "partition", "_block"])
-              .where("offset >= start and offset < end").groupBy(*per_day, micros.alias("delay")).agg(F.count(F.lit(1)).alias("n")))
-    ordered = running_sums(delays, per_day, ["delay"], [F.floor(F.col("delay") / 1_000_000)], {"upto": F.col("n")})
-    ordered = materialize(ordered, "read-delays")
-    read = ordered.groupBy(*per_day).agg(F.sum("n").alias("read"))
-
-    def least(percent: int) -> Column:
-        return F.min(F.when(F.col("upto") * 100 >= F.col("read") * percent, F.col("delay"))) / 1e6
-
-    found = ordered.join(read, per_day).groupBy(*per_day, "read").agg(
-        least(50).alias("median_delay"), least(95).alias("p95_delay"), (F.max("delay") / 1e6).alias("max_delay"))
+              .where("offset >= start and offset < end").select(*per_day, micros.alias("delay")))
+    delays = materialize(delays, "read-delays").withColumn("second", F.floor(F.col("delay") / 1_000_000))
+    day = Window.partitionBy(*per_day)
+    seconds = materialize(delays.groupBy(*per_day, "second").agg(F.count(F.lit(1)).alias("n"), F.max("delay").alias("longest"))
+                          .withColumn("read", F.sum("n").over(day))
+                          .withColumn("upto", F.sum("n").over(day.orderBy("second"))), "delay-seconds")
+
+    def reaches(percent: Column | int) -> Column:
+        return F.col("upto") * 100 >= F.col("read") * percent
+
+    # The second in which the day's count first reaches the percentage, and the count before it.
+    percents = seconds.withColumn("percent", F.explode(F.array(F.lit(50), F.lit(95))))
+    inside = percents.where(reaches(F.col("percent")) & ((F.col("upto") - F.col("n")) * 100 < F.col("read") * F.col("percent"))) \
+        .select(*per_day, "second", "percent", "read", (F.col("upto") - F.col("n")).alias("before"))
+    near = delays.join(inside, [*per_day, "second"]).groupBy(*per_day, "percent", "read", "before", "delay") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    placed = near.withColumn("upto", F.col("before") + F.sum("n").over(Window.partitionBy(*per_day, "percent").orderBy("delay")))
+    least = lambda percent: F.min(F.when((F.col("percent") == percent) & reaches(percent), F.col("delay"))) / 1e6
+    found = placed.groupBy(*per_day).agg(least(50).alias("median_delay"), least(95).alias("p95_delay"))
+    longest = seconds.groupBy(*per_day).agg(F.max("read").alias("read"), (F.max("longest") / 1e6).alias("max_delay"))
     days = records.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("records"))
-    return (log.select("group_id", "topic").distinct().join(days, "topic").join(found, per_day, "left")
+    return (log.select("group_id", "topic").distinct().join(days, "topic").join(longest.join(found, per_day), per_day, "left")
             .select(*per_day, "records", (F.col("records") - F.coalesce("read", F.lit(0))).alias("unread"),
                     "median_delay", "p95_delay", "max_delay"))
