@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with one KD-tree per shard of the vectors.
 
 A shard's vectors are split at medians down to small leaves, and every node keeps the tight
-bounding box of its vectors. A query visits nodes best first: the largest inner product that a
-box allows bounds all vectors in it, and the search of a shard ends when no box left can beat
-the query's k-th best score. Each block of queries first searches one shard; the k-th scores
+bounding box of its vectors. The largest inner product that a box
+allows bounds all vectors in it, so a query skips every node whose box cannot reach its k-th best
+score. Each block of queries first searches one shard; the k-th scores
 found there prune the search of all others.
 
 Components are turned into floor(scale x), so scores are exact integers. Vectors that are null,
@@ -13,7 +13,6 @@ its smallest vector. Vectors are only compared with vectors of the same length.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,33 +44,55 @@ def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return order, np.array(nodes), np.stack([x for x, _ in boxes]), np.stack([x for _, x in boxes])
 
 
+def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of the integer rows of a and b; as doubles, which are much faster, where these hold every sum."""
+    largest = float(np.abs(a.astype(np.float64)).max(initial=0)) * float(np.abs(b.astype(np.float64)).max(initial=0))
+    if largest * a.shape[1] < 1 << 52:
+        return (a.astype(np.float64) @ b.astype(np.float64).T).astype(np.int64)
+    return a @ b.T
+
+
 def search_tree(tree: tuple, points: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
-                known: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
-    """(query id, vector id, score) of each query's best vectors that reach its known k-th score."""
+                known: np.ndarray, k: int) -> np.ndarray:
+    """Rows (query id, vector id, score) of each query's best vectors that reach its known k-th score.
+
+    All queries that a node's box still allows go down the tree together.
+    """
     order, nodes, low, high = tree
-    bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
-    for q, (query, own) in enumerate(zip(queries, query_ids)):
-        best: list[tuple[int, int]] = []  # (score, -id): the worst kept comes first
-        waiting = [(-int(bounds[q, 0]), 0)]
-        while waiting:
-            bound, node = heapq.heappop(waiting)
-            floor = max(int(known[q]), best[0][0]) if len(best) == k else int(known[q])
-            if -bound < floor:
-                break
-            if 2 * node + 2 < len(nodes):
-                for child in (2 * node + 1, 2 * node + 2):
-                    heapq.heappush(waiting, (-int(bounds[q, child]), child))
-                continue
-            members = order[nodes[node][0]:nodes[node][1]]
-            scores = points[members] @ query
-            good = (scores >= floor) & (ids[members] != own)
-            for score, i in zip(scores[good].tolist(), ids[members[good]].tolist()):
-                if len(best) < k:
-                    heapq.heappush(best, (score, -i))
-                elif (score, -i) > best[0]:
-                    heapq.heapreplace(best, (score, -i))
-        for score, i in best:
-            yield int(own), -i, score
+    bounds = exact_products(np.maximum(queries, 0), high) + exact_products(np.minimum(queries, 0), low)
+    none = np.iinfo(np.int64).min
+    scores, found = np.full((len(queries), k), none), np.zeros((len(queries), k), np.int64)
+    waiting = [0]
+    while waiting:
+        node = waiting.pop()
+        asked = np.flatnonzero(bounds[:, node] >= np.maximum(known, scores[:, -1]))
+        if not len(asked):
+            continue
+        if 2 * node + 2 < len(nodes):
+            waiting += sorted((2 * node + 1, 2 * node + 2), key=lambda child: bounds[asked, child].max())
+            continue
+        members = order[nodes[node][0]:nodes[node][1]]
+        new = exact_products(queries[asked], points[members])
+        new[(new < known[asked, None]) | (ids[members] == query_ids[asked, None])] = none
+        better = (new >= np.maximum(scores[asked, -1:], none + 1)).any(axis=1)
+        asked, new = asked[better], new[better]
+        both = np.hstack([scores[asked], new])
+        both_ids = np.hstack([found[asked], np.broadcast_to(ids[members], new.shape)])
+        best = np.lexsort((both_ids, ~both), axis=1)[:, :k]
+        scores[asked], found[asked] = np.take_along_axis(both, best, 1), np.take_along_axis(both_ids, best, 1)
+    query, place = np.nonzero(scores > none)
+    return np.column_stack([query_ids[query], found[query, place], scores[query, place]])
+
+
+def _narrow(values: np.ndarray) -> bytes:
+    """The integers in the smallest type that holds them all."""
+    kinds = (np.int16, np.int32, np.int64)
+    return values.astype(next(t for t in kinds if np.iinfo(t).min <= values.min() and values.max() <= np.iinfo(t).max)).tobytes()
+
+
+def _vectors(data: bytes, rows: int, size: int) -> np.ndarray:
+    """The vectors that :func:`_narrow` has packed."""
+    return np.frombuffer(data, f"i{len(data) // (rows * size)}").astype(np.int64).reshape(rows, size)
 
 
 def _pack(key: str):
@@ -81,7 +102,7 @@ def _pack(key: str):
         known = table.column("known").to_numpy().astype(np.int64)
         return pa.table({key: table.column(key).slice(0, 1), "size": table.column("size").slice(0, 1),
                          "ids": pa.array([ids.tobytes()]), "known": pa.array([known.tobytes()]),
-                         "vectors": pa.array([table.column("v").combine_chunks().flatten().to_numpy().astype(np.int64).tobytes()])})
+                         "vectors": pa.array([_narrow(table.column("v").combine_chunks().flatten().to_numpy())])})
     return pack
 
 
@@ -91,14 +112,13 @@ def _search(k: int):
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], np.int64)
-                points = np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1)
+                points = _vectors(row["vectors"], len(ids), row["size"])
                 if last != (row["shard"], row["size"]):
                     last, tree = (row["shard"], row["size"]), build_tree(points)
                 query_ids = np.frombuffer(row["query_ids"], np.int64)
-                queries = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), -1)
-                found = list(search_tree(tree, points, ids, queries, query_ids, np.frombuffer(row["known"], np.int64), k))
-                columns = np.array(found, dtype=np.int64).reshape(-1, 3).T
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
+                queries = _vectors(row["queries"], len(query_ids), row["size"])
+                found = search_tree(tree, points, ids, queries, query_ids, np.frombuffer(row["known"], np.int64), k)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T], names=["query_id", "vec_id", "score"])
     return search
 
 
@@ -130,7 +150,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
         sent = (asked.groupBy("block", "size").applyInArrow(_pack("block"), packed.format("block"))
                 .select(F.explode(where).alias("shard"), "size", F.col("ids").alias("query_ids"), "known",
                         F.col("vectors").alias("queries")))
-        return stored(trees.join(sent, ["shard", "size"]).select("shard", "size", "ids", "vectors", "query_ids", "known", "queries")
+        # Each block goes to many shards, so what is sent outgrows a broadcast long before its estimated size does.
+        return stored(trees.join(sent.hint("merge"), ["shard", "size"]).select("shard", "size", "ids", "vectors", "query_ids", "known", "queries")
                       .mapInArrow(_search(k), RESULT))
 
     home = F.col("block") % shards

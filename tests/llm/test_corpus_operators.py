@@ -195,6 +195,22 @@ def test_search_equals_brute_force(spark):
     assert vector_search.nearest_vectors(df.limit(0), F.lit(True)).collect() == []
 
 
+def test_query_blocks_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    class Watched(vector_search.Stored):
+        def __call__(self, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().__call__(df)
+
+    monkeypatch.setattr(vector_search, "Stored", Watched)
+    df = spark.createDataFrame([(i, [float(i % 7), 1.0, -300.0]) for i in range(60)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(df, F.col("vec_id") % 50 == 0, k=1, shard_rows=20, block_queries=1).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in got} == {(0, 1), (50, 6)}
+    searches = [p for p in plans if "MapInArrow" in p]
+    assert len(searches) == 2 and all("SortMergeJoin [shard" in p for p in searches)
+
+
 # Fingerprints
 
 def test_fingerprints_estimate_similarity(spark):
