@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.payloads import long_from_bytes
 from keyedflow.functions.text import lowered_line, split_lowered, unicode_words, utf8_text
-from keyedflow.operators.ordering import materialize, offset_chunk, record_chunks, running_sums
+from keyedflow.operators.ordering import chunk_length, materialize, offset_chunk, record_chunks, running_sums
 from keyedflow.sources.topics import distinct_records
 
 
@@ -72,18 +72,27 @@ def count_changelog(topic: DataFrame, chunk_seconds: int = 60) -> DataFrame:
 
 
 def stored_tokens(topic: DataFrame) -> DataFrame:
-    """timestamp, partition, offset, position, word of each token; one row per record is stored, with its tokens."""
+    """timestamp, partition, offset, tokens of each record, stored."""
     keep = ("timestamp", "partition", "offset")
     lines = distinct_records(topic, ["timestamp", "value"]).select(*keep, lowered_line("value").alias("_line"))
-    stored = materialize(lines.select(*keep, split_lowered("_line").alias("tokens")), "record-tokens")
-    return stored.select(*keep, F.posexplode("tokens").alias("position", "word"))
+    return materialize(lines.select(*keep, split_lowered("_line").alias("tokens")), "record-tokens")
 
 
-def word_count_changelog(topic: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+def each_token(records: DataFrame, keep: tuple[str, ...] = ("timestamp", "partition", "offset")) -> DataFrame:
+    """``keep`` columns, position, word: one row per token of the stored records."""
+    return records.select(*keep, F.posexplode("tokens").alias("position", "word"))
+
+
+def word_count_changelog(topic: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """partition, offset, position, word, count: one update per token with the
-    word's running count in (timestamp, partition, offset, position) order."""
+    word's running count in (timestamp, partition, offset, position) order.
+
+    The order is cut into chunks of ``chunk_seconds``, if not given as long as the records allow.
+    """
     order = ["timestamp", "partition", "offset", "position"]
-    out = running_sums(stored_tokens(topic), ["word"], order, record_chunks(chunk_seconds), {"count": F.lit(1)}, store=False)
+    records = stored_tokens(topic)
+    chunks = record_chunks(chunk_seconds or chunk_length(records))
+    out = running_sums(each_token(records), ["word"], order, chunks, {"count": F.lit(1)}, store=False)
     return out.select("partition", "offset", "position", "word", "count")
 
 
@@ -105,13 +114,14 @@ def shared_vocabulary(a: DataFrame, b: DataFrame) -> DataFrame:
         .select("word", (F.col("ca") + F.col("cb")).alias("count"))
 
 
-def shared_vocabulary_changelog(a: DataFrame, b: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+def shared_vocabulary_changelog(a: DataFrame, b: DataFrame, chunk_seconds: int | None = None) -> DataFrame:
     """side, partition, offset, position, word, count: after each token (in
     timestamp, side, partition, offset, position order) the sum of both running
     counts of its word, once both are positive."""
-    toks = both_sides(stored_tokens(a), stored_tokens(b))
+    records = both_sides(stored_tokens(a), stored_tokens(b))
+    toks = each_token(records, ("timestamp", "side", "partition", "offset"))
     order = ["timestamp", "side", "partition", "offset", "position"]
-    run = running_sums(toks, ["word"], order, record_chunks(chunk_seconds, "side"),
+    run = running_sums(toks, ["word"], order, record_chunks(chunk_seconds or chunk_length(records), "side"),
                        {"total": F.lit(1), "from_a": (F.col("side") == "a").cast("long")}, store=False)
     from_b = F.col("total") - F.col("from_a")
     return run.where((F.col("from_a") > 0) & (from_b > 0)) \

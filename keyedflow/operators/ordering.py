@@ -50,6 +50,21 @@ def record_chunks(seconds: int = 60, side: str | None = None, size: int = 100_00
     return [time_chunk("timestamp", seconds), F.when(untimed, 0).when(ts < NO_TIME_MICROS, -1).otherwise(1), *parts]
 
 
+def chunk_length(records: DataFrame, shortest: int = 60, most: int = 500_000) -> int:
+    """The longest chunk in seconds, ``shortest`` times a power of four, with at most ``most`` records in any chunk.
+
+    Long chunks keep the per-chunk table small. Records without a time are cut by offset and do not
+    count; if even the shortest chunks are fuller, their length is returned.
+    """
+    timed = records.where(F.unix_micros("timestamp") != NO_TIME_MICROS)
+    counts = timed.groupBy(time_chunk("timestamp", shortest).alias("chunk")).agg(F.count(F.lit(1)).alias("n"))
+    factors = F.explode(F.array(*[F.lit(4 ** i).cast("long") for i in range(12) if not i or shortest * 4 ** i < 10 ** 9]))
+    fullest = (counts.select("chunk", "n", factors.alias("factor"))
+               .groupBy("factor", F.floor(F.col("chunk") / F.col("factor"))).agg(F.sum("n").alias("n"))
+               .groupBy("factor").agg(F.max("n").alias("n")))
+    return shortest * (fullest.where(F.col("n") <= most).agg(F.max("factor")).first()[0] or 1)
+
+
 def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                  chunks: Sequence[Column], sums: Mapping[str, Column], store: bool = True) -> DataFrame:
     """Add, for each ``name -> value`` in ``sums``, the running sum of ``value``
@@ -59,8 +74,8 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     ``chunks`` must be non-null columns whose tuple never decreases along the
     order. Plan: per-chunk totals come from a partial aggregate,
     their prefix over earlier chunks is a window over that small table, and the
-    prefix is joined to the rows before the per-chunk window, so the rows are
-    shuffled once (by group and chunk) and the window is evaluated once. With
+    prefix is joined to the rows after the per-chunk window, whose order the join
+    can use, so the rows are shuffled and sorted once (by group and chunk). With
     ``group`` empty the prefix window orders only the per-chunk totals.
 
     The totals and the window both read the rows, so they are computed once and stored. Pass
@@ -77,14 +92,14 @@ def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
         .rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_b_{n}")
                                   for n in sums])
-    # Plain equality on the key columns, so the join's hash partitioning on
-    # (group, chunk) is the one the window below needs and no second shuffle follows.
-    joined = d.join(base, on=keys, how="inner")
     in_chunk = (Window.partitionBy(*keys).orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = d.select(*df.columns, *chunk_names, *[F.sum(f"_v_{n}").over(in_chunk).alias(f"_s_{n}") for n in sums])
+    # Plain equality on the key columns, so the join's hash partitioning on
+    # (group, chunk) is the one the window has and no second shuffle follows.
+    joined = summed.join(base, on=keys, how="inner")
     return joined.select(*[F.col(c) for c in df.columns],
-                         *[(F.sum(f"_v_{n}").over(in_chunk) + F.col(f"_b_{n}")).cast("long").alias(n)
-                           for n in sums])
+                         *[(F.col(f"_s_{n}") + F.col(f"_b_{n}")).cast("long").alias(n) for n in sums])
 
 
 def running_count(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],

@@ -175,3 +175,22 @@ def test_records_without_time_are_counted_in_blocks(spark):
     order = ["timestamp", "partition", "offset"]
     got = running_sums(records, ["key"], order, record_chunks(size=7), {"count": F.lit(1)}).orderBy(*order).collect()
     assert [r["count"] for r in got] == list(range(1, 121))
+
+
+def test_chunks_are_as_long_as_the_records_allow(spark):
+    from keyedflow.operators.ordering import chunk_length
+
+    # A record a minute for 64 minutes, and 20 without a time.
+    no_time = -int(EPOCH.timestamp() * 1000) - 1
+    lines = wire(spark, [(None, "a b a", 0, i, i * 60_000) for i in range(64)] + [(None, "b", 1, i, no_time) for i in range(20)])
+    assert chunk_length(lines, most=1) == 60
+    assert chunk_length(lines, most=4) == 240
+    assert chunk_length(lines, most=15) == 240
+    assert chunk_length(lines.limit(0)) == 60
+    cols = ("partition", "offset", "position", "word", "count")
+    whole = rows_of(counting.word_count_changelog(lines), *cols)
+    assert whole == rows_of(counting.word_count_changelog(lines, chunk_seconds=60), *cols)
+    assert max(r[-1] for r in whole) == 128
+    cols = ("side", *cols)
+    assert rows_of(counting.shared_vocabulary_changelog(lines, lines), *cols) == \
+        rows_of(counting.shared_vocabulary_changelog(lines, lines, chunk_seconds=60), *cols)
