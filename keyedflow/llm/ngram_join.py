@@ -195,15 +195,47 @@ def _around_centres(near: DataFrame, percent: int, stored: Stored) -> DataFrame:
         .withColumn("settled", F.col("linked") | (F.col("by_hub") & F.col("hub_linked"))))
 
 
+def _pairs_left(bounded: DataFrame, percent: int, stored: Stored) -> DataFrame:
+    """Pairs (hub, s, s2) of the sets of a group that can link by what both have unlike the centre.
+
+    The differences to the centre are put in one order, from rare to frequent. A pair is taken
+    only where the differences from the shared one on leave room for as many as a link needs, so
+    sets that merely share frequent edits are not paired.
+    """
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) * 100)
+
+    held = bounded.select("hub", "s", F.explode("diff").alias("token"))
+    counts = held.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    ordered = (held.join(counts, ["hub", "token"]).groupBy("hub", "s")
+               .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("ordered")))
+    most = F.floor(F.col("n") * (100 - percent) / (100 + percent) * (1 + 100 / percent)) + 1
+    first = F.greatest(most - F.size("diff") + F.size("ordered"), F.lit(0)).cast("int")
+    entries = stored(bounded.join(ordered, ["hub", "s"])
+                     .select("hub", "s", "n", "settled", "low", "high", step(F.col("n")).alias("step"), F.size("diff").alias("apart"),
+                             F.size("ordered").alias("held"), F.slice("ordered.token", F.lit(1), first).alias("tokens")))
+    # ``left`` of the differences that other sets hold as well are at a token's place or after it.
+    at = F.posexplode("tokens").alias("place", "token")
+    left = (F.col("held") - F.col("place")).alias("left")
+    asked = (entries.where("not settled").withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
+             .join(entries.select("hub", "step").distinct(), ["hub", "step"])
+             .select("hub", "step", "s", "n", "low", "high", "apart", "held", at).withColumn("left", left).drop("held", "place"))
+    others = (entries.select("hub", "step", "s", "n", "low", "high", "apart", "held", at).withColumn("left", left)
+              .select("hub", "step", "token", *[F.col(x).alias(f"{x}2") for x in ("s", "n", "low", "high", "apart", "left")]))
+    # The first difference that two linked sets share, in this order, leaves room for all others they share.
+    fewest = F.col("apart") + F.col("apart2") - 2 * F.least("left", "left2")
+    return (asked.join(others, ["hub", "step", "token"])
+             .where("s <> s2 and n2 between low and high and n between low2 and high2")
+             .where(_alike(fewest, "n", "n2", percent))
+             .select("hub", "s", "s2").distinct())
+
+
 def _links_apart_from_centres(group: DataFrame, percent: int, stored: Stored) -> DataFrame:
     """Links (a, b) of the sets that do not belong to their centre's class.
 
     What only one set of the group has, or only one lacks, differs in each of its pairs. This
     bounds the sizes of the sets it can link to, and most sets have none left.
     """
-    def step(size: Column) -> Column:
-        return F.floor(F.log(size) * 100)
-
     group = group.join(group.where("not settled").select("hub").distinct(), "hub")
     tokens = group.select("hub", "s", F.explode(F.concat(
         F.transform("more", lambda x: F.struct(x.alias("token"), F.lit(1).alias("more"))),
@@ -217,24 +249,7 @@ def _links_apart_from_centres(group: DataFrame, percent: int, stored: Stored) ->
                .select("hub", "s", "n", "settled", "low", "high", F.concat("more", "less").alias("diff")))
     bounded = stored(bounded)
     bounded = bounded.join(bounded.where("not settled").select("hub").distinct(), "hub")
-
-    held = bounded.select("hub", "s", F.explode("diff").alias("token"))
-    counts = held.groupBy("hub", "token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    ordered = (held.join(counts, ["hub", "token"]).groupBy("hub", "s")
-               .agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("ordered")))
-    most = F.floor(F.col("n") * (100 - percent) / (100 + percent) * (1 + 100 / percent)) + 1
-    first = F.greatest(most - F.size("diff") + F.size("ordered"), F.lit(0)).cast("int")
-    entries = stored(bounded.join(ordered, ["hub", "s"])
-                     .select("hub", "s", "n", "settled", "low", "high", step(F.col("n")).alias("step"),
-                             F.slice("ordered.token", F.lit(1), first).alias("tokens")))
-    asked = (entries.where("not settled").withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
-             .join(entries.select("hub", "step").distinct(), ["hub", "step"])
-             .select("hub", "step", "s", "n", "low", "high", F.explode("tokens").alias("token")))
-    others = entries.select("hub", "step", F.explode("tokens").alias("token"),
-                            *[F.col(x).alias(f"{x}2") for x in ("s", "n", "low", "high")])
-    pairs = (asked.join(others, ["hub", "step", "token"])
-             .where("s <> s2 and n2 between low and high and n between low2 and high2")
-             .select("hub", "s", "s2").distinct())
+    pairs = _pairs_left(bounded, percent, stored)
     y = bounded.select("hub", "s", "n", "diff")
     z = y.select("hub", *[F.col(x).alias(f"{x}2") for x in ("s", "n", "diff")])
     apart = F.size("diff") + F.size("diff2") - 2 * F.size(F.array_intersect("diff", "diff2"))

@@ -3,7 +3,8 @@
 import random
 import re
 
-from keyedflow.llm.ngram_join import linked_documents
+from keyedflow.llm.ngram_join import _pairs_left, linked_documents
+from keyedflow.llm.stored import Stored
 
 
 def ngrams(text, size=3):
@@ -84,3 +85,17 @@ def test_odd_rows(spark):
     assert got == sorted([(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7),
                           (8, 4, 8), (8, 4, 8), (None, 1, None)], key=str)
     assert linked_documents(df.limit(0)).collect() == []
+
+
+def test_frequent_edits_do_not_pair_all_sets(spark):
+    """Made-up sets of 100 n-grams, each with 5 differences of its own and 7 drawn from only 40."""
+    rng = random.Random(5)
+    frequent = [rng.sample(range(40), 7) for _ in range(120)]
+    diffs = [[*d, *range(100 + 5 * s, 105 + 5 * s)] for s, d in enumerate(frequent + frequent[:20])]
+    rows = [(1, s, 100, False, 90, 111, d) for s, d in enumerate(diffs)]
+    group = spark.createDataFrame(rows, "hub long, s long, n long, settled boolean, low long, high long, diff array<long>")
+    pairs = {(r.s, r.s2) for r in _pairs_left(group, 90, Stored(spark, "pairs-left")).collect()}
+    links = {(a, b) for a, x in enumerate(diffs) for b, y in enumerate(diffs) if a != b and 190 * len(set(x) ^ set(y)) <= 2000}
+    assert len(links) >= 40
+    assert links <= pairs
+    assert len(pairs) < len(diffs) ** 2 / 5
