@@ -4,12 +4,10 @@ Two documents link when the Jaccard similarity of their n-gram sets reaches a th
 The join skips most of the work by relations between sets:
 
 * Equal sets are one set from the start, however many documents hold it.
-* **Index lists by position.** Of two linked sets each misses at most a known share of the other's
-  n-grams. With the n-grams sorted by hash, the first positions of both, a little more than that
-  share, therefore have about a tenth of their n-grams in common. A set is entered only in the lists of its
-  first positions. Lists are cut into blocks by set size, so sets too different in size never meet,
-  blocks with one set are skipped whole, and a set in fewer than four blocks that it shares with
-  others can have no link.
+* **Index lists of equal parts.** Linked sets hold at most a known number of n-grams apart. The range
+  of n-gram hashes is cut into more parts than that, so in some part both hold the same n-grams. A set
+  is entered in one list for each of its largest parts, by all that it holds there. Sets that only
+  share frequent n-grams therefore hardly ever meet, however many documents there are.
 * **Answers from a similar set.** In each list one set, the hub, is compared with the others.
   Its differences to them show which set is the most central one, and give the differences to
   that centre without comparing sets again. For sets y, z with differences Dy, Dz to the centre,
@@ -28,25 +26,67 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyedflow.llm.components import connected
 from keyedflow.llm.stored import Stored
 from keyedflow.llm.wordhash import list_column, mix, shingle_hashes, text_chunks, word_hashes
 
-SHARED_LISTS = 4
+SPARE_PARTS = 4
 
 
-def lists_in_common(percent: int) -> int:
-    """How many index lists two different linked sets share at least.
+# Below this similarity the parts would hold less than one n-gram.
+LEAST_PERCENT_FOR_PARTS = 60
 
-    Different sets link only when they share ``percent / (100 - percent)`` n-grams or more.
+
+def most_apart(n: int, percent: int) -> int:
+    """The most n-grams that a set of ``n`` and a set linked to it can hold apart from what they share."""
+    return (n + 100 * n // percent) * (100 - percent) // (100 + percent)
+
+
+@lru_cache(maxsize=256)
+def _size_class(number: int, percent: int) -> tuple[int, np.ndarray]:
+    """First size of a class of set sizes, and where the parts of the hash range begin for it.
+
+    A class is so wide that linked sets are of the same class or of neighbouring ones.
+    """
+    start = 1
+    for _ in range(number):
+        start = max(2 * start, -(-100 * start // percent))
+    parts = most_apart(max(2 * start, -(-100 * start // percent)) - 1, percent) + 1
+    parts += parts // SPARE_PARTS
+    return start, np.arange(parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
+
+
+def _part_keys(tokens: np.ndarray, mixed: np.ndarray, percent: int) -> np.ndarray:
+    """Index list keys of a set, one of which it shares with each different set linked to it.
+
+    Linked sets differ in ``apart`` parts at most. Of their equal parts the one with the most
+    n-grams is therefore among the ``apart + 1`` largest parts of both.
     """
-    return min(SHARED_LISTS, max(1, -(-percent // max(100 - percent, 1))))
+    n = len(tokens)
+    if percent < LEAST_PERCENT_FOR_PARTS:
+        return tokens[:n * (100 - percent) // 100 + 1]
+    apart = most_apart(n, percent)
+    if not apart:
+        return tokens[:0]
+    own = 0
+    while _size_class(own + 1, percent)[0] <= n:
+        own += 1
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed)))
+    keys = []
+    for number in range(own, own + 1 + (_size_class(own + 1, percent)[0] <= 100 * n // percent)):
+        begins = _size_class(number, percent)[1]
+        edges = np.append(np.searchsorted(tokens, begins), n)
+        largest = np.argsort(np.diff(edges), kind="stable")[-apart - 1:]
+        label = np.uint64(number << 32) + largest.astype(np.uint64)
+        keys.append(mix(sums[edges[largest + 1]] - sums[edges[largest]] + mix(label)))
+    return np.concatenate(keys)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -57,10 +97,10 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
             sizes, ids, keys = [], [], []
             for a, b in zip(first[:-1], first[1:]):
                 tokens = np.unique(hashes[a:b])
-                n = len(tokens)
-                sizes.append(n)
-                ids.append(mix(np.sum(mix(tokens), dtype=np.uint64, keepdims=True) + np.uint64(n))[0])
-                keys.append(tokens[:n * (100 - percent) // 100 + max(lists_in_common(percent), n * percent // 1000)])
+                mixed = mix(tokens)
+                sizes.append(len(tokens))
+                ids.append(mix(np.sum(mixed, dtype=np.uint64, keepdims=True) + np.uint64(len(tokens)))[0])
+                keys.append(_part_keys(tokens, mixed, percent))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(start, end - start).cast(pa.int64()),
                 pa.array(sizes, pa.int64()),
@@ -82,19 +122,28 @@ def _token_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             ], names=["s", "tokens"])
 
 
-def _shared_lists(lists: DataFrame, shared: int) -> DataFrame:
-    """The index lists (g, s, far) that can still hold a link.
-
-    A list needs two sets, one of them still open, and a set needs ``shared`` such lists,
-    the least number that two linked sets have in common.
-    """
+def _shared_lists(lists: DataFrame) -> DataFrame:
+    """The index lists (g, s, far) that can still hold a link: of two sets or more, one of them still open."""
     held = (lists.groupBy("g").agg(F.min("s").alias("lo"), F.max("s").alias("hi"), F.max("far").alias("open"))
             .where("lo <> hi and open").select("g"))
-    lists = lists.join(held, "g")
-    if shared == 1:
-        return lists
-    enough = lists.groupBy("s").agg(F.count(F.lit(1)).alias("lists")).where(F.col("lists") >= shared)
-    return lists.join(enough.select("s"), "s")
+    return lists.join(held, "g")
+
+
+def _settled_groups(lists: DataFrame, near: DataFrame) -> DataFrame:
+    """The index lists (g, s, far) without the pairs of sets that are near the same hub.
+
+    All links among the sets near one hub are known. Each set counts to the largest such group
+    it is in. In each list the largest group is then closed, if that leaves fewer sets open.
+    """
+    sizes = near.groupBy("hub").agg(F.count(F.lit(1)).alias("others"))
+    groups = (near.select("s", "hub").union(sizes.select("hub", "hub")).join(sizes, "hub")
+              .groupBy("s").agg(F.max(F.struct("others", "hub"))["hub"].alias("group")))
+    lists = lists.join(groups, "s", "left").withColumn("group", F.coalesce("group", "s"))
+    most = (lists.groupBy("g", "group").agg(F.count(F.lit(1)).alias("sets"), F.sum(F.col("far").cast("long")).alias("far"))
+            .groupBy("g").agg(F.max(F.struct("sets", "group"))["group"].alias("most"),
+                              (F.sum("sets") - F.max("sets") < F.sum("far")).alias("fewer")))
+    return (lists.join(most, "g")
+            .select("g", "s", F.when(F.col("fewer"), F.col("group") != F.col("most")).otherwise(F.col("far")).alias("far")))
 
 
 def _rarest(tokens: DataFrame, first: Column) -> DataFrame:
@@ -121,23 +170,20 @@ def _size_blocks(lists: DataFrame, percent: int) -> DataFrame:
             .select(F.xxhash64("token", "step").alias("g"), "s", F.lit(True).alias("far")))
 
 
-def _first_lists(known: DataFrame, percent: int) -> DataFrame:
-    """Blocks of the lists of each set's first positions, where more than one set is in a list.
+def _first_lists(known: DataFrame) -> DataFrame:
+    """The lists (g, s, far) of equal parts, where more than one set is in a list.
 
-    Two linked sets share as many first positions as the smaller one has beyond what it may miss.
+    Each entry is shuffled once: the rows of a list are kept or dropped where they were brought together.
     """
-    entries = known.dropDuplicates(["s"]).select(F.explode("keys").alias("token"), "s", "n")
-    held = entries.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("token")
-    smallest = F.ceil(F.col("n") * percent / 100)
-    least = F.greatest(F.lit(lists_in_common(percent)), F.floor(smallest * percent / 1000))
-    shared = entries.join(held, "token").groupBy("s", "n").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") >= least)
-    return _size_blocks(shared.select("s", "n", F.explode("tokens").alias("token")), percent)
-
-
-def _rare_lists(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Blocks of the lists of the rarest n-grams of the sets in ``lists``."""
-    tokens = (lists.select("s").distinct().join(sets, "s")
-              .select("s", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
+    same = Window.partitionBy("g")
+    return (known.select(F.explode("keys").alias("g"), "s")
+            .select("g", "s", F.min("s").over(same).alias("lo"), F.max("s").over(same).alias("hi"))
+            .where("lo <> hi").select("g", "s", F.lit(True).alias("far")).distinct())
+
+
+def _rare_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Blocks of the lists of the rarest n-grams of the sets."""
+    tokens = sets.select("s", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     return _size_blocks(_rarest(tokens, F.col("n") - F.ceil(F.col("n") * percent / 100) + 1), percent)
 
 
@@ -257,8 +303,8 @@ def _links_apart_from_centres(group: DataFrame, percent: int, stored: Stored) ->
             .select(F.col("s").alias("a"), F.col("s2").alias("b")))
 
 
-def _compare(lists: DataFrame, sets: DataFrame, percent: int, stored: Stored) -> tuple[DataFrame, DataFrame]:
-    """One round over the lists: the links found, and the lists that the next round needs."""
+def _compare(lists: DataFrame, sets: DataFrame, percent: int, stored: Stored) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One round over the lists: the links found, the lists left, and which sets (s) are near which hub."""
     # The set that shares most lists with others is the most central one: edits break blocks.
     degree = lists.groupBy("s").agg(F.count(F.lit(1)).alias("lists"))
     rank = F.col("far").cast("long") * F.lit(1 << 62) + F.least("lists", F.lit(1 << 20)) * F.lit(1 << 40) \
@@ -277,7 +323,7 @@ def _compare(lists: DataFrame, sets: DataFrame, percent: int, stored: Stored) ->
 
     rest = members.drop("far").join(compared.where("not linked").select("s", "hub", (~F.col("near")).alias("far")),
                                     ["s", "hub"]).select("g", "s", "far")
-    return stored(links.distinct()), rest
+    return stored(links.distinct()), rest, compared.where("near").select("s", "hub")
 
 
 def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -298,8 +344,7 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     described = stored(source.mapInArrow(lambda b: _describe(b, words, percent),
                                          "id long, n long, s long, keys array<long>"))
     known = described.where("id is not null and n > 0")
-    shared = lists_in_common(percent)
-    lists = stored(_shared_lists(stored(_first_lists(known, percent)), shared))
+    lists = stored(_first_lists(known))
 
     # Texts are needed again only for sets that share a list: one document for each.
     holders = known.join(lists.select("s").distinct(), "s", "left_semi").groupBy("s").agg(F.min("id").alias("id"))
@@ -307,15 +352,18 @@ def linked_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     sets = stored(texts.mapInArrow(lambda b: _token_sets(b, words), "s long, tokens array<long>")
                   .dropDuplicates(["s"]))
 
-    links = None
+    links = near = None
     for done in range(max_rounds):
         if lists.isEmpty():
             break
-        found, rest = _compare(lists, sets, percent, stored)
+        found, rest, around = _compare(lists, sets, percent, stored)
         links = found if links is None else links.union(found)
-        lists = stored(_shared_lists(rest, 1 if done else shared))
+        near = around if near is None else near.union(around)
+        lists = stored(_shared_lists(_settled_groups(rest, near)))
         if done == 0 and not lists.isEmpty():
-            lists = stored(_shared_lists(_rare_lists(lists, sets, percent), 1))
+            # Few sets are left, and only these are read in the next rounds.
+            sets = stored(sets.join(lists.select("s").distinct(), "s", "left_semi"))
+            lists = stored(_shared_lists(_settled_groups(_rare_lists(sets, percent), near)))
     else:
         if not lists.isEmpty():
             pairs = (lists.alias("x").join(lists.alias("y"), "g").where("x.s <> y.s and x.far and (x.s < y.s or not y.far)")

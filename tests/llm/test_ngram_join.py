@@ -3,8 +3,12 @@
 import random
 import re
 
-from keyedflow.llm.ngram_join import _pairs_left, linked_documents
+import numpy as np
+import pytest
+
+from keyedflow.llm.ngram_join import _describe, _first_lists, _pairs_left, _part_keys, _settled_groups, _shared_lists, linked_documents, most_apart
 from keyedflow.llm.stored import Stored
+from keyedflow.llm.wordhash import mix
 
 
 def ngrams(text, size=3):
@@ -99,3 +103,40 @@ def test_frequent_edits_do_not_pair_all_sets(spark):
     assert len(links) >= 40
     assert links <= pairs
     assert len(pairs) < len(diffs) ** 2 / 5
+
+
+@pytest.mark.parametrize("percent", [30, 50, 60, 75, 80, 90, 97])
+def test_linked_sets_share_an_index_list(percent):
+    """Made-up pairs of sets that link with as few n-grams in common as a link allows."""
+    rng = np.random.default_rng(percent)
+    pairs = 0
+    for n in [*range(1, 70), 127, 128, 255, 256, 300, 511, 512, 1000]:
+        for m in {n, (n + 100 * n // percent) // 2, 100 * n // percent}:
+            both = -(-percent * (n + m) // (100 + percent))
+            if both > n or n + m == 2 * both:
+                continue
+            assert n + m - 2 * both <= most_apart(n, percent)
+            tokens = rng.integers(0, 1 << 64, n + m - both, dtype=np.uint64)
+            x, y = np.sort(tokens[:n]), np.sort(tokens[n - both:])
+            assert set(_part_keys(x, mix(x), percent)) & set(_part_keys(y, mix(y), percent)), (n, m)
+            pairs += 1
+    assert pairs > 50
+
+
+def test_frequent_ngrams_bring_no_sets_together(spark):
+    """Made-up texts of only 20 different words: they share most n-grams with others, but none are alike."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices("abcdefghijklmnopqrst", k=150))) for i in range(400)]
+    known = spark.createDataFrame(rows, "id long, text string").mapInArrow(
+        lambda b: _describe(b, 3, 90), "id long, n long, s long, keys array<long>")
+    assert known.where("size(keys) > 0").count() == 400
+    assert _first_lists(known).count() == 0
+
+
+def test_sets_near_one_hub_are_not_compared_again(spark):
+    """Lists 1 and 2 hold sets near hub 9; list 1 also holds two others."""
+    lists = spark.createDataFrame([(1, s, True) for s in (1, 2, 3, 4, 5)] + [(2, s, True) for s in (1, 2, 3, 9)],
+                                  "g long, s long, far boolean")
+    near = spark.createDataFrame([(1, 9), (2, 9), (3, 9), (1, 4)], "s long, hub long")
+    left = {tuple(r) for r in _shared_lists(_settled_groups(lists, near)).select("g", "s", "far").collect()}
+    assert left == {(1, 1, False), (1, 2, False), (1, 3, False), (1, 4, True), (1, 5, True)}
